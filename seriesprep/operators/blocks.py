@@ -14,24 +14,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from seriesprep.functions.times import epoch_seconds
-from seriesprep.operators.lookup import Lookup, join_on
-from seriesprep.operators.skew import MAX_HOT_GROUPS
+from seriesprep.operators.joins import join_on
 from seriesprep.series import Series
 from seriesprep.session import materialize
 
 _BLOCKS_PER_TASK = 4
 _MARKS_PER_COPIED_ROW = 8
 _MIN_MARKS_PER_BLOCK = 32
+_FAN_OUT = 16
 
-# Twice the number of blocks aimed at. It bounds every table that this module broadcasts.
-_MAX_BLOCKS = 2 * _BLOCKS_PER_TASK * MAX_HOT_GROUPS
-_GRID = ("_grid_start", "_grid_end", "_n_bins")
+# Blocks are sized to need half of this at most. It bounds every table broadcast in this module,
+# and with it the number of marks.
+_MAX_BLOCKS = 65_536
 
 
 @dataclass(frozen=True)
@@ -51,40 +50,23 @@ class Blocks:
 
     def __init__(self, df: DataFrame, series: Series, back: int = 0, ahead: int = 0):
         self._df, self._series = df, series.measured(df)
+        self._keys = list(series.keys or ["_series"])
         self._is_cut = self._series.sizes.has_hot_group or not series.keys
         self._spans = materialize(self._plan_spans(back, ahead)) if self._is_cut else None
-        self._block_keys = [*series.keys, "_block"] if self._is_cut else list(series.keys)
+        self._block_keys = [*self._keys, "_block"] if self._is_cut else self._keys
         self.window: WindowSpec = Window.partitionBy(*self._block_keys).orderBy(*series.order)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Put each row into every block that needs it. ``rows`` are those of ``df``, none dropped.
+        """Send each row to every block that needs it.
 
-        This is a range join of rows and blocks, made an equi-join by a grid of time bins.
+        ``rows`` are those of ``df`` with any columns. Whole series may be missing, but no single rows.
         """
-        if not self._is_cut:
-            return rows
-        keys, order_key = self._series.keys, F.struct(*self._series.order)
-        grids = self._spans.where(F.col("_own_from").isNull()).select(*keys, *_GRID)
-        if keys:
-            gridded = join_on(rows, F.broadcast(grids), keys, "left")
-        else:
-            gridded = Lookup.bounded(grids, keys, max_rows=1).attach(rows)
-        placed = join_on(
-            gridded.withColumn("_bin", self._bin(order_key)),
-            F.broadcast(self._binned_spans()),
-            [*keys, "_bin"],
-            "left",
-            _within(order_key, "_from", "_until"),
-        )
-        return placed.select(
-            *(rows[index] for index in range(len(rows.columns))),
-            F.coalesce("_block", F.lit(0)).alias("_block"),
-            _within(order_key, "_own_from", "_own_until").alias("_own"),
-        )
+        placed = self._place(rows) if self._is_cut else rows
+        return self._series.sizes.distribute(placed, self._block_keys)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Drop the copies that ``spread`` made."""
-        return rows.where("_own").drop("_block", "_own") if self._is_cut else rows
+        return rows.where("_own").drop("_series", "_block", "_own") if self._is_cut else rows
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, RunningTotal]) -> DataFrame:
         """Add running totals, stated in the columns of ``df``, to spread rows.
@@ -97,7 +79,7 @@ class Blocks:
         rows = self._with_block_sums(rows, totals)
         values = {}
         for name in totals:
-            carried = F.coalesce(f"_carried_{name}", F.lit(0)) if self._is_cut else F.lit(0)
+            carried = F.zeroifnull(f"_carried_{name}") if self._is_cut else F.lit(0)
             values[name] = F.col(f"_sum_{name}") - F.coalesce(f"_reset_{name}", -carried)
         helpers = [f"_{part}_{name}" for name in totals for part in ("sum", "reset", "carried")]
         return rows.withColumns(values).drop(*helpers)
@@ -108,7 +90,7 @@ class Blocks:
         own = F.col("_own") if self._is_cut else F.lit(True)
         sums, resets = {}, {}
         for name, total in totals.items():
-            step = F.coalesce(F.when(own, total.step.cast("long")), F.lit(0))
+            step = F.zeroifnull(F.when(own, total.step.cast("long")))
             sums[f"_sum_{name}"] = F.sum(step).over(so_far)
             resets[f"_reset_{name}"] = (
                 F.lit(None).cast("long")
@@ -119,76 +101,88 @@ class Blocks:
 
     def _carried(self, totals: Mapping[str, RunningTotal]) -> DataFrame:
         """One row per block of a long series, with the value of each total at its start."""
-        cut_rows = self.spread(self._df).where((F.col("_block") > 0) & F.col("_own"))
+        cut_rows = self._place(self._df).where((F.col("_block") >= 0) & F.col("_own"))
         names = [f"_{part}_{name}" for name in totals for part in ("sum", "reset")]
-        ends = self._with_block_sums(cut_rows, totals).groupBy(*self._block_keys)
-        earlier = Window.partitionBy(*self._series.keys).orderBy("_block")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        blocks = self._with_block_sums(cut_rows, totals).groupBy(*self._block_keys)
+        ends = blocks.agg(*(F.max(name).alias(name) for name in names))
+        in_order = Window.partitionBy(*self._keys).orderBy("_block")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = []
         for name in totals:
-            before = F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0))
-            at_reset = F.coalesce(F.max(before + F.col(f"_reset_{name}")).over(earlier), F.lit(0))
+            before = F.zeroifnull(F.sum(f"_sum_{name}").over(earlier))
+            at_reset = F.zeroifnull(F.max(before + F.col(f"_reset_{name}")).over(earlier))
             carried.append((before - at_reset).alias(f"_carried_{name}"))
-        return ends.agg(*(F.max(name).alias(name) for name in names)).select(
-            *self._block_keys, *carried
-        )
+        return ends.select(*self._block_keys, *carried)
+
+    @property
+    def _block_rows(self) -> int:
+        sizes = self._series.sizes
+        return max(sizes.task_rows // _BLOCKS_PER_TASK, 2 * sizes.n_rows // _MAX_BLOCKS, 1)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_order`` key, and give a table without keys one, so that joins stay equi-joins."""
+        added = {"_order": F.struct(*self._series.order)}
+        if not self._series.keys:
+            added["_series"] = F.pmod(F.hash(self._series.time), 1)
+        return rows.withColumns(added)
 
     def _choose_cuts(self, back: int, ahead: int) -> DataFrame:
         """Evenly spaced marks of each series, with the marks ``back`` before and ``ahead`` after."""
-        series = self._series
-        block_rows = max(series.sizes.split_rows // _BLOCKS_PER_TASK, 1)
         marks_wanted = max(_MARKS_PER_COPIED_ROW * (back + ahead), _MIN_MARKS_PER_BLOCK)
-        rows_per_mark = max(block_rows // marks_wanted, 1)
-        sample = self._df.where(F.pmod(F.xxhash64(*series.identity), rows_per_mark) == 0)
-        marks = sample.select(*series.keys, F.struct(*series.order).alias("_mark")).distinct()
-        in_order = Window.partitionBy(*series.keys).orderBy("_mark")
+        rows_per_mark = max(self._block_rows // marks_wanted, 1)
+        sample = self._df.where(F.pmod(F.xxhash64(*self._series.identity), rows_per_mark) == 0)
+        marks = self._keyed(sample).select(*self._keys, "_order").distinct()
+        in_order = Window.partitionBy(*self._keys).orderBy("_order")
         cuts = marks.select(
             "*",
-            F.row_number().over(in_order).alias("_block"),
-            F.lag("_mark", back).over(in_order).alias("_earlier"),
-            F.lead("_mark", ahead).over(in_order).alias("_later"),
-        ).where(F.col("_block") % (block_rows // rows_per_mark) == 0)
+            F.row_number().over(in_order).alias("_mark"),
+            F.lag("_order", back).over(in_order).alias("_earlier"),
+            F.lead("_order", ahead).over(in_order).alias("_later"),
+        ).where(F.col("_mark") % (self._block_rows // rows_per_mark) == 0)
         # Leaving a cut out only joins two blocks, so this bound cannot change a result.
-        return cuts.orderBy(F.hash(*series.keys, "_block")).limit(_MAX_BLOCKS)
+        return cuts.orderBy(F.hash(*self._keys, "_mark")).limit(_MAX_BLOCKS)
 
     def _plan_spans(self, back: int, ahead: int) -> DataFrame:
         """Per block, the order keys it owns and those it needs; a null end is open."""
-        series = self._series
-        whole = Window.partitionBy(*series.keys)
-        in_order = whole.orderBy("_block")
-        follows_a_block = F.row_number().over(in_order) > 1
-        moment = self._moment(F.col("_mark"))
+        in_order = Window.partitionBy(*self._keys).orderBy("_mark")
+        block = F.row_number().over(in_order) - 1
         return self._choose_cuts(back, ahead).select(
-            *series.keys,
-            "_block",
-            F.when(follows_a_block, F.col("_mark")).alias("_own_from"),
-            F.lead("_mark").over(in_order).alias("_own_until"),
-            F.when(follows_a_block, F.col("_earlier")).alias("_from"),
+            *self._keys,
+            block.alias("_block"),
+            F.when(block > 0, F.col("_order")).alias("_own_from"),
+            F.lead("_order").over(in_order).alias("_own_until"),
+            F.when(block > 0, F.col("_earlier")).alias("_from"),
             F.lead("_later").over(in_order).alias("_until"),
-            F.min(moment).over(whole).alias("_grid_start"),
-            F.max(moment).over(whole).alias("_grid_end"),
-            F.count("*").over(whole).alias("_n_bins"),
         )
 
-    def _binned_spans(self) -> DataFrame:
-        until = F.col("_until")
-        last = F.when(until.isNull(), F.col("_n_bins") + 1).otherwise(self._bin(until))
-        bins = F.explode(F.sequence(self._bin(F.col("_from")), last))
-        return self._spans.withColumn("_bin", bins).drop(*_GRID)
-
-    def _moment(self, order_key: Column) -> Column:
-        """A number that never decreases along a series."""
-        time = order_key[self._series.time]
-        is_number = isinstance(self._df.select(self._series.time).schema[0].dataType, NumericType)
-        return (time if is_number else epoch_seconds(time)).cast("double")
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """Join rows to the blocks that need them; the rows of uncut series get block -1.
 
-    def _bin(self, order_key: Column) -> Column:
-        return F.coalesce(F.width_bucket(self._moment(order_key), *_GRID), F.lit(0))
+        The range join descends through runs of 16, 256, ... blocks, so a row is compared with some
+        sixteen ranges per level rather than with every block of its series.
+        """
+        n_levels = int(log(max(self._series.sizes.largest / self._block_rows, 1), _FAN_OUT))
+        placed, keys = self._keyed(rows), self._keys
+        for level in range(n_levels, -1, -1):
+            runs = self._runs(_FAN_OUT**level) if level else self._spans
+            if level < n_levels:
+                runs = runs.withColumn("_run", F.floor(F.col("_block") / _FAN_OUT))
+                placed, keys = placed.withColumnRenamed("_block", "_run"), [*self._keys, "_run"]
+            placed = join_on(placed, F.broadcast(runs), keys, "left", _within("_from", "_until"))
+            placed = placed.drop("_run", "_from", "_until")
+        found = {"_block": F.coalesce("_block", F.lit(-1)), "_own": _within("_own_from", "_own_until")}
+        return placed.withColumns(found).drop("_order", "_own_from", "_own_until")
+
+    def _runs(self, length: int) -> DataFrame:
+        """The order keys needed by each run of ``length`` blocks, numbered in ``_block``."""
+        run = F.floor(F.col("_block") / length).alias("_block")
+        return self._spans.groupBy(*self._keys, run).agg(
+            F.min_by("_from", "_block").alias("_from"), F.max_by("_until", "_block").alias("_until")
+        )
 
 
-def _within(order_key: Column, start: str, end: str) -> Column:
-    started = F.col(start).isNull() | (F.col(start) <= order_key)
-    return started & (F.col(end).isNull() | (order_key < F.col(end)))
+def _within(start: str, end: str) -> Column:
+    return F.expr(f"({start} IS NULL OR {start} <= _order) AND ({end} IS NULL OR _order < {end})")
 
 
 def over_frames(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from seriesprep.functions.statistics import (
 )
 from seriesprep.functions.weather import clamp_negative
 from seriesprep.operators.columns import aliased
-from seriesprep.operators.lookup import Lookup, join_on
+from seriesprep.operators.joins import join_on
+from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.quantiles import Quantiles, aggregate_with_quantiles
 from seriesprep.operators.skew import top_rows
 from seriesprep.series import Series
@@ -62,7 +65,7 @@ def fit_climate(df: DataFrame, series: Series, *wanted: str) -> Lookup:
     )
     n_edges = len(PERCENTILES) if "edges" in wanted else 0
     # Twelve months, and one more for rows without a time.
-    return Lookup.bounded(climate, keys, 13 * sizes.n_groups, n_edges)
+    return replace(Lookup.bounded(climate, keys, 13 * sizes.n_groups, n_edges), fitted_on=sizes)
 
 
 def attach_climate(df: DataFrame, series: Series, climate: Lookup) -> DataFrame:

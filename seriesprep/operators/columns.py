@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only marker of a gap. Spark would rank NaN above every number."""
     floating = [f.name for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return df.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating})
+    return df.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in floating})
 
 
 def present_columns(df: DataFrame, wanted: Iterable[str]) -> list[str]:

@@ -68,7 +68,7 @@ def fit_features(df: DataFrame, series: Series, columns: Sequence[str]) -> Looku
     others = [*scaler_aggregates(columns), *_weights(_predictors(columns))]
     fit = aggregate_with_quantiles(df, series.keys, threshold, others, sizes)
     fit = fit.withColumn("rain_threshold", rounded(F.col("rain_threshold")[0]))
-    return Lookup.bounded(fit, series.keys, sizes.n_groups)
+    return Lookup.per_group(fit, sizes)
 
 
 def is_extreme_rain() -> Column:
@@ -104,7 +104,7 @@ def add_pattern_features(df: DataFrame, series: Series) -> DataFrame:
 def add_weighted_features(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Add each column times its absolute correlation with rainfall, and the ``PRODUCTS``."""
     table = df.groupBy(*series.keys).agg(*_weights(columns))
-    weights = Lookup.bounded(table, series.keys, series.measured(df).sizes.n_groups)
+    weights = Lookup.per_group(table, series.measured(df).sizes)
     rows = weights.attach(df).withColumns(_weighted(columns) | _products(df))
     return rows.drop(*weights.value_columns)
 

@@ -10,44 +10,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from seriesprep.operators.skew import GroupSizes, groups_above
+from seriesprep.operators.joins import join_on
+from seriesprep.operators.skew import GroupSizes
 from seriesprep.session import materialize
 
 _CELL_BYTES = 8
 
 
-def join_on(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-) -> DataFrame:
-    """Join on ``keys``, null matching null, and keep the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    terms = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    if condition is not None:
-        terms.append(condition)
-    return left.join(right.withColumnsRenamed(renamed), terms, how).drop(*renamed.values())
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table to be joined by ``keys``, with an upper bound on its size.
 
     Fitted statistics travel as lookups. ``table`` is an ordinary DataFrame that can be saved and
-    turned into a lookup again with ``Lookup.of``.
+    turned into a lookup again with ``Lookup.of``. ``fitted_on`` are the groups that the statistics
+    came from, if known; their hot keys are then taken to be those of the rows to be joined.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     max_bytes: int
+    fitted_on: GroupSizes | None = None
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """A lookup whose size is measured now."""
-        row_bytes = sum((_cell_bytes(field) for field in table.schema), F.lit(_CELL_BYTES))
-        return cls(table, tuple(keys), table.agg(F.sum(row_bytes)).first()[0] or 0)
+        row_bytes = " + ".join([f"{_CELL_BYTES}L", *map(_cell_bytes, table.schema)])
+        return cls(table, tuple(keys), table.selectExpr(f"sum({row_bytes})").first()[0] or 0)
 
     @classmethod
     def bounded(
@@ -59,14 +47,20 @@ class Lookup:
         so they are measured after all.
         """
         n_bytes = max_rows * (1 + len(table.columns) + array_cells) * _CELL_BYTES
-        if any(isinstance(table.schema[key].dataType, StringType) for key in keys):
-            n_bytes += cls.of(table.select(*keys), keys).max_bytes
+        key_columns = table.select(*keys)
+        if any(isinstance(field.dataType, StringType) for field in key_columns.schema):
+            n_bytes += cls.of(key_columns, keys).max_bytes
         return cls(table, tuple(keys), n_bytes)
 
+    @classmethod
+    def per_group(cls, table: DataFrame, groups: GroupSizes) -> Lookup:
+        """A lookup with one row of numbers for each of the measured ``groups``."""
+        return replace(cls.bounded(table, groups.keys, groups.n_groups), fitted_on=groups)
+
     @property
     def value_columns(self) -> list[str]:
         """The columns that ``attach`` adds."""
-        return [name for name in self.table.columns if name not in self.keys]
+        return self.table.drop(*self.keys).columns
 
     def materialized(self) -> Lookup:
         """This lookup computed once, for use by several queries."""
@@ -84,54 +78,45 @@ class Lookup:
         Otherwise both sides are shuffled, with the hot keys of ``rows`` salted.
         """
         if not self.keys:
-            return _attach_single_row(rows, self.table, how)
-        names = {key: f"_key_{key}" if key in computed_keys else key for key in self.keys}
+            return join_on(rows, self.table, self.keys, how)
+        names = {key: f"_key_{key}" for key in computed_keys}
         keyed = rows.select("*", *(value.alias(names[key]) for key, value in computed_keys.items()))
-        table, keys = self.table.withColumnsRenamed(names), list(names.values())
+        table = self.table.withColumnsRenamed(names)
+        keys = [names.get(key, key) for key in self.keys]
         if self.max_bytes <= _broadcast_limit(rows.sparkSession):
             joined = join_on(keyed, F.broadcast(table), keys, how)
         else:
-            joined = _salted_join(keyed, table, keys, how)
-        return joined.drop(*(names[key] for key in computed_keys))
-
+            groups = self.fitted_on or GroupSizes.measure(keyed, keys)
+            joined = _salted_join(keyed, table, keys, how, groups)
+        return joined.drop(*names.values())
 
-def _attach_single_row(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Without keys a lookup has at most one row, which reaches every task as a scalar."""
-    found = table.select(F.struct("*")).scalar()
-    if how != "left":
-        rows = rows.where(found.isNull() if how == "anti" else found.isNotNull())
-    if how in ("semi", "anti"):
-        return rows
-    return rows.withColumn("_found", found).select("*", "_found.*").drop("_found")
 
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, groups: GroupSizes
+) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks and copies its lookup rows.
 
-    The list of hot keys has at most ``MAX_HOT_GROUPS`` rows. The salt is the input partition, which
-    divides even identical rows and does not depend on their order when a task is retried.
+    The salt is the input partition, which divides even identical rows and does not depend on their
+    order when a task is retried.
     """
-    sizes = GroupSizes.measure(rows, keys)
-    if sizes.largest <= sizes.split_rows:
+    if not groups.has_hot_group:
         return join_on(rows, table.hint("merge"), keys, how)
-    hot = F.broadcast(materialize(groups_above(rows, keys, sizes.split_rows)))
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
-    copies = join_on(table, hot, keys, "left").select(
+    salted = groups.join_hot(rows, "left").withColumn("_salt", F.spark_partition_id() % pieces)
+    copies = groups.join_hot(table, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     )
     return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_pieces", "_salt")
 
 
-def _cell_bytes(field: StructField) -> Column:
+def _cell_bytes(field: StructField) -> str:
+    """SQL for the size of a cell."""
     if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.octet_length(field.name)
-    elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return f"{_CELL_BYTES} + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         # An element takes at least two characters of JSON, so this errs on the large side.
-        content = F.octet_length(F.to_json(field.name)) * (_CELL_BYTES // 2)
-    else:
-        return F.lit(_CELL_BYTES)
-    return F.coalesce(content, F.lit(0)).cast("long") + _CELL_BYTES
+        return f"{_CELL_BYTES} * (1 + coalesce(octet_length(to_json(`{field.name}`)), 0) div 2)"
+    return str(_CELL_BYTES)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

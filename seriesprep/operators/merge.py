@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesprep.functions.times import is_blank, parse_time
 from seriesprep.operators.columns import present_columns
-from seriesprep.operators.lookup import join_on
+from seriesprep.operators.joins import join_on
 from seriesprep.operators.skew import latest_rows
 from seriesprep.weather import STATION
 

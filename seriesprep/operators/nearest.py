@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from seriesprep.functions.geo import great_circle_km, home_cell, is_on_earth, nearby_cells
 from seriesprep.functions.statistics import rounded
-from seriesprep.operators.lookup import Lookup, join_on
+from seriesprep.operators.joins import join_on
+from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.skew import GroupSizes
 from seriesprep.session import materialize
 from seriesprep.weather import STATION

@@ -28,7 +28,7 @@ def fit_fences(df: DataFrame, series: Series, columns: Sequence[str]) -> Lookup:
         *(lower_fence(F.col(name)).alias(f"{name}_lower") for name in columns),
         *(upper_fence(F.col(name)).alias(f"{name}_upper") for name in columns),
     )
-    return Lookup.bounded(fences, series.keys, sizes.n_groups)
+    return Lookup.per_group(fences, sizes)
 
 
 def fences_of(name: str) -> tuple[Column, Column]:

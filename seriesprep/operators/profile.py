@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesprep.functions.missing import count_missing, is_complete, is_sparse, names_where
-from seriesprep.operators.columns import aggregate_per_column, aliased, per_column
+from seriesprep.operators.columns import aggregate_per_column, per_column
 from seriesprep.operators.quantiles import Quantiles, aggregate_with_quantiles
-from seriesprep.operators.skew import GroupSizes
 from seriesprep.series import Series
 
 DESCRIBED_LEVELS = (0.25, 0.5, 0.75)
@@ -90,39 +89,39 @@ def available_columns(
 
 def moments(name: str) -> Column:
     """Aggregate: a struct of a column's count, mean, sample deviation and extremes."""
-    value = F.col(name).cast("double")
-    statistics = {
-        "n_values": F.count(value),
-        "mean_value": F.avg(value),
-        "std_value": F.stddev_samp(value),
-        "min_value": F.min(value),
-        "max_value": F.max(value),
-    }
-    return F.struct(*aliased(statistics))
-
-
-def description(found: Column, quartiles: Column) -> dict[str, Column]:
-    """The columns that describe values, from their ``moments`` and their three quartiles."""
-    leading = {name: found[name] for name in ("n_values", "mean_value", "std_value", "min_value")}
-    middle = {"q1": quartiles[0], "median_value": quartiles[1], "q3": quartiles[2]}
-    return leading | middle | {"max_value": found["max_value"]}
-
-
-def describe(
-    df: DataFrame,
-    columns: Sequence[str],
-    keys: Sequence[str] = (),
-    sizes: GroupSizes | None = None,
-) -> DataFrame:
+    value = f"double(`{name}`)"
+    return F.expr(
+        f"struct(count({value}) AS n_values, avg({value}) AS mean_value, "
+        f"stddev_samp({value}) AS std_value, min({value}) AS min_value, max({value}) AS max_value)"
+    )
+
+
+def as_description(df: DataFrame) -> DataFrame:
+    """Replace ``_moments`` and the three ``_quartiles`` by the columns that describe values."""
+    described = df.selectExpr(
+        "*",
+        "_moments.n_values",
+        "_moments.mean_value",
+        "_moments.std_value",
+        "_moments.min_value",
+        "_quartiles[0] AS q1",
+        "_quartiles[1] AS median_value",
+        "_quartiles[2] AS q3",
+        "_moments.max_value",
+    )
+    return described.drop("_moments", "_quartiles")
+
+
+def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group and column: count, mean, sample deviation, extremes and exact quartiles."""
     quartiles = {f"_quartiles_{c}": Quantiles(F.col(c), DESCRIBED_LEVELS) for c in columns}
     others = [moments(name).alias(f"_moments_{name}") for name in columns]
 
-    def fields(name: str) -> dict[str, Column]:
-        return description(F.col(f"_moments_{name}"), F.col(f"_quartiles_{name}"))
+    def parts(name: str) -> dict[str, Column]:
+        return {part: F.col(f"{part}_{name}") for part in ("_moments", "_quartiles")}
 
-    wide = aggregate_with_quantiles(df, keys, quartiles, others, sizes)
-    return wide.select(*keys, per_column(columns, fields))
+    wide = aggregate_with_quantiles(df, keys, quartiles, others)
+    return as_description(wide.select(*keys, per_column(columns, parts)))
 
 
 def coverage(df: DataFrame, series: Series) -> DataFrame:

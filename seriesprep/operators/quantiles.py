@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesprep.operators.blocks import RunningTotal, with_running_totals
+from seriesprep.operators.joins import join_on
 from seriesprep.operators.lookup import Lookup
-from seriesprep.operators.skew import GroupSizes, groups_above
+from seriesprep.operators.skew import GroupSizes
 from seriesprep.series import Series
 from seriesprep.session import materialize
 
@@ -42,35 +43,32 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """One row per group: an array per entry of ``quantiles``, and the aggregates in ``others``.
 
-    An array is null if the group has no value. ``sizes`` may describe a coarser grouping.
+    An array is null if the group has no value. ``sizes`` may be measured by just some of the keys.
     """
+    if not quantiles:
+        return _aggregate(df, keys, others)
     sizes = sizes or GroupSizes.measure(df, keys)
+    exact = [F.percentile(q.value, q.level_array).alias(name) for name, q in quantiles.items()]
+
+    def aggregate_ordinary(rows: DataFrame) -> DataFrame:
+        # Shuffling narrow rows is cheaper than shuffling a value map per group and input partition.
+        return (sizes.distribute(rows, keys) if keys else rows).groupBy(*keys).agg(*others, *exact)
+
     if not sizes.has_hot_group:
-        return _aggregate_ordinary(df, keys, quantiles, others)
-    if not keys:
-        return _aggregate_hot(df, keys, quantiles, others, max_groups=1)
-    hot_keys = materialize(groups_above(df, keys, sizes.task_rows).select(*keys))
-    hot = Lookup.bounded(hot_keys, keys, sizes.max_hot_groups)
-    return _aggregate_ordinary(hot.attach(df, "anti"), keys, quantiles, others).unionByName(
-        _aggregate_hot(hot.attach(df, "semi"), keys, quantiles, others, sizes.max_hot_groups)
-    )
+        return aggregate_ordinary(df)
+    if not sizes.keys:
+        return _aggregate_hot(df, keys, quantiles, others)
+    hot = _aggregate_hot(sizes.join_hot(df, "semi"), keys, quantiles, others)
+    return aggregate_ordinary(sizes.join_hot(df, "anti")).unionByName(hot)
 
 
-def _aggregate_ordinary(
-    df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantiles], others: Sequence[Column]
-) -> DataFrame:
-    # Shuffling narrow rows is cheaper than shuffling a value map per group and input partition.
-    grouped = (df.repartition(*keys) if keys else df).groupBy(*keys)
-    exact = [F.percentile(q.value, q.level_array).alias(name) for name, q in quantiles.items()]
-    return grouped.agg(*others, *exact)
+def _aggregate(df: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """One row per group, even if there is nothing to aggregate."""
+    return df.groupBy(*keys).agg(F.count("*").alias("_n"), *aggregates).drop("_n")
 
 
 def _aggregate_hot(
-    df: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, Quantiles],
-    others: Sequence[Column],
-    max_groups: int,
+    df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantiles], others: Sequence[Column]
 ) -> DataFrame:
     values = F.array(*(q.value.cast("double") for q in quantiles.values()))
     cells = df.select(*keys, F.posexplode(values).alias("_which", "_value")).dropna(subset="_value")
@@ -84,9 +82,7 @@ def _aggregate_hot(
         for i, q in enumerate(quantiles.values())
     ]
     found = counts.groupBy(*keys).agg(*exact).toDF(*keys, *quantiles)
-    n_levels = sum(len(q.levels) for q in quantiles.values())
-    groups = df.groupBy(*keys).agg(F.count("*").alias("_n"), *others)
-    return Lookup.bounded(found, keys, max_groups, n_levels).attach(groups).drop("_n")
+    return join_on(_aggregate(df, keys, others), found, keys, "left")
 
 
 def _keep_deciding_values(counts: DataFrame, by_value: Series, levels: Column) -> DataFrame:
@@ -97,7 +93,7 @@ def _keep_deciding_values(counts: DataFrame, by_value: Series, levels: Column) -
     """
     totals = counts.groupBy(*by_value.keys).agg(F.sum("_n").alias("_total"))
     ranked = with_running_totals(counts, by_value, {"_through": RunningTotal(F.col("_n"))})
-    ranked = Lookup.bounded(totals, by_value.keys, by_value.sizes.n_groups).attach(ranked)
+    ranked = Lookup.per_group(totals, by_value.sizes).attach(ranked)
     through, total = F.col("_through"), F.col("_total")
 
     def is_next_to(level: Column) -> Column:

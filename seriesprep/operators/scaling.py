@@ -31,7 +31,7 @@ def scaler_aggregates(columns: Sequence[str]) -> list[Column]:
 def fit_scalers(df: DataFrame, series: Series, columns: Sequence[str]) -> Lookup:
     """The ``scaler_aggregates`` of each series. The expressions below work on rows that have them."""
     table = df.groupBy(*series.keys).agg(*scaler_aggregates(columns))
-    return Lookup.bounded(table, series.keys, series.measured(df).sizes.n_groups)
+    return Lookup.per_group(table, series.measured(df).sizes)
 
 
 def is_fitted(columns: Sequence[str]) -> Column:

@@ -42,9 +42,10 @@ def with_sequences(
     of ``sequence``. ``has_sequence`` is false for the rows with too few predecessors.
     """
     names = [step] if isinstance(step, str) else list(step)
-    stepped = rows.withColumn("_step", F.col(step) if isinstance(step, str) else F.array(*names))
-    sequence = F.collect_list("_step").over(window.rowsBetween(-length, -1))
-    return stepped.select(
+    # Values are collected inside arrays, because ``collect_list`` would skip a bare null.
+    steps = F.collect_list("_step").over(window.rowsBetween(-length, -1))
+    sequence = F.flatten(steps) if isinstance(step, str) else steps
+    return rows.withColumn("_step", F.array(*names)).select(
         *rows.columns,
         (F.row_number().over(window) > length).alias("has_sequence"),
         F.lag(series.time, length).over(window).alias("start_time"),

@@ -16,23 +16,32 @@ from seriesprep.functions.statistics import (
 )
 from seriesprep.operators.columns import aggregate_per_column, aliased, per_column
 from seriesprep.operators.lookup import Lookup
-from seriesprep.operators.profile import DESCRIBED_LEVELS, description, moments
+from seriesprep.operators.profile import DESCRIBED_LEVELS, as_description, moments
 from seriesprep.session import materialize
 
-# Sketch sizes: a rank error of about 0.4%, and a relative count error of about 0.8%.
-_QUANTILE_SKETCH_SIZE = 800
+# Sizes of quantile sketches (KLL) whose rank errors stay well below 0.1%, 0.5% and 2%.
+FINE, MEDIUM, COARSE = 8192, 2048, 512
+
+# The size of the sketch that counts distinct values, for a relative error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
 
+def estimate_quantiles(name: str, levels: Sequence[float], size: int) -> Column:
+    """Aggregate: an array of estimated quantiles, or null without values."""
+    sketch = F.kll_sketch_agg_double(F.col(name).cast("double"), size)
+    return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(levels))))
+
+
 def describe_approximately(
-    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), accuracy: int = 5000
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), size: int = FINE
 ) -> DataFrame:
-    """Like ``describe``, but the quartiles may be off by ``1 / accuracy`` in rank."""
+    """Like ``describe``, but with estimated quartiles."""
 
-    def fields(name: str) -> dict[str, Column]:
-        return description(moments(name), F.percentile_approx(name, DESCRIBED_LEVELS, accuracy))
+    def parts(name: str) -> dict[str, Column]:
+        quartiles = estimate_quantiles(name, DESCRIBED_LEVELS, size)
+        return {"_moments": moments(name), "_quartiles": quartiles}
 
-    return aggregate_per_column(df, keys, columns, fields)
+    return as_description(aggregate_per_column(df, keys, columns, parts))
 
 
 def estimate_fences(
@@ -40,7 +49,7 @@ def estimate_fences(
     keys: Sequence[str],
     columns: Sequence[str],
     reach: float = OUTLIER_REACH,
-    accuracy: int = 5000,
+    size: int = FINE,
 ) -> DataFrame:
     """Per group and column with values: estimated quartiles, fences, and exact counts beyond them.
 
@@ -48,7 +57,7 @@ def estimate_fences(
     """
 
     def limits(name: str) -> Column:
-        quartiles = F.percentile_approx(name, QUARTILES, accuracy)
+        quartiles = estimate_quantiles(name, QUARTILES, size)
         fields = {
             "q1": quartiles[0],
             "q3": quartiles[1],
@@ -79,14 +88,14 @@ def estimate_fences(
 
 def summarise_values(df: DataFrame, keys: Sequence[str | Column], column: str) -> DataFrame:
     """Per group with values: their exact count and a mergeable quantile ``sketch`` (KLL)."""
-    sketch = F.kll_sketch_agg_double(column, _QUANTILE_SKETCH_SIZE)
+    sketch = F.kll_sketch_agg_double(column, COARSE)
     values = df.dropna(subset=column).groupBy(*keys)
     return values.agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
 
 
 def merged_quantile(level: float) -> Column:
     """Aggregate over the rows of ``summarise_values``: a quantile of all their values together."""
-    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", COARSE)
     return F.kll_sketch_get_quantile_double(merged, F.lit(level))
 
 

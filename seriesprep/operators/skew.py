@@ -4,40 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesprep.operators.joins import join_on
+from seriesprep.session import materialize
+
 TASK_ROWS_SETTING = "spark.seriesprep.taskRows"
-MAX_HOT_GROUPS = 8192
+MAX_HOT_GROUPS = 250_000
 
-_MIN_TASK_ROWS = 32_768
-_MAX_TASK_ROWS = 1_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 32_768, 1_000_000
+_WORTH_A_TASK = 3_000
+_MAX_TASKS = 200_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class GroupSizes:
-    """The sizes of a table's groups. A group is hot if it has more rows than ``task_rows``."""
+    """The sizes of a table's groups. A group is *hot* if it has more rows than ``task_rows``."""
 
+    keys: tuple[str, ...]
+    counts: DataFrame
     n_rows: int
     n_groups: int
     largest: int
-    task_rows: int
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str]) -> GroupSizes:
-        """Count the groups in one scan of the key columns.
+        """Count the groups in one scan of the key columns."""
+        counts = df.groupBy(*keys).agg(F.expr("count(*) AS _n"))
+        totals = counts.selectExpr("sum(_n)", "count(*)", "max(_n)").first()
+        return cls(tuple(keys), counts, *(total or 0 for total in totals))
+
+    @cached_property
+    def task_rows(self) -> int:
+        """Half of one core's share of the table, within bounds, or ``spark.seriesprep.taskRows``.
 
-        ``task_rows`` is half of one core's share of the table, within fixed bounds, unless the
-        session sets ``spark.seriesprep.taskRows``.
+        It is always large enough that no more than ``MAX_HOT_GROUPS`` groups can exceed it.
         """
-        spark = df.sparkSession
-        totals = df.groupBy(*keys).count().agg(F.sum("count"), F.count("*"), F.max("count")).first()
-        n_rows, n_groups, largest = (total or 0 for total in totals)
-        share = n_rows // (2 * spark.sparkContext.defaultParallelism)
-        fitting = min(max(share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-        return cls(n_rows, n_groups, largest, int(spark.conf.get(TASK_ROWS_SETTING, str(fitting))))
+        fitting = min(max(self.n_rows // (2 * self._n_cores), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+        chosen = int(self.counts.sparkSession.conf.get(TASK_ROWS_SETTING, str(fitting)))
+        return max(chosen, ceil(self.n_rows / MAX_HOT_GROUPS))
 
     @property
     def has_hot_group(self) -> bool:
@@ -46,19 +55,31 @@ class GroupSizes:
 
     @property
     def max_hot_groups(self) -> int:
-        """How many hot groups there can be, since each holds more than ``task_rows`` rows."""
-        return self.n_rows // self.task_rows
+        """How many hot groups there can be."""
+        return min(self.n_rows // self.task_rows, self.n_groups)
 
-    @property
-    def split_rows(self) -> int:
-        """``task_rows``, raised if need be so that at most ``MAX_HOT_GROUPS`` groups exceed it."""
-        return max(self.task_rows, ceil(self.n_rows / MAX_HOT_GROUPS))
+    def join_hot(self, df: DataFrame, how: str) -> DataFrame:
+        """Join ``df`` to the hot groups, whose ``_pieces`` says how many tasks each would fill."""
+        return join_on(df, F.broadcast(self._hot_groups), self.keys, how)
+
+    def distribute(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle the table by ``keys`` into as many tasks as its number of rows calls for.
 
+        Spark would size the tasks by shuffled bytes, which is far too coarse where narrow rows are
+        about to grow into dozens of features or whole sequences.
+        """
+        wanted = 2 * max(ceil(self.n_rows / self.task_rows), self._n_cores)
+        worthwhile = self.n_rows // _WORTH_A_TASK + 2
+        return df.repartition(min(wanted, worthwhile, _MAX_TASKS), *keys)
+
+    @property
+    def _n_cores(self) -> int:
+        return self.counts.sparkSession.sparkContext.defaultParallelism
 
-def groups_above(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-    """The groups with over ``n_rows`` rows; ``_pieces`` says how many pieces of that size they fill."""
-    counts = df.groupBy(*keys).count().where(F.col("count") > n_rows)
-    return counts.select(*keys, F.ceil(F.col("count") / n_rows).alias("_pieces"))
+    @cached_property
+    def _hot_groups(self) -> DataFrame:
+        pieces = F.ceil(F.col("_n") / self.task_rows).alias("_pieces")
+        return materialize(self.counts.select(*self.keys, pieces).where("_pieces > 1"))
 
 
 def top_rows(

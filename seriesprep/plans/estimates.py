@@ -23,7 +23,9 @@ def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated outlier fences per station and measurement, and the exact count outside them."""
     archive = read_archive(spark, data_dir)
-    fences = sketches.estimate_fences(archive, [STATION], REPAIRED_MEASUREMENTS, accuracy=1000)
+    fences = sketches.estimate_fences(
+        archive, [STATION], REPAIRED_MEASUREMENTS, size=sketches.MEDIUM
+    )
     return fences.withColumn("n_outliers", F.col("n_low") + F.col("n_high")).drop("n_low", "n_high")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,25 @@ def merge_source_files(
     return save(pairs, output, "merged", "csv", free_text=True)
 
 
+def merge_csv(
+    spark: SparkSession,
+    left: tuple[str, str],
+    right: tuple[str, str],
+    output_dir: str | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``merge_source_files`` for any two sources, each given as its path and its time column.
+
+    Types are inferred, and the time keeps the name it has on the left.
+    """
+    output, time = Folder.for_output(spark, output_dir, "merge_csv"), left[1]
+    first, second = (
+        merge.with_parsed_time(read_csv(spark, path, text_columns=(text,), free_text=True), text, time)
+        for path, text in (left, right)
+    )
+    return save(merge.merge_on(first, second, [*keys, time]), output, "merged", "csv", free_text=True)
+
+
 def source_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date texts that the merge would drop from either source, so that senders can fix them."""
     reports, summaries = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesprep import weather
 from seriesprep.functions.missing import count_missing, is_sparse
 from seriesprep.operators import profile
+from seriesprep.operators.columns import numeric_columns
 from seriesprep.operators.features import PATTERN_INPUTS
 from seriesprep.sources.folders import Folder
 from seriesprep.sources.snapshots import Snapshot, save
@@ -26,19 +27,32 @@ def prune_sparse_columns(
     output_dir: str | None = None,
     percent: float = weather.PRUNE_SPARSE_PERCENT,
 ) -> DataFrame:
-    """The missing percentage of each archive column. Writes ``pruned``, without the sparse ones."""
+    """Prune the archive; see ``prune``."""
     output = Folder.for_output(spark, output_dir, "prune_sparse_columns")
-    archive, n_missing, n_rows = read_archive(spark, data_dir), F.col("n_missing"), F.col("n_rows")
+    return prune(read_archive(spark, data_dir), output, percent)
+
+
+def prune(rows: DataFrame, output: Folder, percent: float) -> DataFrame:
+    """The missing percentage of each column. Writes ``pruned``: all rows without the sparse columns."""
+    n_missing, n_rows = F.col("n_missing"), F.col("n_rows")
     verdicts = {
         "missing_percent": F.try_divide(100 * n_missing, n_rows),
         "dropped": is_sparse(n_missing, n_rows, percent),
     }
-    counts = profile.missing_counts(archive, archive.columns)
-    report = save(counts.withColumns(verdicts), output, "missing_report")
-    Snapshot(output, "pruned").write(archive.drop(*profile.sparse_columns(report, percent)))
+    counts = profile.missing_counts(rows, rows.columns)
+    report = save(counts.withColumns(verdicts), output, "missing_report", "csv")
+    Snapshot(output, "pruned").write(rows.drop(*profile.sparse_columns(report, percent)))
     return report
 
 
+def describe_table(rows: DataFrame, output: Folder) -> DataFrame:
+    """Each column's type and gaps and, if it is numeric, its values. Writes that as ``description``."""
+    described = profile.table_shape(rows)
+    if numeric := numeric_columns(rows):
+        described = described.join(profile.describe(rows, numeric), "column_name", "left")
+    return save(described, output, "description", "csv").orderBy("column_no")
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per station and measurement, and whether they pass the two sparsity limits."""
     counts = profile.missing_counts(read_archive(spark, data_dir), MEASUREMENTS, [STATION])

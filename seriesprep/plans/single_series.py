@@ -15,7 +15,7 @@ from seriesprep.sources.tables import read_stored
 EVENT_SERIES = Series((), "ts", ("event_id", "value", "_stored_at"))
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that have a time.
 
     ``_stored_at``, a row's place in its file, tells identical rows apart, so that even a pile of
@@ -34,13 +34,13 @@ def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
         unprefixed = rolled.toDF(*(name.removeprefix("value_") for name in rolled.columns))
         return unprefixed.withColumn("value_change", change(F.col("value"), window))
 
-    events = read_events(spark, data_dir)
+    events = _read_events(spark, data_dir)
     return over_frames(events, EVENT_SERIES, compute, back=rolling.warm_up_rows()).drop("_stored_at")
 
 
 def single_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with its outlier flag and its value after repair."""
-    events = read_events(spark, data_dir).withColumn("repaired_value", F.col("value"))
+    events = _read_events(spark, data_dir).withColumn("repaired_value", F.col("value"))
     repaired = outliers.repair_outliers(events, EVENT_SERIES, ["repaired_value"])
     is_outlier = (F.col("n_outliers") > 0).alias("is_outlier")
     return repaired.select("event_id", "ts", "value", is_outlier, "repaired_value")
@@ -48,7 +48,7 @@ def single_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_series_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled series cut into sequences of 14 values, each labelled with the next one."""
-    events = read_events(spark, data_dir).dropna(subset="value")
+    events = _read_events(spark, data_dir).dropna(subset="value")
     series = EVENT_SERIES.measured(events)
     fitted = scaling.fit_scalers(events, series, ["value"]).attach(events)
     scaled = fitted.select(*events.columns, scaling.scaled("value").alias("scaled"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,8 +20,8 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 
-# A fixed line separator keeps the parser from rewriting line breaks inside quoted text.
-FREE_TEXT_OPTIONS = {"multiLine": "true", "lineSep": "\n"}
+# Text may span lines. A null marker that never occurs keeps a quoted empty text from becoming null.
+FREE_TEXT_OPTIONS = {"multiLine": "true", "nullValue": "\0"}
 
 
 def read_csv(
@@ -34,11 +36,13 @@ def read_csv(
     A header that differs from the schema, or a value that does not fit its type, fails the job.
     ``text_columns`` are left as text, for stricter parsing than Spark's. Set ``free_text`` if values
     may hold line breaks; a file is then read by one task, so large inputs should be many files.
+    Dots in inferred names, which Spark would take for nested fields, become underscores.
     """
-    options = READ_OPTIONS | (FREE_TEXT_OPTIONS if free_text else {})
+    options = READ_OPTIONS | {"multiLine": free_text}
     if schema is None:
         options |= {"nullValue": "NA", "enforceSchema": "true"}
-        schema = spark.read.options(**options).csv(path, inferSchema=True).schema
+        inferred = spark.read.options(**options).csv(path, inferSchema=True)
+        schema = inferred.toDF(*(re.sub("[.`]", "_", name) for name in inferred.columns)).schema
     as_text = {name.lower() for name in text_columns}
     fields = [StructField(f.name, StringType()) if f.name.lower() in as_text else f for f in schema]
     return nan_to_null(spark.read.options(**options).csv(path, schema=StructType(fields)))

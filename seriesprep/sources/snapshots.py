@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from seriesprep.operators.lookup import Lookup
 from seriesprep.sources import csv_files
@@ -54,7 +54,7 @@ class Snapshot:
         if partition_by:
             # Rebalancing gives each partition few files, yet splits one that is too large.
             df = df.hint("rebalance", *partition_by)
-        writing, reading = {}, {}
+        writing, reading = _parquet_options(df), {}
         if file_format == "csv":
             writing = csv_files.WRITE_OPTIONS
             reading = csv_files.READ_OPTIONS | (csv_files.FREE_TEXT_OPTIONS if free_text else {})
@@ -84,6 +84,12 @@ class Snapshot:
         return self.folder.read_json(MARKER)
 
 
+def _parquet_options(df: DataFrame) -> dict[str, str]:
+    """Overlapping sequences repeat long stretches, which Zstandard finds and a dictionary hides."""
+    has_arrays = any(isinstance(field.dataType, ArrayType) for field in df.schema)
+    return {"compression": "zstd", "parquet.enable.dictionary": "false"} if has_arrays else {}
+
+
 def save(df: DataFrame, folder: Folder, name: str, file_format: str = "parquet", **how) -> DataFrame:
     """Write a snapshot and read it back, so that later steps start from the stored rows."""
     return Snapshot(folder, name).write(df, file_format, **how).read()

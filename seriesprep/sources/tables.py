@@ -73,14 +73,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return nan_to_null(read_stored(spark, data_dir, table))
 
 
-def stream_table(
-    spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(str(landing_dir)))
+def stream_table(landing: Folder, table: str) -> DataFrame:
+    """The Parquet files that land in the subfolder ``table``, as a stream with that table's schema."""
+    reader = landing.spark.readStream.schema(_SCHEMAS[table])
+    return nan_to_null(reader.parquet((landing / table).path))
 
 
 def read_archive(

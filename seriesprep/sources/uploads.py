@@ -155,8 +155,8 @@ def _with_header(uploads: DataFrame) -> DataFrame:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     """One row per data line with its ``_fields``. Lines are spread out before they are split."""
-    lines = files.select("*", F.posexplode("_lines").alias("row_no", "raw_line")).drop("_lines")
-    spread = lines.where(F.col("row_no") > 0).repartition("file_id", "row_no")
+    lines = files.select("*", F.posexplode_outer("_lines").alias("row_no", "raw_line"))
+    spread = lines.drop("_lines").where(F.col("row_no") > 0).repartition("file_id", "row_no")
     return spread.withColumns(
         {"row_no": F.col("row_no").cast("long"), "_fields": csv_text.split_fields(F.col("raw_line"))}
     )
