@@ -8,17 +8,21 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run SQL with each table of a data folder as a view of its name."""
+    """Run SQL over the tables of a data folder.
+
+    Arrow reads the files, because DuckDB would conclude from their statistics that they hold no NaN.
+    """
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 
