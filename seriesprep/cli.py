@@ -14,7 +14,8 @@ from seriesprep.models.generative import GanSettings
 from seriesprep.operators.features import FeatureSettings
 from seriesprep.plans import deliveries, merging, preparation, profiling
 from seriesprep.plans.catalog import JOBS
-from seriesprep.plans.stages import STAGES, Preparation, Settings
+from seriesprep.plans.runner import Preparation
+from seriesprep.plans.stages import STAGES, Settings
 from seriesprep.series import Series
 from seriesprep.session import build_session
 from seriesprep.sources.folders import Folder
@@ -129,7 +130,7 @@ def _with_settings(parser: ArgumentParser) -> ArgumentParser:
     add("--keys", nargs="*", default=[], help="the columns that tell series apart")
     add("--time", default="date", help="the time column (default: date)")
     add("--time-pattern", help="a Spark datetime pattern, if times are not written as ISO dates")
-    add("--tiebreak", default="row_no", help="orders equal times; made from the row order if absent")
+    add("--tiebreak", nargs="+", default=["row_no"], help="orders equal times (default: row order)")
     add("--sparse-percent", type=float, default=weather.LOAD_SPARSE_PERCENT)
     add("--clamp-rain", action="store_true", help="set negative rainfall to 0 for good")
     add("--imputer", choices=("gan", "mean"), default="gan")
@@ -144,7 +145,7 @@ def _with_settings(parser: ArgumentParser) -> ArgumentParser:
 def _settings(options: Namespace) -> Settings:
     gan = GanSettings(steps=options.steps, seed=options.seed)
     return Settings(
-        series=Series(tuple(options.keys), options.time, (options.tiebreak,)),
+        series=Series(tuple(options.keys), options.time, tuple(options.tiebreak)),
         time_pattern=options.time_pattern,
         sparse_percent=options.sparse_percent,
         clamp_rain=options.clamp_rain,

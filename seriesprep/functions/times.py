@@ -42,16 +42,11 @@ def time_literal(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970 on the time's own clock, whatever the session's zone."""
-    return (time.cast("timestamp_ntz") - time_literal("1970-01-01")).cast("long")
-
-
 def is_late(time: Column, received: Column, delay: timedelta) -> Column:
     """Whether a row was received more than ``delay`` after its time."""
     return received - time > F.lit(delay)
 
 
-def week_start(time: Column) -> Column:
-    """The Monday of the time's week."""
-    return F.trunc(F.to_date(time), "week")
+def period_start(time: Column, period: str) -> Column:
+    """The first day of the time's ``year``, ``month`` or ``week``; weeks start on Monday."""
+    return F.trunc(F.to_date(time), period)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from seriesprep.operators.columns import (
 from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.streaks import DRY_STREAK, WET_STREAK, streak_totals
 from seriesprep.series import Series
+from seriesprep.session import concurrently
 from seriesprep.weather import RAIN
 
 ADDED_COLUMNS = (
@@ -53,7 +54,9 @@ class Limits:
 
     def materialized(self) -> Limits:
         """These limits computed once, for use by several queries."""
-        return replace(self, fences=self.fences.materialized(), climate=self.climate.materialized())
+        spark = self.fences.table.sparkSession
+        fits = concurrently(spark, self.fences.materialized, self.climate.materialized)
+        return Limits(self.columns, *fits)
 
     def attach(self, df: DataFrame, series: Series) -> DataFrame:
         """Give each row its fences and its month's climate."""
@@ -111,8 +114,9 @@ def list_violations(df: DataFrame, series: Series, limits: Limits) -> DataFrame:
             "fence": F.when(value < lower, lower).otherwise(upper),
         }
 
-    cells = per_column((*limits.columns, RAIN), violation)
-    return limits.attach(df, series).select(*series.identity, cells).dropna(subset="alert")
+    judged = (*limits.columns, RAIN)
+    cells = limits.attach(df, series).select(*df.drop(*judged).columns, per_column(judged, violation))
+    return cells.dropna(subset="alert")
 
 
 def _bounds(name: str) -> tuple[Column, Column]:

@@ -44,6 +44,11 @@ def mean_of(name: str) -> Column:
     return F.col(f"{name}_mean")
 
 
+def means_of(columns: Sequence[str]) -> dict[str, Column]:
+    """The fitted mean of each column."""
+    return {name: mean_of(name) for name in columns}
+
+
 def scaled(name: str, fill: bool = False) -> Column:
     """A column on its fitted scale, not clipped to [0, 1]. With ``fill``, gaps take the mean."""
     value = F.coalesce(name, mean_of(name)) if fill else F.col(name)
@@ -74,8 +79,7 @@ def fill_gaps(df: DataFrame, candidates: dict[str, Column]) -> DataFrame:
 
 def fill_with_means(df: DataFrame, scalers: Lookup, columns: Sequence[str]) -> DataFrame:
     """Fill gaps with the fitted mean of their series and column, and add ``n_filled``."""
-    filled = fill_gaps(scalers.attach(df), {name: mean_of(name) for name in columns})
-    return filled.drop(*scalers.value_columns)
+    return fill_gaps(scalers.attach(df), means_of(columns)).drop(*scalers.value_columns)
 
 
 def fill_and_scale(df: DataFrame, scalers: Lookup, columns: Sequence[str]) -> DataFrame:

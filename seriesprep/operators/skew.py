@@ -53,11 +53,6 @@ class GroupSizes:
         """Whether some group is too large for one task."""
         return self.largest > self.task_rows
 
-    @property
-    def max_hot_groups(self) -> int:
-        """How many hot groups there can be."""
-        return min(self.n_rows // self.task_rows, self.n_groups)
-
     def join_hot(self, df: DataFrame, how: str) -> DataFrame:
         """Join ``df`` to the hot groups, whose ``_pieces`` says how many tasks each would fill."""
         return join_on(df, F.broadcast(self._hot_groups), self.keys, how)

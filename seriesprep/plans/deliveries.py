@@ -9,7 +9,7 @@ from seriesprep.operators import profile
 from seriesprep.session import materialize
 from seriesprep.sources import uploads
 from seriesprep.sources.folders import Folder
-from seriesprep.sources.snapshots import Snapshot, save
+from seriesprep.sources.snapshots import save_all
 from seriesprep.sources.tables import read_table
 from seriesprep.weather import MEASUREMENTS, STATION
 
@@ -27,16 +27,14 @@ def load_uploads(files: DataFrame, output: Folder) -> DataFrame:
     dropped columns of each file, and the shape and values of the loaded rows.
     """
     loaded = uploads.load_files(materialize(uploads.parse_lines(files)))
-    rows = save(loaded.rows, output, "loaded", "csv")
-    reports = {
-        "rejected_files": loaded.rejected_files,
-        "column_gaps": loaded.column_gaps,
-        "loaded_shape": profile.table_shape(loaded.rows),
-        "loaded_values": profile.describe(loaded.rows, MEASUREMENTS),
+    tables = {
+        "loaded": loaded.rows,
+        "reports/rejected_files": loaded.rejected_files,
+        "reports/column_gaps": loaded.column_gaps,
+        "reports/loaded_shape": profile.table_shape(loaded.rows),
+        "reports/loaded_values": profile.describe(loaded.rows, MEASUREMENTS),
     }
-    for name, report in reports.items():
-        Snapshot(output / "reports", name).write(report, "csv")
-    return rows
+    return save_all(output, tables, "csv")[0]
 
 
 def csv_line_quarantine(
@@ -46,9 +44,11 @@ def csv_line_quarantine(
     output = Folder.for_output(spark, output_dir, "csv_line_quarantine")
     lines = materialize(uploads.parse_lines(read_table(spark, data_dir, "csv_uploads")))
     good, faulty = lines.where(F.isnull("reason")), lines.where(F.isnotnull("reason"))
-    typed = good.select("file_id", "row_no", STATION, "obs_time", *MEASUREMENTS)
-    Snapshot(output, "good_lines").write(typed)
-    return save(faulty.select("file_id", "row_no", "reason", "raw_line"), output, "quarantine")
+    tables = {
+        "quarantine": faulty.select("file_id", "row_no", "reason", "raw_line"),
+        "good_lines": good.select("file_id", "row_no", STATION, "obs_time", *MEASUREMENTS),
+    }
+    return save_all(output, tables)[0]
 
 
 def csv_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from seriesprep.operators.nearest import nearest_stations
 from seriesprep.operators.profile import describe
 from seriesprep.session import materialize
 from seriesprep.sources.folders import Folder
-from seriesprep.sources.snapshots import Snapshot, save
+from seriesprep.sources.snapshots import Snapshot, save, save_all
 from seriesprep.sources.tables import read_archive, read_table
 from seriesprep.weather import MEASUREMENTS, RAIN, STATION, SUMMARY_MEASUREMENTS
 
@@ -30,14 +30,15 @@ def fetch_site_history(
     output = Folder.for_output(spark, output_dir, "fetch_site_history")
     summaries = with_parsed_day(read_table(spark, data_dir, "daily_summaries"), "time_text")
     usable = summaries.dropna(subset=STATION_DAY).select(*STATION_DAY, *SUMMARY_MEASUREMENTS)
+    # Requests multiply the rows of a popular station, so its days are spread out beforehand.
+    usable = materialize(usable.repartition(*STATION_DAY))
     reporting = usable.select(STATION).distinct()
     stations = read_table(spark, data_dir, "stations").join(reporting, STATION, "semi")
     requests = materialize(nearest_stations(read_table(spark, data_dir, "site_requests"), stations))
 
     extract = _requested_days(usable, requests)
-    Snapshot(output, "extract").write(extract, "csv")
     described = describe(extract, SUMMARY_MEASUREMENTS, ["request_id"])
-    Snapshot(output, "description").write(described, "csv")
+    save_all(output, {"extract": extract, "description": described}, "csv")
 
     totals = extract.groupBy("request_id").agg(
         F.count("*").alias("n_rows"),
@@ -55,8 +56,7 @@ def _requested_days(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     matched = requests.dropna(subset=STATION).select("request_id", STATION, "start_day", "end_day")
     day = F.col("obs_day")
     in_period = day.between(F.coalesce("start_day", day), F.coalesce("end_day", day))
-    # Requests multiply the rows of a popular station, so its days are spread out beforehand.
-    rows = Lookup.of(matched, [STATION]).attach(summaries.repartition(*STATION_DAY), "inner")
+    rows = Lookup.of(matched, [STATION]).attach(summaries, "inner")
     return rows.where(in_period).select("request_id", *summaries.columns)
 
 

@@ -1,7 +1,8 @@
 """Keeping stored tables current as downloads, corrections and new readings arrive.
 
 Each job creates its table on the first run and changes it from then on. Running a job again with
-the same input and output folder changes nothing.
+the same input and output folder changes nothing. A table that is divided by ``period`` has only the
+touched periods rewritten.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ def upsert_daily_summaries(
     data_dir: str,
     output_dir: str | None = None,
     first_load_before: date = date(2023, 12, 1),
+    period: str = "year",
 ) -> DataFrame:
     """One current summary per station and day, kept in ``current_summaries``.
 
@@ -54,7 +56,7 @@ def upsert_daily_summaries(
 
     rows = placed.select(*STATION_DAY, "summary_id", *SUMMARY_MEASUREMENTS, "received_at")
     in_first_load = F.col("received_at") < time_literal(str(first_load_before))
-    table = PartitionedTable(output, "current_summaries", F.year("obs_day"))
+    table = PartitionedTable.by_period(output, "current_summaries", "obs_day", period)
     table.create(merge.current_summaries(rows.where(in_first_load)))
     upsert_summaries(table, rows.where(~in_first_load))
     return table.read()
@@ -65,14 +67,16 @@ def upsert_summaries(table: PartitionedTable, load: DataFrame) -> None:
     table.merge(load, lambda stored, new: merge.current_summaries(stored.unionByName(new)))
 
 
-def apply_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
+) -> DataFrame:
     """The archive after corrections, backfills and withdrawals, kept in ``archive``.
 
     Revisions without a station or a time go to ``quarantine``, and ``change_counts`` says how many
     rows this run inserted, updated and deleted.
     """
     output = Folder.for_output(spark, output_dir, "apply_revisions")
-    table = PartitionedTable(output, "archive", F.year("obs_time"))
+    table = PartitionedTable.by_period(output, "archive", "obs_time", period)
     table.create(revisions.make_revisable(read_archive(spark, data_dir)))
 
     received = read_table(spark, data_dir, "obs_revisions")

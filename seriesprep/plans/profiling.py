@@ -11,7 +11,7 @@ from seriesprep.operators import profile
 from seriesprep.operators.columns import numeric_columns
 from seriesprep.operators.features import PATTERN_INPUTS
 from seriesprep.sources.folders import Folder
-from seriesprep.sources.snapshots import Snapshot, save
+from seriesprep.sources.snapshots import Snapshot, save, save_all
 from seriesprep.sources.tables import read_archive
 from seriesprep.weather import ARCHIVE_SERIES, CORE_MEASUREMENTS, MEASUREMENTS, STATION
 
@@ -102,7 +102,7 @@ def missing_mask_split(
     output = Folder.for_output(spark, output_dir, "missing_mask_split")
     archive = read_archive(spark, data_dir)
     complete, incomplete = profile.split_complete(archive, CORE_MEASUREMENTS)
-    Snapshot(output, "complete").write(complete)
+    _, incomplete = save_all(output, {"complete": complete, "incomplete": incomplete})
     total = F.zeroifnull(F.sum(count_missing(CORE_MEASUREMENTS))).alias("n_missing_cells")
-    Snapshot(output, "missing_total").write(save(incomplete, output, "incomplete").agg(total), "csv")
+    Snapshot(output, "missing_total").write(incomplete.agg(total), "csv")
     return profile.with_missing_mask(archive, CORE_MEASUREMENTS).drop(*MEASUREMENTS)

@@ -8,14 +8,15 @@ table expects one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesprep.functions.times import time_literal
+from seriesprep.functions.times import period_start
 from seriesprep.sources.folders import Folder
-from seriesprep.sources.snapshots import MARKER, Snapshot, UnfinishedSnapshot
+from seriesprep.sources.snapshots import Snapshot, UnfinishedSnapshot
 
 
 class Versions:
@@ -28,8 +29,10 @@ class Versions:
         return Snapshot(self.folder, f"{number:010d}")
 
     def finished(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished snapshots, in ascending order."""
-        numbers = map(int, self.folder.subfolders_with(MARKER))
+        """The ascending numbers of the finished snapshots. Only the last can be unfinished."""
+        numbers = [int(name) for name in self.folder.file_names("[0-9]*")]
+        if numbers and not self[numbers[-1]].is_finished:
+            numbers.pop()
         return [number for number in numbers if before is None or number < before]
 
     def next_number(self) -> int:
@@ -62,42 +65,56 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those with a number below ``before``."""
-        paths = [self._batches[number].folder.path for number in self._batches.finished(before)]
-        return self._batches.current().reader().load(paths)
+        return self._read(self._batches.finished(before))
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, unless it is there already, and give its stored rows."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is there already."""
         self._batches.write_once(rows, batch_id)
-        return self._batches[batch_id].read()
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], stamp: str, batch_id: int | None = None
     ) -> DataFrame:
         """Store one row for each key that no earlier batch holds, and give these rows.
 
-        ``stamp`` names a time on which rows with equal keys agree. Stored rows older than all of
-        ``rows`` cannot match, so the scan skips their files.
+        ``stamp`` names a time, never null, on which rows with equal keys agree. Each batch notes the
+        newest one so far, so the search goes only as far back as the oldest of ``rows``.
         """
         batch_id = self._batches.next_number() if batch_id is None else batch_id
+        earlier = self._batches.finished(before=batch_id)[::-1]
+        span = rows.agg(F.min(stamp).cast("string"), F.max(stamp).cast("string"))
+        oldest, newest = span.fillna("").first()
+
+        def newest_in(number: int) -> str:
+            return self._batches[number].notes["newest"]
+
         new = rows.dropDuplicates(list(keys))
-        if self._batches.finished(before=batch_id):
-            oldest = time_literal(rows.agg(F.min(stamp).cast("string")).first()[0])
-            stored = self.read(before=batch_id).where(F.col(stamp) >= oldest)
-            new = new.join(stored, list(keys), "anti")
-        return self.append(new.select(*rows.columns), batch_id)
+        if oldest and (recent := list(takewhile(lambda n: newest_in(n) >= oldest, earlier))):
+            new = new.join(self._read(recent), list(keys), "anti").select(*rows.columns)
+        notes = {"newest": max([newest, *map(newest_in, earlier[:1])])}
+        self._batches.write_once(new, batch_id, notes)
+        return self._batches[batch_id].read()
+
+    def _read(self, batch_ids: list[int]) -> DataFrame:
+        paths = [self._batches[batch_id].folder.path for batch_id in batch_ids]
+        return self._batches.current().reader().load(paths)
 
 
 class PartitionedTable:
     """A table divided by ``partition``, in which a change rewrites only the partitions it touches.
 
-    ``partition`` gives a calendar period or a bucket number as a non-null integer, so there are few
-    of them. Each version's notes say which version holds the current files of each partition.
+    ``partition`` gives a calendar period as a date or a number, never null, so there are few of
+    them. Each version's notes say which version holds the current files of each partition.
     """
 
     def __init__(self, parent: Folder, name: str, partition: Column):
         self._versions = Versions(parent, name)
         self._partition = partition.cast("string").alias("part")
 
+    @classmethod
+    def by_period(cls, parent: Folder, name: str, time: str, period: str) -> PartitionedTable:
+        """A table divided by the year, month or week of ``time``. The choice cannot be changed."""
+        return cls(parent, name, period_start(F.col(time), period))
+
     @property
     def exists(self) -> bool:
         """Whether a first version has been finished."""

@@ -33,13 +33,8 @@ class Folder:
         """Whether anything below the folder matches a glob pattern."""
         return bool(self._matches(pattern))
 
-    def subfolders_with(self, file_name: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file of this name."""
-        matches = self._matches(f"*/{file_name}")
-        return sorted(match.getPath().getParent().getName() for match in matches)
-
     def file_names(self, pattern: str) -> list[str]:
-        """The sorted names of the files that match a glob pattern."""
+        """The sorted names of the files and folders that match a glob pattern."""
         return sorted(match.getPath().getName() for match in self._matches(pattern))
 
     def read_json(self, name: str) -> Any:

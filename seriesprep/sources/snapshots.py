@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.types import ArrayType, StructType
 
 from seriesprep.operators.lookup import Lookup
+from seriesprep.session import concurrently
 from seriesprep.sources import csv_files
 from seriesprep.sources.folders import Folder
 
@@ -90,11 +92,21 @@ def _parquet_options(df: DataFrame) -> dict[str, str]:
     return {"compression": "zstd", "parquet.enable.dictionary": "false"} if has_arrays else {}
 
 
-def save(df: DataFrame, folder: Folder, name: str, file_format: str = "parquet", **how) -> DataFrame:
+def save(
+    df: DataFrame, folder: Folder, name: str, file_format: str = "parquet", **how: Any
+) -> DataFrame:
     """Write a snapshot and read it back, so that later steps start from the stored rows."""
     return Snapshot(folder, name).write(df, file_format, **how).read()
 
 
+def save_all(
+    folder: Folder, tables: dict[str, DataFrame], file_format: str = "parquet"
+) -> list[DataFrame]:
+    """``save`` several tables at the same time."""
+    writes = (partial(save, df, folder, name, file_format) for name, df in tables.items())
+    return concurrently(folder.spark, *writes)
+
+
 def save_lookup(lookup: Lookup, folder: Folder, name: str) -> Lookup:
     """Write fitted statistics as a snapshot, and give the lookup that reads them from there."""
     notes = {"keys": lookup.keys, "max_bytes": lookup.max_bytes}

@@ -61,12 +61,13 @@ class ReadingIngest(StreamJob):
 class UploadInbox(StreamJob):
     """Keeps the newest delivered line per station and time in ``readings``.
 
-    Its stream is that of ``read_delivery_folder``. Unusable lines go to ``quarantine``.
+    Its stream is that of ``read_delivery_folder``. Unusable lines go to ``quarantine``. A batch
+    rewrites each ``period`` that it has lines for.
     """
 
-    def __init__(self, output: Folder):
+    def __init__(self, output: Folder, period: str = "year"):
         super().__init__(output)
-        self.readings = PartitionedTable(output, "readings", F.year("obs_time"))
+        self.readings = PartitionedTable.by_period(output, "readings", "obs_time", period)
         self.quarantine = AppendTable(output, "quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +108,7 @@ class ExtremeAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         placed = batch.dropna(subset=[STATION, "obs_time"])
         raised = list_violations(placed, LIVE_SERIES, self._limits)
-        self.alerts.append_new(raised, ["message_id", "column_name"], "obs_time", batch_id)
+        self.alerts.append_new(raised, ["message_id", "column_name"], "received_at", batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("received_at")

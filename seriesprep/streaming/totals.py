@@ -1,6 +1,7 @@
 """Aggregates that stay exact however late their rows arrive.
 
 Each batch is reduced to partial totals, which are merged into the stored totals that they touch.
+Those are rewritten one ``period`` at a time, so a busy feed should choose a short one.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesprep.functions.missing import is_sparse
-from seriesprep.functions.times import week_start
+from seriesprep.functions.times import period_start
 from seriesprep.operators.merge import STATION_DAY, with_parsed_day
 from seriesprep.operators.profile import missing_counts
 from seriesprep.sources.changing_tables import AppendTable, PartitionedTable
@@ -30,9 +31,9 @@ class DailyRollup(StreamJob):
         **{f"{c}_{part}": (f"{part}({c})", F.sum) for c in "tpu" for part in ("sum", "count")},
     }
 
-    def __init__(self, output: Folder):
+    def __init__(self, output: Folder, period: str = "year"):
         super().__init__(output)
-        self.days = PartitionedTable(output, "days", F.year("obs_day"))
+        self.days = PartitionedTable.by_period(output, "days", "obs_day", period)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reports = with_parsed_day(batch, "date_text").dropna(subset=STATION_DAY)
@@ -57,13 +58,13 @@ class MissingMonitor(StreamJob):
 
     _KEYS = (STATION, "week_start", "column_name")
 
-    def __init__(self, output: Folder):
+    def __init__(self, output: Folder, period: str = "month"):
         super().__init__(output)
-        self.weeks = PartitionedTable(output, "weeks", F.year("week_start"))
+        self.weeks = PartitionedTable.by_period(output, "weeks", "week_start", period)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = _first_deliveries(self.output, batch, batch_id)
-        dated = messages.withColumn("week_start", week_start(F.col("obs_time")))
+        dated = messages.withColumn("week_start", period_start(F.col("obs_time"), "week"))
         counts = missing_counts(dated, KEY_FEATURES, [STATION, "week_start"])
         self.weeks.merge(counts, self._combine, batch_id)
 

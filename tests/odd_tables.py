@@ -28,7 +28,7 @@ _FILES = (
     "",
     "\n\r\n",
     "date,T\n",
-    "﻿DATE, t ,prcp,T\r\n2023-01-01, 1.5 ,0,9\r\n\r\n2023-01-02 06:00:00,-2e1,NA,9\r\n",
+    "\ufeffDATE, t ,prcp,T\r\n2023-01-01, 1.5 ,0,9\r\n\r\n2023-01-02 06:00:00,-2e1,NA,9\r\n",
     'date,note,prcp\n"2023-01-01","a, ""b""",.5\n 2023-01-02 , " c " ,"7"\n2023-01-02,,+3.',
     ",date,U,snow\n0,2023-01-01,50,\n1,2023-01-02,wet,\n2,,60,1\n3,2023-01-04\n4,2023-01-05,NaN,2\n",
     "date,T\n2023-01-01,1\n2023-01-02,2,3\n",

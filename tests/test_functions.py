@@ -43,7 +43,7 @@ def test_strict_parsing_with_a_pattern(spark):
 
 def test_weeks_start_on_monday(spark):
     days = [datetime(2024, 1, 7, 23, 59), datetime(2024, 1, 8)]
-    starts = applied(spark, times.week_start, days, "timestamp_ntz")
+    starts = applied(spark, lambda x: times.period_start(x, "week"), days, "timestamp_ntz")
     assert starts == [date(2024, 1, 1), date(2024, 1, 8)]
 
 
@@ -93,7 +93,7 @@ def test_only_decimal_numbers_are_numbers(spark):
 
 
 def test_lines_lose_their_byte_order_mark_and_endings(spark):
-    texts = ["﻿a\r\n\r\n \nb\n", "", None]
+    texts = ["\ufeffa\r\n\r\n \nb\n", "", None]
     assert applied(spark, csv_text.non_empty_lines, texts) == [["a", " ", "b"], [], None]
 
 

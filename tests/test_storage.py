@@ -39,7 +39,7 @@ def table(spark, output):
 
 def test_every_value_survives_a_csv_snapshot(spark, output):
     # Awkward texts, made up for this test.
-    texts = [None, "", " a ", 'q"q', '"', "a,b", "a\nb", "a\r\nb", "a\rb", "end\\", "#x", "﻿雨"]
+    texts = [None, "", " a ", 'q"q', '"', "a,b", "a\nb", "a\r\nb", "a\rb", "end\\", "#x", "\ufeff雨"]
     texts += ["NA", "null", "\n", "\r", "\t", "x" * 20_000]
     time = datetime(2018, 11, 4, 0, 30, 0, 123456)
     rows = [(i, text, time, 0.1 + i * 1e-17, i % 2 == 0) for i, text in enumerate(texts)]

@@ -166,7 +166,7 @@ def test_the_newest_delivered_line_wins_whatever_the_order_of_files(output, land
     deliveries = {
         "20240102T000000.000000_2_7.csv": "date,T,U\n2023-01-01,1,1\n2023-01-01,2,wet\nnever,3,3\n",
         "20240101T000000.000000_3_.csv": "date,T\n2023-01-01,4\n",
-        "20240101T000000.000000_9_7.csv": "﻿U,DATE\r\n5,2023-01-01\r\n6,2023-01-02\r\n",
+        "20240101T000000.000000_9_7.csv": "\ufeffU,DATE\r\n5,2023-01-01\r\n6,2023-01-02\r\n",
     }
     for name, text in deliveries.items():
         (landing / "csv_uploads").write_text(name, text)
