@@ -31,5 +31,5 @@ def names_where(conditions: dict[str, Column]) -> Column:
 
 
 def is_sparse(n_missing: Column, n_rows: Column, percent: float) -> Column:
-    """Whether strictly more than ``percent`` is missing. Nothing is divided, so the limit is exact."""
+    """Whether strictly more than ``percent`` is missing; without a division, the limit is exact."""
     return n_missing * 100 > n_rows * percent

@@ -66,7 +66,7 @@ def _cluster_means(
 def _top_up(
     points: DataFrame, row_id: str, position: Column, centres: Centres, k: int, seed: int
 ) -> Centres:
-    """Draw centres until there are ``k``, with odds by squared distance to the others (k-means++)."""
+    """Draw centres until there are ``k``, with odds by squared distance (k-means++)."""
     while len(centres) < k:
         gap = F.array_min(_distances(position, centres)) if centres else F.lit(1.0)
         bits = F.pmod(F.xxhash64(F.lit(seed), F.lit(len(centres)), row_id), 2**31)

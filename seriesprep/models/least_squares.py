@@ -46,7 +46,7 @@ def fit_per_group(
     fits = Lookup.of(materialize(solved.drop("_means", "_system")), keys)
 
     # Residuals are measured on the rows; derived from moments they would drown in a near-exact fit.
-    fitted = sum((coefficients[i] * F.col(name) for i, name in enumerate(inputs)), F.col("intercept"))
+    fitted = F.col("intercept") + sum(coefficients[i] * F.col(c) for i, c in enumerate(inputs))
     error = F.sqrt(F.avg((F.col(target) - fitted) ** 2)).alias("rmse")
     errors = fits.attach(df, "inner").groupBy(*keys).agg(error)
     return fits.attach(errors).withColumn("rmse", F.least("rmse", "baseline_rmse"))

@@ -35,7 +35,7 @@ _MAX_BLOCKS = 65_536
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """The sum of ``step``, a count that is never negative, over the rows after the last ``reset``."""
+    """The sum of ``step``, a count that is never negative, since the last ``reset``."""
 
     step: Column
     reset: Column | None = None
@@ -59,7 +59,7 @@ class Blocks:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Send each row to every block that needs it.
 
-        ``rows`` are those of ``df`` with any columns. Whole series may be missing, but no single rows.
+        ``rows`` are those of ``df`` with any columns. They may lack whole series but no other rows.
         """
         placed = self._place(rows) if self._is_cut else rows
         return self._series.sizes.distribute(placed, self._block_keys)
@@ -120,14 +120,14 @@ class Blocks:
         return max(sizes.task_rows // _BLOCKS_PER_TASK, 2 * sizes.n_rows // _MAX_BLOCKS, 1)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        """Add the ``_order`` key, and give a table without keys one, so that joins stay equi-joins."""
+        """Add the ``_order`` key. A table without keys gets one, so that joins stay equi-joins."""
         added = {"_order": F.struct(*self._series.order)}
         if not self._series.keys:
             added["_series"] = F.pmod(F.hash(self._series.time), 1)
         return rows.withColumns(added)
 
     def _choose_cuts(self, back: int, ahead: int) -> DataFrame:
-        """Evenly spaced marks of each series, with the marks ``back`` before and ``ahead`` after."""
+        """Evenly spaced marks of each series, with those ``back`` before and ``ahead`` after."""
         marks_wanted = max(_MARKS_PER_COPIED_ROW * (back + ahead), _MIN_MARKS_PER_BLOCK)
         rows_per_mark = max(self._block_rows // marks_wanted, 1)
         sample = self._df.where(F.pmod(F.xxhash64(*self._series.identity), rows_per_mark) == 0)
@@ -170,7 +170,8 @@ class Blocks:
                 placed, keys = placed.withColumnRenamed("_block", "_run"), [*self._keys, "_run"]
             placed = join_on(placed, F.broadcast(runs), keys, "left", _within("_from", "_until"))
             placed = placed.drop("_run", "_from", "_until")
-        found = {"_block": F.coalesce("_block", F.lit(-1)), "_own": _within("_own_from", "_own_until")}
+        block, is_own = F.coalesce("_block", F.lit(-1)), _within("_own_from", "_own_until")
+        found = {"_block": block, "_own": is_own}
         return placed.withColumns(found).drop("_order", "_own_from", "_own_until")
 
     def _runs(self, length: int) -> DataFrame:

@@ -34,7 +34,7 @@ ADDED_COLUMNS = (
 
 @dataclass(frozen=True)
 class Limits:
-    """What is normal in each series: the ``fences`` of ``columns`` and the monthly rain ``climate``.
+    """What is normal in each series: the ``fences`` of ``columns`` and the rain ``climate``.
 
     Limits fitted on one period can be applied to another, so that later rows leak nothing.
     """
@@ -115,7 +115,8 @@ def list_violations(df: DataFrame, series: Series, limits: Limits) -> DataFrame:
         }
 
     judged = (*limits.columns, RAIN)
-    cells = limits.attach(df, series).select(*df.drop(*judged).columns, per_column(judged, violation))
+    rows = limits.attach(df, series)
+    cells = rows.select(*df.drop(*judged).columns, per_column(judged, violation))
     return cells.dropna(subset="alert")
 
 

@@ -36,7 +36,7 @@ def _statistics() -> list[Column]:
 
 
 def monthly_statistics(df: DataFrame, series: Series) -> DataFrame:
-    """Per series and month: its rows, its rain values, their mean and deviation, and its wet rows."""
+    """Per series and month: its rows, the count, mean and deviation of rain, and its wet rows."""
     months = df.groupBy(*series.keys, F.month(series.time).alias("month"))
     return months.agg(F.count("*").alias("n_rows"), F.count(RAIN).alias("n_values"), *_statistics())
 
@@ -85,7 +85,7 @@ def flag_extremes(df: DataFrame, series: Series) -> DataFrame:
 
 
 def wettest_extremes(df: DataFrame, series: Series, n: int = 5) -> DataFrame:
-    """The ``n`` wettest extreme rows of each series, earlier ones first, with their ``event_rank``."""
+    """The ``n`` wettest extreme rows of each series with their ``event_rank``; earlier wins."""
     extremes = flag_extremes(df, series).where("is_extreme_rainfall")
     return top_rows(extremes, series.keys, [F.desc(RAIN), *series.order], n, "event_rank")
 

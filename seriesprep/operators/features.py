@@ -60,8 +60,8 @@ class FeatureSettings:
 def fit_features(df: DataFrame, series: Series, columns: Sequence[str]) -> Lookup:
     """All that features need to know about a series, from one pass over it.
 
-    These are the scalers of ``columns``, the ``rain_threshold`` for extremes, and the ``_weight`` of
-    each other column: its absolute correlation with rainfall, or 0 where that is undefined.
+    These are the scalers of ``columns``, the ``rain_threshold`` for extremes, and each predictor's
+    ``<column>_weight``: its absolute correlation with rainfall, or 0 where that is undefined.
     """
     sizes = series.measured(df).sizes
     threshold = {"rain_threshold": Quantiles(F.col(RAIN), [EXTREME_LEVEL])}
@@ -119,7 +119,8 @@ def lagged_correlations(
 
     def statistics(name: str) -> dict[str, Column]:
         found = correlation(F.col(name), F.col("_rain"))
-        return {"n_pairs": F.regr_count(name, "_rain"), "correlation": found, "weight": F.abs(found)}
+        n_pairs = F.regr_count(name, "_rain")
+        return {"n_pairs": n_pairs, "correlation": found, "weight": F.abs(found)}
 
     pairs = with_frame_columns(df, series, later_rain, ahead=max_lag).select(
         *series.keys, *columns, F.posexplode("_later").alias("lag_rows", "_rain")

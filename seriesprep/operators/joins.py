@@ -17,8 +17,8 @@ def join_on(
 ) -> DataFrame:
     """Join on ``keys``, null matching null, and keep the left side's key columns.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Without keys, ``right`` describes the table
-    as a whole and must have at most one row, which reaches every task as a scalar.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Without keys, ``right`` describes the
+    table as a whole and must have at most one row, which reaches every task as a scalar.
     """
     if not keys:
         return _join_single_row(left, right, how)

@@ -17,7 +17,7 @@ STATION_DAY = (STATION, "obs_day")
 
 
 def with_parsed_time(df: DataFrame, text: str, time: str = "obs_time") -> DataFrame:
-    """Replace a column of date texts by the parsed ``time``, which is null where they are invalid."""
+    """Replace a column of date texts by the parsed ``time``; invalid texts give null."""
     return df.withColumn(text, parse_time(F.col(text))).withColumnRenamed(text, time)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesprep.functions.geo import great_circle_km, home_cell, is_on_earth, nearby_cells
@@ -32,10 +32,10 @@ def nearest_stations(
 ) -> DataFrame:
     """Add the ``station_id`` and ``distance_km`` of each request's nearest suitable station.
 
-    Both tables have ``lat``, ``lon`` and ``alt``; an unknown height suits any other. Equal distances
-    go to the lower id. Each distinct place meets only the distinct sites in the grid cells around
-    it. Where stations crowd, smaller circles are searched first: a station found in a small circle
-    is the nearest in any larger one too.
+    Both tables have ``lat``, ``lon`` and ``alt``; an unknown height suits any other. Equal
+    distances go to the lower id. Each distinct place meets only the distinct sites in the grid
+    cells around it. Where stations crowd, smaller circles are searched first: a station found in a
+    small circle is the nearest in any larger one too.
     """
     on_earth = is_on_earth(F.col("lat"), F.col("lon"))
     sites = stations.where(on_earth).groupBy(*_PLACE).agg(F.min(STATION).alias(STATION))
@@ -47,8 +47,12 @@ def nearest_stations(
     return Lookup.of(reduce(DataFrame.unionByName, found), _PLACE).attach(requests)
 
 
+def _site_coordinates() -> tuple[Column, Column]:
+    return F.col("_site_lat"), F.col("_site_lon")
+
+
 def _with_cell(sites: DataFrame, radius_km: float) -> DataFrame:
-    return sites.withColumn("_cell", home_cell(F.col("_site_lat"), F.col("_site_lon"), radius_km))
+    return sites.withColumn("_cell", home_cell(*_site_coordinates(), radius_km))
 
 
 def _search_radii(sites: DataFrame, radius_km: float) -> list[float]:
@@ -70,7 +74,7 @@ def _nearest_within(
         Lookup.of(_with_cell(sites, radius_km), ["_cell"])
         .attach(probes, "inner")
         .where(F.zeroifnull(F.abs(F.col("alt") - F.col("_site_alt"))) <= height_m)
-        .withColumn("distance_km", great_circle_km(lat, lon, F.col("_site_lat"), F.col("_site_lon")))
+        .withColumn("distance_km", great_circle_km(lat, lon, *_site_coordinates()))
         .where(distance <= radius_km)
     )
     best = F.min(F.struct(rounded(distance), STATION, distance)).alias("_best")

@@ -41,10 +41,11 @@ def visible_rows(archive: DataFrame) -> DataFrame:
 
 
 def unapplied(deciding: DataFrame, archive: DataFrame) -> DataFrame:
-    """Those deciding revisions that are newer than what a revisable archive has at their address."""
-    applied = archive.dropna(subset="revision_id").select(*ADDRESS, F.struct(*_VERSION).alias("_has"))
-    is_newer = F.isnull("_has") | (F.struct(*_VERSION) > F.col("_has"))
-    return deciding.join(applied, list(ADDRESS), "left").where(is_newer).drop("_has")
+    """The deciding revisions that are newer than what a revisable archive has at their address."""
+    version, stored = F.struct(*_VERSION), F.col("_stored")
+    applied = archive.dropna(subset="revision_id").select(*ADDRESS, version.alias("_stored"))
+    is_newer = stored.isNull() | (version > stored)
+    return deciding.join(applied, list(ADDRESS), "left").where(is_newer).drop("_stored")
 
 
 def revise(archive: DataFrame, deciding: DataFrame) -> DataFrame:

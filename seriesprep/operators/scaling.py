@@ -29,7 +29,7 @@ def scaler_aggregates(columns: Sequence[str]) -> list[Column]:
 
 
 def fit_scalers(df: DataFrame, series: Series, columns: Sequence[str]) -> Lookup:
-    """The ``scaler_aggregates`` of each series. The expressions below work on rows that have them."""
+    """Each series' ``scaler_aggregates``. The expressions below work on rows that have them."""
     table = df.groupBy(*series.keys).agg(*scaler_aggregates(columns))
     return Lookup.per_group(table, series.measured(df).sizes)
 
@@ -56,7 +56,7 @@ def scaled(name: str, fill: bool = False) -> Column:
 
 
 def scaled_in_sample(name: str, fill: bool = False) -> Column:
-    """Like ``scaled``, for the fitted rows themselves: a range that is mere rounding noise gives 0."""
+    """Like ``scaled``, for the fitted rows themselves: a range of mere rounding noise gives 0."""
     return scaled(name, fill) * (F.col(f"{name}_range") >= NEGLIGIBLE).cast("int")
 
 
@@ -83,7 +83,7 @@ def fill_with_means(df: DataFrame, scalers: Lookup, columns: Sequence[str]) -> D
 
 
 def fill_and_scale(df: DataFrame, scalers: Lookup, columns: Sequence[str]) -> DataFrame:
-    """Mean-fill and scale the fitted rows in place. Series that lack a column altogether drop out."""
+    """Mean-fill and scale the fitted rows in place. Series with an empty column drop out."""
     rows = scalers.where(is_fitted(columns)).attach(df, "inner")
     in_place = {name: scaled_in_sample(name, fill=True) for name in columns}
     return rows.withColumns(in_place).drop(*scalers.value_columns)

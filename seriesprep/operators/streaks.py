@@ -52,4 +52,5 @@ def spells(df: DataFrame, series: Series) -> DataFrame:
     )
     lengths = rows.groupBy(*series.keys).agg(F.count("*").alias("_length"))
     ended = Lookup.per_group(lengths, series.sizes).attach(found)
-    return ended.withColumn("is_open", place == F.col("_length")).drop("_spell", "_place", "_length")
+    marked = ended.withColumn("is_open", place == F.col("_length"))
+    return marked.drop("_spell", "_place", "_length")

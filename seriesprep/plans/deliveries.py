@@ -40,7 +40,7 @@ def load_uploads(files: DataFrame, output: Folder) -> DataFrame:
 def csv_line_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The faulty lines with their reasons. Each line goes to ``good_lines`` or to ``quarantine``."""
+    """The faulty lines with their reasons. Each line goes to ``good_lines`` or ``quarantine``."""
     output = Folder.for_output(spark, output_dir, "csv_line_quarantine")
     lines = materialize(uploads.parse_lines(read_table(spark, data_dir, "csv_uploads")))
     good, faulty = lines.where(F.isnull("reason")), lines.where(F.isnotnull("reason"))

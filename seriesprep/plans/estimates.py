@@ -31,7 +31,8 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_regional_rain_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated extreme-rain fences per region and month, for stations with too short a record."""
-    located = read_regions(spark, data_dir).attach(read_archive(spark, data_dir).dropna(subset=RAIN))
+    measured = read_archive(spark, data_dir).dropna(subset=RAIN)
+    located = read_regions(spark, data_dir).attach(measured)
     rain = located.select(
         "region_code", F.month("obs_time").alias("month"), clamp_negative(F.col(RAIN)).alias(RAIN)
     )
@@ -57,7 +58,8 @@ def approx_rain_thresholds(
 
 def summarise_rain_years(observations: DataFrame) -> DataFrame:
     """A summary of a few kilobytes per station and year. A new year adds rows and changes none."""
-    return sketches.summarise_values(observations, [STATION, F.year("obs_time").alias("year")], RAIN)
+    year = F.year("obs_time").alias("year")
+    return sketches.summarise_values(observations, [STATION, year], RAIN)
 
 
 def rain_thresholds(summaries: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def archive_range_scan(
     """
     output = Folder.for_output(spark, output_dir, "archive_range_scan")
     by_year = read_archive(spark, data_dir).withColumn("year", F.year("obs_time"))
-    period = read_period(save(by_year, output, "archive", partition_by=["year"]), first_day, last_day)
+    stored = save(by_year, output, "archive", partition_by=["year"])
+    period = read_period(stored, first_day, last_day)
     lowland = read_table(spark, data_dir, "stations").where(F.col("alt") < below_alt)
     named = Lookup.of(lowland.select(STATION, "station_name"), [STATION]).attach(period, "inner")
     extract = named.select("obs_id", STATION, "station_name", "obs_time", *MEASUREMENTS)

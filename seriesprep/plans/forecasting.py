@@ -19,7 +19,8 @@ def next_rain_regression(spark: SparkSession, data_dir: str, min_pairs: int = 30
     def following(window: WindowSpec) -> dict[str, Column]:
         return {"next_prcp": F.lead(RAIN).over(window)}
 
-    rows = with_frame_columns(_complete_archive(spark, data_dir), ARCHIVE_SERIES, following, ahead=1)
+    complete = _complete_archive(spark, data_dir)
+    rows = with_frame_columns(complete, ARCHIVE_SERIES, following, ahead=1)
     pairs = rows.dropna(subset="next_prcp")
     fits = fit_per_group(pairs, [STATION], KEY_FEATURES, "next_prcp", min_pairs)
     n_pairs = F.col("n_rows").alias("n_pairs")
@@ -29,7 +30,7 @@ def next_rain_regression(spark: SparkSession, data_dir: str, min_pairs: int = 30
 def next_wet_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The chance that rain follows each live reading, from a model saved after training on the archive."""
+    """The chance that rain follows each live reading, from a saved model of the archive."""
     output = Folder.for_output(spark, output_dir, "next_wet_classifier")
     examples = with_signals(_complete_archive(spark, data_dir), ARCHIVE_SERIES)
     RainModel.fit_chance(examples).save(output)
@@ -43,7 +44,7 @@ def next_wet_classifier(
 def sequence_rain_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The rain expected after each 14 live readings, from a model saved after training on the archive."""
+    """The rain expected after each run of 14 live readings, from a saved model of the archive."""
     output = Folder.for_output(spark, output_dir, "sequence_rain_forecast")
     examples = with_signals(_complete_archive(spark, data_dir), ARCHIVE_SERIES)
     RainModel.fit_amount(examples.where("has_history")).save(output)

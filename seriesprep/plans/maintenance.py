@@ -134,7 +134,8 @@ def append_rolling_features(
     tails = top_rows(archive, [STATION], newest_first, rolling.warm_up_rows(), "_age")
     # Archived rows come without their time, which sorts them before every message.
     context = tails.select(STATION, (-F.col("_age")).alias("message_id"), *KEY_FEATURES)
-    rows = materialize(read_messages(spark, data_dir).unionByName(context, allowMissingColumns=True))
+    messages = read_messages(spark, data_dir)
+    rows = materialize(messages.unionByName(context, allowMissingColumns=True))
     features = rolling.add_rolling(rows, LIVE_SERIES, KEY_FEATURES).dropna(subset="obs_time")
     table = AppendTable(output, "live_features")
     table.append_new(features.drop(*KEY_FEATURES), ["message_id"], "obs_time")

@@ -22,7 +22,7 @@ DATE_TEXTS = {"station_reports": "date_text", "daily_summaries": "time_text"}
 
 
 def pair_sources(reports: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Every pair of a report and a summary with the same station and exactly the same valid time."""
+    """Every pair of a report and a summary with the same station and the very same valid time."""
     return merge.merge_on(
         merge.with_parsed_time(reports, "date_text"),
         merge.with_parsed_time(summaries, "time_text"),
@@ -33,7 +33,7 @@ def pair_sources(reports: DataFrame, summaries: DataFrame) -> DataFrame:
 def merge_source_files(
     spark: SparkSession, reports_csv: str, summaries_csv: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pair the two sources, given as CSV files, and write the pairs as the CSV snapshot ``merged``."""
+    """Pair the two sources, given as CSV files, and write the CSV snapshot ``merged``."""
     output = Folder.for_output(spark, output_dir, "merge_sources")
     reports = read_csv(spark, reports_csv, schema_of("station_reports"), free_text=True)
     summaries = read_csv(spark, summaries_csv, schema_of("daily_summaries"), free_text=True)
@@ -54,11 +54,13 @@ def merge_csv(
     Types are inferred, and the time keeps the name it has on the left.
     """
     output, time = Folder.for_output(spark, output_dir, "merge_csv"), left[1]
-    first, second = (
-        merge.with_parsed_time(read_csv(spark, path, text_columns=(text,), free_text=True), text, time)
-        for path, text in (left, right)
-    )
-    return save(merge.merge_on(first, second, [*keys, time]), output, "merged", "csv", free_text=True)
+
+    def read(path: str, text: str) -> DataFrame:
+        rows = read_csv(spark, path, text_columns=(text,), free_text=True)
+        return merge.with_parsed_time(rows, text, time)
+
+    pairs = merge.merge_on(read(*left), read(*right), [*keys, time])
+    return save(pairs, output, "merged", "csv", free_text=True)
 
 
 def source_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def daily_rollup_merge(
 
 
 def fill_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's daily measurements, with gaps filled from the newest summary of the same day."""
+    """The archive's daily measurements, with gaps filled from that day's newest summary."""
     donated = {name: f"_donated_{name}" for name in DAILY_MEASUREMENTS}
     donors = _current_summaries(spark, data_dir).withColumnsRenamed(donated)
     n_summaries = read_table(spark, data_dir, "daily_summaries").count()

@@ -33,7 +33,7 @@ def prune_sparse_columns(
 
 
 def prune(rows: DataFrame, output: Folder, percent: float) -> DataFrame:
-    """The missing percentage of each column. Writes ``pruned``: all rows without the sparse columns."""
+    """Each column's missing percentage. Writes ``pruned``: all rows without the sparse columns."""
     n_missing, n_rows = F.col("n_missing"), F.col("n_rows")
     verdicts = {
         "missing_percent": F.try_divide(100 * n_missing, n_rows),
@@ -46,7 +46,7 @@ def prune(rows: DataFrame, output: Folder, percent: float) -> DataFrame:
 
 
 def describe_table(rows: DataFrame, output: Folder) -> DataFrame:
-    """Each column's type and gaps and, if it is numeric, its values. Writes that as ``description``."""
+    """Each column's type, gaps and, if it is numeric, values. Writes that as ``description``."""
     described = profile.table_shape(rows)
     if numeric := numeric_columns(rows):
         described = described.join(profile.describe(rows, numeric), "column_name", "left")
@@ -98,7 +98,7 @@ def key_feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_mask_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The missing cells of each row. Writes the ``complete`` and ``incomplete`` rows and a total."""
+    """Each row's missing cells. Writes the ``complete`` and ``incomplete`` rows and a total."""
     output = Folder.for_output(spark, output_dir, "missing_mask_split")
     archive = read_archive(spark, data_dir)
     complete, incomplete = profile.split_complete(archive, CORE_MEASUREMENTS)

@@ -125,7 +125,9 @@ def pattern_rain_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rain_regime_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 0) -> DataFrame:
+def rain_regime_clusters(
+    spark: SparkSession, data_dir: str, k: int = 6, seed: int = 0
+) -> DataFrame:
     """Stations grouped by their twelve monthly rain means, so that they can share a model.
 
     A month without values takes the station's overall mean, and negative rain counts as 0.

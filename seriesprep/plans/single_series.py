@@ -35,7 +35,8 @@ def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
         return unprefixed.withColumn("value_change", change(F.col("value"), window))
 
     events = _read_events(spark, data_dir)
-    return over_frames(events, EVENT_SERIES, compute, back=rolling.warm_up_rows()).drop("_stored_at")
+    features = over_frames(events, EVENT_SERIES, compute, back=rolling.warm_up_rows())
+    return features.drop("_stored_at")
 
 
 def single_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +54,5 @@ def single_series_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = scaling.fit_scalers(events, series, ["value"]).attach(events)
     scaled = fitted.select(*events.columns, scaling.scaled("value").alias("scaled"))
     found = sequences.cut_sequences(scaled, series, step="scaled", label="scaled")
-    return found.select("label_event_id", "start_time", "end_time", "label_time", "sequence", "label")
+    times = ("start_time", "end_time", "label_time")
+    return found.select("label_event_id", *times, "sequence", "label")

@@ -76,8 +76,8 @@ class AppendTable:
     ) -> DataFrame:
         """Store one row for each key that no earlier batch holds, and give these rows.
 
-        ``stamp`` names a time, never null, on which rows with equal keys agree. Each batch notes the
-        newest one so far, so the search goes only as far back as the oldest of ``rows``.
+        ``stamp`` names a time, never null, on which rows with equal keys agree. Each batch notes
+        the newest one so far, so the search goes only as far back as the oldest of ``rows``.
         """
         batch_id = self._batches.next_number() if batch_id is None else batch_id
         earlier = self._batches.finished(before=batch_id)[::-1]
@@ -137,8 +137,8 @@ class PartitionedTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
-        A table that does not exist yet starts empty, with the columns of ``changes``. A stream passes
-        its ``batch_id``, and a batch that has been merged before is skipped.
+        A table that does not exist yet starts empty, with the columns of ``changes``. A stream
+        passes its ``batch_id``, and a batch that has been merged before is skipped.
         """
         if not self.exists:
             self._write(combine(changes.limit(0), changes), {}, batch_id)

@@ -34,9 +34,9 @@ def read_csv(
     """Read CSV files with ``schema``, or with inferred types. Empty fields and NaN are null.
 
     A header that differs from the schema, or a value that does not fit its type, fails the job.
-    ``text_columns`` are left as text, for stricter parsing than Spark's. Set ``free_text`` if values
-    may hold line breaks; a file is then read by one task, so large inputs should be many files.
-    Dots in inferred names, which Spark would take for nested fields, become underscores.
+    ``text_columns`` are left as text, for stricter parsing than Spark's. Set ``free_text`` if
+    values may hold line breaks; a file is then read by one task, so large inputs should be many
+    files. Dots in inferred names, which Spark would take for nested fields, become underscores.
     """
     options = READ_OPTIONS | {"multiLine": free_text}
     if schema is None:

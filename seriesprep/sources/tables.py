@@ -74,7 +74,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(landing: Folder, table: str) -> DataFrame:
-    """The Parquet files that land in the subfolder ``table``, as a stream with that table's schema."""
+    """The Parquet files that land in the subfolder ``table``, as a stream with its schema."""
     reader = landing.spark.readStream.schema(_SCHEMAS[table])
     return nan_to_null(reader.parquet((landing / table).path))
 
@@ -89,8 +89,8 @@ def read_archive(
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live message once, without those that lack a station or a time."""
-    placed = read_table(spark, data_dir, "live_readings").dropna(subset=[weather.STATION, "obs_time"])
-    return placed.drop("received_at").dropDuplicates(["message_id"])
+    readings = read_table(spark, data_dir, "live_readings").drop("received_at")
+    return readings.dropna(subset=[weather.STATION, "obs_time"]).dropDuplicates(["message_id"])
 
 
 def read_regions(spark: SparkSession, data_dir: str) -> Lookup:

@@ -50,7 +50,8 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     ``surplus_fields`` is the number of fields minus that of the header. ``reason`` is the first
     fault of ``field_count``, ``missing_date``, ``bad_date`` and ``bad_number``, or null.
     """
-    files = _with_header(uploads).withColumn("_header", F.transform("_header", lambda n: F.lower(n)))
+    lower_case = F.transform("_header", lambda name: F.lower(name))
+    files = _with_header(uploads).withColumn("_header", lower_case)
     places = {name: F.array_position("_header", name).cast("int") - 1 for name in _READ_COLUMNS}
     files = files.select(
         *_FILE_COLUMNS,
@@ -157,6 +158,5 @@ def _data_lines(files: DataFrame) -> DataFrame:
     """One row per data line with its ``_fields``. Lines are spread out before they are split."""
     lines = files.select("*", F.posexplode_outer("_lines").alias("row_no", "raw_line"))
     spread = lines.drop("_lines").where(F.col("row_no") > 0).repartition("file_id", "row_no")
-    return spread.withColumns(
-        {"row_no": F.col("row_no").cast("long"), "_fields": csv_text.split_fields(F.col("raw_line"))}
-    )
+    fields = csv_text.split_fields(F.col("raw_line"))
+    return spread.withColumns({"row_no": F.col("row_no").cast("long"), "_fields": fields})

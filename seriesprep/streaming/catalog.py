@@ -20,7 +20,7 @@ from seriesprep.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class Stream:
-    """A kind of job, how to read its stream from a landing folder, and whether it needs the archive."""
+    """A kind of job, how to read its stream from a landing folder, and what else it needs."""
 
     job_type: Callable[..., StreamJob]
     read: Callable[[Folder], DataFrame]

@@ -29,7 +29,7 @@ from seriesprep.weather import (
 
 
 class ReadingIngest(StreamJob):
-    """Lands each live message exactly once, in ``accepted`` or, with its status, in ``quarantine``."""
+    """Lands each live message exactly once with its status, in ``accepted`` or ``quarantine``."""
 
     def __init__(self, output: Folder):
         super().__init__(output)
@@ -91,7 +91,7 @@ class UploadInbox(StreamJob):
 
 
 class ExtremeAlerts(StreamJob):
-    """Appends to ``alerts``, once each, the live values beyond the fences of their station's archive.
+    """Appends to ``alerts``, once each, the live values beyond their station's archived fences.
 
     The fences are fitted at the first start and kept, so a restart judges by the same ones.
     """

@@ -25,7 +25,7 @@ class StreamJob(ABC):
         """What the batches so far add up to."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process ``stream`` at an interval such as ``"1 minute"``, or else just what has arrived."""
+        """Process ``stream`` at an interval such as ``"1 minute"``, or else what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", (self.output / "progress").path).start()

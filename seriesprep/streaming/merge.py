@@ -25,13 +25,14 @@ _VALUES = {_REPORTS: REPORT_MEASUREMENTS, _SUMMARIES: ("summary_id", *DAILY_MEAS
 
 def both_sources(reports: DataFrame, summaries: DataFrame) -> DataFrame:
     """The two streams as the one that ``SourceMerge`` takes, with each row's ``source``."""
-    first, second = (
-        with_parsed_time(rows, text).select(
-            F.lit(source).alias("source"), *_ADDRESS, "received_at", *_VALUES[source]
-        )
-        for source, rows, text in ((_REPORTS, reports, "date_text"), (_SUMMARIES, summaries, "time_text"))
+
+    def tagged(rows: DataFrame, source: str, text: str) -> DataFrame:
+        columns = (*_ADDRESS, "received_at", *_VALUES[source])
+        return with_parsed_time(rows, text).select(F.lit(source).alias("source"), *columns)
+
+    return tagged(reports, _REPORTS, "date_text").unionByName(
+        tagged(summaries, _SUMMARIES, "time_text"), allowMissingColumns=True
     )
-    return first.unionByName(second, allowMissingColumns=True)
 
 
 class SourceMerge(StreamJob):

@@ -71,7 +71,8 @@ class OrderedFeedJob(StreamJob):
     def result(self) -> DataFrame:
         """The settled rows, and the open ones as they stand if nothing else arrives."""
         provisional = self._open.current().read().where(~F.col("_published"))
-        return self.settled.read(before=self._open.next_number()).unionByName(self.publish(provisional))
+        settled = self.settled.read(before=self._open.next_number())
+        return settled.unionByName(self.publish(provisional))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._open.latest(before=batch_id)
@@ -80,7 +81,8 @@ class OrderedFeedJob(StreamJob):
         horizon = batch.agg(newest.cast("string")).first()[0]
 
         judged = batch.withColumn("reason", _reason_to_set_aside(old_horizon))
-        self.set_aside.append_new(judged.dropna(subset="reason"), ["message_id"], "received_at", batch_id)
+        unusable = judged.dropna(subset="reason")
+        self.set_aside.append_new(unusable, ["message_id"], "received_at", batch_id)
         rows = self.prepare(judged.where(F.isnull("reason"))).withColumn("_published", F.lit(False))
         if earlier:
             rows = rows.unionByName(earlier.read().select(*rows.columns))
@@ -89,7 +91,7 @@ class OrderedFeedJob(StreamJob):
         newly_settled = computed.where(F.col("_settled") & ~F.col("_published"))
         self.settled.append(self.publish(newly_settled), batch_id)
         still_needed = computed.where(~F.col("_spent")).withColumn("_published", F.col("_settled"))
-        self._open.write_once(still_needed.drop("_settled", "_spent"), batch_id, {"horizon": horizon})
+        self._open.write_once(still_needed, batch_id, {"horizon": horizon})
 
     def _compute_once(self, rows: DataFrame, horizon: Column) -> DataFrame:
         """The results, and whether each row is ``_settled`` and even ``_spent`` as context."""
@@ -99,7 +101,8 @@ class OrderedFeedJob(StreamJob):
             return is_above(horizon, F.lead("obs_time", n_later).over(blocks.window))
 
         states = {"_settled": is_final(self.ahead), "_spent": is_final(self.ahead + self.back)}
-        return materialize(blocks.gather(self.compute(blocks.spread(rows).withColumns(states), blocks)))
+        computed = self.compute(blocks.spread(rows).withColumns(states), blocks)
+        return materialize(blocks.gather(computed))
 
 
 def _reason_to_set_aside(horizon: Column) -> Column:
@@ -161,7 +164,7 @@ class OutlierRepair(OrderedFeedJob):
 
 
 class LiveSequences(OrderedFeedJob):
-    """A labelled sequence for each message that completes one, filled and scaled like the archive."""
+    """A labelled sequence for each message that completes one, scaled like the archive."""
 
     back = SEQUENCE_LENGTH
 

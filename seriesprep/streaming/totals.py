@@ -54,7 +54,7 @@ class DailyRollup(StreamJob):
 
 
 class MissingMonitor(StreamJob):
-    """Keeps the share of missing values per station, week and key feature, to spot failing sensors."""
+    """Keeps the share of gaps per station, week and key feature, to spot failing sensors."""
 
     _KEYS = (STATION, "week_start", "column_name")
 
@@ -133,7 +133,7 @@ class MonthlyRain(StreamJob):
 
 
 def _first_deliveries(output: Folder, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's messages that have a station and a time and are not in ``counted_messages`` yet."""
+    """The batch's messages that have a station and a time and are new to ``counted_messages``."""
     placed = batch.dropna(subset=[STATION, "obs_time"])
     ledger = AppendTable(output, "counted_messages")
     return ledger.append_new(placed, ["message_id"], "received_at", batch_id)

@@ -17,7 +17,7 @@ TOLERANCE = 1e-9
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL over the tables of a data folder.
 
-    Arrow reads the files, because DuckDB would conclude from their statistics that they hold no NaN.
+    Arrow reads the files, since DuckDB would conclude from their statistics that they hold no NaN.
     """
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

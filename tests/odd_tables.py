@@ -22,7 +22,7 @@ JUST_TOO_SHORT, JUST_LONG_ENOUGH, SINGLE_ROW, NEWCOMER = 41, 42, 43, 44
 
 _LEVELS = dict(zip(MEASUREMENTS, (15, 740, 760, 70, 5, 16, 10, 22, 0, 12, 180, 30, 9), strict=True))
 _BAD_DATES = (None, "", "  ", "2023-02-30", "2023-11-01 24:00:00", "2023/11/01", "2023-1-1", "n/a")
-_REMARKS = (None, "", " padded ", 'said "fog", twice', "two\nlines", "ends\r\n", "薄雾\\", "#" * 12000)
+_REMARKS = (None, "", " padded ", 'a "fog", twice', "two\nlines", "end\r\n", "薄雾\\", "#" * 12000)
 _FILES = (
     None,
     "",
@@ -30,11 +30,11 @@ _FILES = (
     "date,T\n",
     "\ufeffDATE, t ,prcp,T\r\n2023-01-01, 1.5 ,0,9\r\n\r\n2023-01-02 06:00:00,-2e1,NA,9\r\n",
     'date,note,prcp\n"2023-01-01","a, ""b""",.5\n 2023-01-02 , " c " ,"7"\n2023-01-02,,+3.',
-    ",date,U,snow\n0,2023-01-01,50,\n1,2023-01-02,wet,\n2,,60,1\n3,2023-01-04\n4,2023-01-05,NaN,2\n",
+    ",date,U,snow\n0,2023-01-01,50,\n1,2023-01-02,wet,\n2,,60,1\n3,2023-01-04\n4,2023-01-05,NaN,2",
     "date,T\n2023-01-01,1\n2023-01-02,2,3\n",
     "date,T\n2023-01-01,1\n2023-02-30,2\n   \n",
     "time,tavg\n2023-01-01,1\n",
-    "date,T,U\n" + "".join(f"2023-01-0{d},{d if d > 2 else ''},{d if d > 3 else ''}\n" for d in range(1, 6)),
+    "date,T,U\n2023-01-01,,\n2023-01-02,,\n2023-01-03,3,\n2023-01-04,4,4\n2023-01-05,5,5\n",
 )
 
 
@@ -123,7 +123,8 @@ def _live_readings(rng: random.Random) -> list[dict]:
             delay = timedelta(hours=rng.choice((1, 1, 1, 1, 30, 60, 72, 73, 400, -5)))
             address = {"station_id": station, "obs_time": time, "received_at": time + delay}
             rows.append(address | _weather(rng))
-    rows[5]["station_id"], rows[6]["obs_time"], rows[7]["obs_time"] = None, None, datetime(2099, 1, 1)
+    rows[5]["station_id"] = rows[6]["obs_time"] = None
+    rows[7]["obs_time"] = datetime(2099, 1, 1)
     rng.shuffle(rows)
     rows = _numbered(rows, "message_id")
     return rows + rows[::7]

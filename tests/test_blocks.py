@@ -62,7 +62,8 @@ def test_running_totals_continue_across_blocks(spark, task_rows):
     x = F.col("x")
     totals = {"place": RunningTotal(F.lit(1)), "run": RunningTotal(x > 30, reset=x < 3)}
     with configured(spark, {TASK_ROWS_SETTING: str(task_rows)}):
-        found = with_running_totals(skewed(spark, 900), KEYED, totals).orderBy(*KEYED.order).collect()
+        counted = with_running_totals(skewed(spark, 900), KEYED, totals)
+        found = counted.orderBy(*KEYED.order).collect()
     counts = {}
     for row in found:
         place, run = counts.get(row.site, (0, 0))

@@ -49,7 +49,8 @@ def test_extreme_rain_is_flagged_and_negative_rain_is_kept(spark):
     ],
 )
 def test_percentile_bins_count_distinct_edges(spark, rain, bins):
-    assert values(clean(one_station(spark, prcp=rain), ARCHIVE_SERIES), "rainfall_percentile") == bins
+    cleaned = clean(one_station(spark, prcp=rain), ARCHIVE_SERIES)
+    assert values(cleaned, "rainfall_percentile") == bins
 
 
 def test_gaps_and_negative_rain_carry_streaks_on(spark):

@@ -58,7 +58,8 @@ def test_stages_run_one_at_a_time(spark, merged_csv, output):
 def test_profiling_describes_and_prunes(spark, merged_csv, output, capsys):
     main(["profile", merged_csv, output.path], spark)
     assert "median_value" in capsys.readouterr().out
-    assert rows_of(Snapshot(output, "missing_report").read().where("dropped"), "column_name") == [("snow",)]
+    dropped = Snapshot(output, "missing_report").read().where("dropped")
+    assert rows_of(dropped, "column_name") == [("snow",)]
 
 
 def test_a_folder_of_deliveries_is_loaded(spark, tmp_path, output):

@@ -15,7 +15,8 @@ from tests.support import as_pandas, stored
 def is_near(estimate, values, level, error):
     ordered = np.sort(values)
     n = len(ordered)
-    lowest, highest = max(math.floor((level - error) * n), 1), min(math.ceil((level + error) * n) + 1, n)
+    lowest = max(math.floor((level - error) * n), 1)
+    highest = min(math.ceil((level + error) * n) + 1, n)
     return ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
@@ -99,12 +100,14 @@ def test_quartiles_of_far_more_values_than_a_sketch_holds(many_values, size, err
 
 def test_summaries_stay_small_and_merge_within_their_error(many_values):
     summaries = sketches.summarise_values(many_values, ["year"], "x")
-    estimate, n_bytes = summaries.agg(sketches.merged_quantile(0.95), F.max(F.length("sketch"))).first()
+    merged = summaries.agg(sketches.merged_quantile(0.95), F.max(F.length("sketch")))
+    estimate, n_bytes = merged.first()
     assert is_near(estimate, as_pandas(many_values).x, 0.95, 0.02)
     assert n_bytes < 16_000
 
 
 def test_repeats_do_not_move_a_distinct_count(many_values):
     repeated = many_values.union(many_values.where("year < 7")).repartition(3)
-    once, twice = (rows.agg(sketches.estimate_distinct("x")).first()[0] for rows in (many_values, repeated))
+    estimate = sketches.estimate_distinct("x")
+    once, twice = (rows.agg(estimate).first()[0] for rows in (many_values, repeated))
     assert once == twice == pytest.approx(300_000, rel=0.05)

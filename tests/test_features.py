@@ -29,7 +29,8 @@ def test_rolling_statistics_need_full_frames(spark):
 
 
 def test_a_gap_spoils_every_frame_that_holds_it(spark):
-    found = rolling.add_rolling(one_station(spark, t=[1, 2, None, 4, 5, 6]), ARCHIVE_SERIES, ["t"], [3])
+    rows = one_station(spark, t=[1, 2, None, 4, 5, 6])
+    found = rolling.add_rolling(rows, ARCHIVE_SERIES, ["t"], [3])
     assert values(found, "t_rolling_mean_3") == [None] * 5 + [5]
 
 
@@ -168,7 +169,8 @@ def test_a_sequence_is_labelled_by_the_row_after_it(spark):
 
 
 def test_a_sequence_of_single_values_keeps_its_gaps(spark):
-    found = sequences.cut_sequences(one_station(spark, prcp=[1, None, 3]), ARCHIVE_SERIES, "prcp", length=2)
+    rows = one_station(spark, prcp=[1, None, 3])
+    found = sequences.cut_sequences(rows, ARCHIVE_SERIES, "prcp", length=2)
     assert rows_of(found, "sequence", "label") == [([1, None], 3)]
 
 

@@ -25,7 +25,8 @@ def test_valid_times_are_parsed_even_where_the_session_zone_skips_them(spark):
 
 def test_other_layouts_and_impossible_times_give_null(spark):
     texts = [None, "", "2021-02-29", "2021-1-1", "2021-01-01T00:00:00", "2021-01-01 24:00:00"]
-    texts += ["2021-01-01 00:00:60", "2021-01-01 00:00", "2021-01-01\n", "\t2021-01-01", "0000-01-01"]
+    texts += ["2021-01-01 00:00:60", "2021-01-01 00:00", "0000-01-01"]
+    texts += ["2021-01-01\n", "\t2021-01-01"]
     assert applied(spark, times.parse_time, texts) == [None] * len(texts)
 
 
@@ -67,7 +68,8 @@ def test_the_circle_of_days_has_365_steps_in_leap_years_too(spark):
 
 def test_comfort_index(spark):
     index = weather.temp_humidity_index(F.col("t"), F.col("u"))
-    assert values(one_station(spark, t=[30, None], u=[50, 50]), index) == [pytest.approx(78.2), None]
+    rows = one_station(spark, t=[30, None], u=[50, 50])
+    assert values(rows, index) == [pytest.approx(78.2), None]
 
 
 def test_clamping_keeps_gaps(spark):
@@ -83,7 +85,8 @@ def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
 def test_fields_are_split_as_the_csv_module_splits_them(spark):
     lines = ["a,b", ",,", ' a , "b, c" ,d', '"x ""y""",""', 'in"side,b', '"open, end', '"a"b,c']
     lines.append('"' + 'long, ""text"" ' * 2000 + '",end')
-    expected = [[f.strip() for f in next(csv.reader([line], skipinitialspace=True))] for line in lines]
+    records = (next(csv.reader([line], skipinitialspace=True)) for line in lines)
+    expected = [[field.strip() for field in record] for record in records]
     assert applied(spark, csv_text.split_fields, lines) == expected
 
 

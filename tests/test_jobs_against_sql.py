@@ -9,7 +9,7 @@ from seriesprep.plans.catalog import JOBS
 from tests.comparison import assert_same_rows, run_sql
 from tests.support import plan_of
 
-STATED = sorted(p.name.removesuffix(".sql") for p in files(sql).iterdir() if p.name.endswith(".sql"))
+STATED = sorted(job for job in JOBS if files(sql).joinpath(f"{job}.sql").is_file())
 
 # One job for each way in which blocks, hot quantiles and salted joins are combined.
 DIVIDING = (

@@ -11,7 +11,7 @@ from tests.support import AS_IF_HUGE, configured, plan_of, rows_of
 
 @pytest.fixture
 def rows(spark):
-    return spark.range(0, 2000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, NULL, id % 90) AS k")
+    return spark.range(0, 2000, 1, 8).selectExpr("id", "if(id % 2 = 0, NULL, id % 90) AS k")
 
 
 @pytest.fixture

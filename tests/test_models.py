@@ -29,12 +29,14 @@ def test_regressions_reach_the_least_squares_minimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     stations = with_next_rain(data_dir).dropna(subset="next_prcp").groupby("station_id")
     fits = forecasting.next_rain_regression(spark, data_dir).collect()
-    assert {f.station_id: f.n_pairs for f in fits} == stations.size().loc[lambda n: n >= 30].to_dict()
+    long_enough = stations.size().loc[lambda n: n >= 30]
+    assert {fit.station_id: fit.n_pairs for fit in fits} == long_enough.to_dict()
     for fit in fits:
         pairs = stations.get_group(fit.station_id)
         inputs, target = np.column_stack([np.ones(len(pairs)), pairs[COLUMNS]]), pairs.next_prcp
         for weights in (np.linalg.lstsq(inputs, target)[0], [fit.intercept, *fit.coefficients]):
-            assert fit.rmse == pytest.approx(np.sqrt(((inputs @ weights - target) ** 2).mean()), abs=1e-9)
+            residuals = inputs @ weights - target
+            assert fit.rmse == pytest.approx(np.sqrt((residuals**2).mean()), abs=1e-9)
         assert fit.rmse <= fit.baseline_rmse == pytest.approx(target.std(ddof=0), abs=1e-9)
 
 
@@ -53,7 +55,8 @@ def test_the_chance_of_rain_beats_the_wet_share_on_new_readings(spark, medium_di
     wet_share = (with_next_rain(medium_dir).next_prcp.dropna() > 0).mean()
     assert found.index.equals(live.index) and found.wet_probability.between(0, 1).all()
     assert found.next_is_wet.dropna().to_dict() == outcome.to_dict()
-    assert ((found.wet_probability - outcome) ** 2).mean() <= 0.9 * ((wet_share - outcome) ** 2).mean()
+    error, baseline = (((p - outcome) ** 2).mean() for p in (found.wet_probability, wet_share))
+    assert error <= 0.9 * baseline
 
 
 def test_the_rain_forecast_beats_the_mean_and_persistence_on_new_readings(spark, medium_dir):
@@ -70,10 +73,12 @@ def test_the_rain_forecast_beats_the_mean_and_persistence_on_new_readings(spark,
 
 
 def test_signals_depend_on_no_later_row(spark, odd_dir):
-    rows, is_early = read_archive(spark, odd_dir, COLUMNS).dropna(), "month(obs_time) < 11 OR year(obs_time) < 2023"
-    with_future = with_signals(rows, ARCHIVE_SERIES).where(is_early)
-    without = with_signals(rows.where(is_early), ARCHIVE_SERIES)
-    assert_same_rows(with_future.select("obs_id", "signals.*"), without.select("obs_id", "signals.*"))
+    def signals(rows):
+        return with_signals(rows, ARCHIVE_SERIES).select("obs_id", "obs_time", "signals.*")
+
+    archive = read_archive(spark, odd_dir, COLUMNS).dropna()
+    is_early = "to_date(obs_time) < '2023-11-01'"
+    assert_same_rows(signals(archive).where(is_early), signals(archive.where(is_early)))
 
 
 @pytest.mark.parametrize("fit", [RainModel.fit_chance, RainModel.fit_amount])
@@ -95,7 +100,8 @@ def test_rain_regimes_are_settled_and_numbered_by_their_lowest_station(spark, re
     profiles = np.stack(found.profile)
     centres = np.stack([profiles[found.cluster_id == k].mean(axis=0) for k in range(6)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
-    assert profiles == pytest.approx(months.fillna(rain.groupby("station_id").prcp.mean()).T.to_numpy())
+    overall = rain.groupby("station_id").prcp.mean()
+    assert profiles == pytest.approx(months.fillna(overall).T.to_numpy())
     assert list(found.cluster_id.unique()) == list(range(6))
     assert list(found.distance) == pytest.approx(distances[range(len(found)), found.cluster_id])
     assert (found.distance <= 1.01 * distances.min(axis=1) + 1e-9).all()

@@ -30,7 +30,8 @@ def unit_vectors(places):
 def test_nearest_station_equals_brute_force(spark, lat, lon, n_stations, degrees):
     rng = np.random.default_rng(1)
     stations = scattered(rng, n_stations, lat, lon, degrees)
-    stations = pd.concat([stations, stations[:20]], ignore_index=True).reset_index(names="station_id")
+    with_twins = pd.concat([stations, stations[:20]], ignore_index=True)
+    stations = with_twins.reset_index(names="station_id")
     requests = scattered(rng, 200, lat, lon, 0.4).reset_index(names="request_id")
     found = nearest_stations(spark.createDataFrame(requests), spark.createDataFrame(stations))
 
@@ -42,5 +43,5 @@ def test_nearest_station_equals_brute_force(spark, lat, lon, n_stations, degrees
         (row.argmin(), pytest.approx(row.min())) if np.isfinite(row.min()) else (None, None)
         for row in distances
     ]
-    assert [(r.station_id, r.distance_km) for r in found.orderBy("request_id").collect()] == expected
+    assert found.orderBy("request_id").select("station_id", "distance_km").collect() == expected
     assert 0 < expected.count((None, None)) < len(expected)

@@ -48,7 +48,8 @@ def test_every_value_survives_a_csv_snapshot(spark, output):
 
 
 def test_csv_types_are_inferred_and_all_gaps_become_null(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"date,U,wind.max\r\n2021-01-01,5,NaN\r\n2021-01-02,NA,1.5\r\n")
+    text = b"date,U,wind.max\r\n2021-01-01,5,NaN\r\n2021-01-02,NA,1.5\r\n"
+    (tmp_path / "a.csv").write_bytes(text)
     rows = read_csv(spark, str(tmp_path / "a.csv"), text_columns=("DATE",), free_text=True)
     assert rows.dtypes == [("date", "string"), ("U", "int"), ("wind_max", "double")]
     assert rows_of(rows) == [("2021-01-01", 5, None), ("2021-01-02", None, 1.5)]
@@ -99,7 +100,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, output, table):
     after = file_states(output.path)
     assert rows_of(table.read()) == [(1, 1), (2, 5), (11, 1), (21, 1)]
     assert before.items() <= after.items()
-    written = {path.parent.name for path in after.keys() - before.keys() if path.suffix == ".parquet"}
+    new_files = after.keys() - before.keys()
+    written = {path.parent.name for path in new_files if path.suffix == ".parquet"}
     assert written == {"part=0", "part=2"}
 
 

@@ -41,7 +41,7 @@ def replay(output, landing, odd_dir):
                 size = len(rows) // N_DELIVERIES + 1
                 part = rows[delivery * size : (delivery + 1) * size]
                 late_repeats = rows[:5] if delivery and table == "live_readings" else []
-                write_table(Path(landing.path, table), table, part + late_repeats, f"part{delivery}")
+                land(landing, table, part + late_repeats, delivery)
             if delivery == 1:
                 stop_before_commit(*STREAMS[name].build(output, landing, odd_dir))
             job, stream = STREAMS[name].build(output, landing, odd_dir)
@@ -54,8 +54,12 @@ def replay(output, landing, odd_dir):
 @pytest.fixture
 def timely(spark, odd_dir):
     readings = read_table(spark, odd_dir, "live_readings").distinct()
-    in_time = readings.where("station_id IS NOT NULL AND received_at <= obs_time + INTERVAL 72 HOURS")
-    return in_time.drop("received_at")
+    in_time = readings.where("received_at <= obs_time + INTERVAL 72 HOURS")
+    return in_time.dropna(subset="station_id").drop("received_at")
+
+
+def land(landing, table, rows, number):
+    write_table(Path(landing.path, table), table, rows, f"part{number}")
 
 
 def stop_before_commit(job, stream):
@@ -99,7 +103,8 @@ def test_daily_values_take_in_late_reports(spark, odd_dir, replay):
 
 def test_weekly_gaps_count_each_message_once(spark, odd_dir, replay):
     messages = as_pandas(read_messages(spark, odd_dir))
-    weeks = messages.groupby(["station_id", messages.obs_time.dt.to_period("W").dt.start_time.dt.date])
+    mondays = messages.obs_time.dt.to_period("W").dt.start_time.dt.date
+    weeks = messages.groupby(["station_id", mondays])
     expected = [(*key, len(rows), rows.u.isna().sum()) for key, rows in weeks]
     found = replay("missing_monitor").result().where("column_name = 'u'")
     assert rows_of(found, "station_id", "week_start", "n_rows", "n_missing") == expected
@@ -117,7 +122,8 @@ def test_streaks_carry_on_and_the_state_stays_small(timely, replay, output):
     job = replay("rain_streaks")
     assert_same_rows(job.result(), streaks.with_streaks(timely.drop(*PREDICTORS), LIVE_SERIES))
     assert Versions(output, "open").current().read().count() < timely.count() / 10
-    assert {"late", "no_station", "no_time"} <= {row.reason for row in job.set_aside.read().collect()}
+    reasons = {row.reason for row in job.set_aside.read().collect()}
+    assert {"late", "no_station", "no_time"} <= reasons
 
 
 def test_streaks_of_a_hot_station_are_computed_in_blocks(timely, replay, as_if_huge):
@@ -133,7 +139,8 @@ def test_repairs_wait_for_the_messages_after_them(spark, odd_dir, timely, replay
 
 def test_sequences_span_batches(spark, odd_dir, timely, replay):
     scalers = scaling.fit_scalers(read_archive(spark, odd_dir), ARCHIVE_SERIES, KEY_FEATURES)
-    scaled = scalers.attach(timely).withColumns({c: scaling.scaled(c, fill=True) for c in KEY_FEATURES})
+    in_place = {name: scaling.scaled(name, fill=True) for name in KEY_FEATURES}
+    scaled = scalers.attach(timely).withColumns(in_place)
     expected = sequences.cut_sequences(scaled.dropna(), LIVE_SERIES, KEY_FEATURES)
     assert_same_rows(replay("sequences").result(), expected.drop("is_daily"))
 
@@ -142,8 +149,7 @@ def test_a_message_exactly_72_hours_late_still_takes_its_place(output, landing):
     start, delay = datetime(2024, 1, 1), timedelta(hours=72)
     for number, rain in ((2, 1.0), (1, 0.0)):
         message = {"message_id": number, "station_id": 1, "obs_time": start, "prcp": rain}
-        rows = [message | {"received_at": start + delay}]
-        write_table(Path(landing.path, "live_readings"), "live_readings", rows, f"part{number}")
+        land(landing, "live_readings", [message | {"received_at": start + delay}], number)
         job, stream = STREAMS["rain_streaks"].build(output, landing)
         job.catch_up(stream)
     found = rows_of(job.result(), "message_id", "continuous_rain_days", "continuous_dry_days")
@@ -173,5 +179,7 @@ def test_the_newest_delivered_line_wins_whatever_the_order_of_files(output, land
         stop_before_commit(*STREAMS["csv_uploads"].build(output, landing))
         job, stream = STREAMS["csv_uploads"].build(output, landing)
         job.catch_up(stream)
-    assert rows_of(job.result(), "station_id", "file_id", "t", "u") == [(7, 2, 2, None), (7, 9, None, 6)]
-    assert rows_of(job.quarantine.read(), "file_id", "reason") == [(2, "bad_date"), (3, "no_station")]
+    newest = rows_of(job.result(), "station_id", "file_id", "t", "u")
+    unusable = rows_of(job.quarantine.read(), "file_id", "reason")
+    assert newest == [(7, 2, 2, None), (7, 9, None, 6)]
+    assert unusable == [(2, "bad_date"), (3, "no_station")]

@@ -90,25 +90,33 @@ def test_feature_names_are_stored_with_the_sequences(spark, odd_dir, output):
     sequences.sequence_export(spark, odd_dir, output.path)
     field = spark.read.parquet((output / "sequences").path).schema["sequence"]
     names = field.metadata["feature_names"]
-    assert (len(names), names[0], names[5], names[-1]) == (51, "t", "t_rolling_mean_3", "pressure_trend")
+    assert len(names) == 51
+    assert (names[0], names[5], names[-1]) == ("t", "t_rolling_mean_3", "pressure_trend")
 
 
 @pytest.mark.parametrize(
     "job",
-    ["upsert_daily_summaries", "apply_revisions", "refresh_monthly_stats", "append_rolling_features"],
+    [
+        "upsert_daily_summaries",
+        "apply_revisions",
+        "refresh_monthly_stats",
+        "append_rolling_features",
+    ],
 )
 def test_a_second_run_changes_no_row_and_no_stored_file(spark, odd_dir, output, job):
     first = JOBS[job].run(spark, odd_dir, output.path).toArrow()
-    tables = {path: at for path, at in file_states(output.path).items() if path.suffix == ".parquet"}
+    states = file_states(output.path)
+    tables = {path: at for path, at in states.items() if path.suffix == ".parquet"}
     assert_same_rows(JOBS[job].run(spark, odd_dir, output.path), first)
     assert tables.items() <= file_states(output.path).items()
 
 
 def test_revisions_are_counted_and_those_without_an_address_are_set_aside(spark, tmp_path, output):
     archive = [{"obs_id": i, "station_id": s, "obs_time": DAY} for i, s in enumerate((1, 1, 2, 3))]
+    withdrawn = {1: None, 2: True, 4: False, 5: True, None: True}
     revisions = [
-        {"revision_id": i, "station_id": station, "obs_time": DAY, "revised_at": DAY, "withdrawn": gone}
-        for i, (station, gone) in enumerate([(1, None), (2, True), (4, False), (5, True), (None, True)])
+        dict(revision_id=i, station_id=station, obs_time=DAY, revised_at=DAY, withdrawn=flag)
+        for i, (station, flag) in enumerate(withdrawn.items())
     ]
     write_table(tmp_path, "observations", archive)
     write_table(tmp_path, "obs_revisions", revisions)
@@ -133,4 +141,5 @@ def test_a_withdrawal_outranks_an_older_correction_in_any_order(spark, tmp_path,
 def test_summaries_without_a_station_or_day_are_quarantined(spark, odd_dir, output):
     maintenance.upsert_daily_summaries(spark, odd_dir, output.path)
     set_aside = AppendTable(output, "quarantine").read()
-    assert rows_of(set_aside.groupBy(F.isnull("station_id").alias("x")).count()) == [(False, 8), (True, 6)]
+    by_cause = set_aside.groupBy(F.isnull("station_id").alias("lacks_station")).count()
+    assert rows_of(by_cause) == [(False, 8), (True, 6)]
