@@ -1,7 +1,7 @@
 """Expressions that take delivered CSV text apart.
 
 Spark's CSV reader applies one schema to all files and hides how many fields a line had. Delivered
-files each have their own header and must be judged line by line, so they are split here instead.
+files each have their own header and must be checked line by line, so they are split here instead.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ randomness is a hash of the row's id, and a cluster that empties is seeded again
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,38 +30,58 @@ def cluster(df: DataFrame, row_id: str, point: str, k: int, seed: int = 0) -> Da
     in the order of their lowest ``row_id``.
     """
     points, position = materialize(df), F.col(point)
-    choosing = _top_up(points, row_id, position, [], k, seed)
-    means = _cluster_means(points, row_id, position, choosing, None)[0]
+    centres = _top_up(points, row_id, position, [], k, seed)
+    grouping = _group(points, row_id, position, centres, earlier=centres)
     for _ in range(_MAX_PASSES):
-        following = _top_up(points, row_id, position, list(means.values()), len(choosing), seed)
-        next_means, is_settled = _cluster_means(points, row_id, position, following, choosing)
-        if is_settled and len(means) == len(choosing):
-            own = _nearest(position, choosing)
-            numbers = F.lit([sorted(means).index(lowest) for lowest in means]).cast("array<int>")
-            distance = _distances(position, following)[own]
+        moved = _top_up(points, row_id, position, grouping.means, len(centres), seed)
+        following = _group(points, row_id, position, moved, earlier=centres)
+        if following.confirms_earlier and len(grouping.means) == len(centres):
+            own = _nearest(_distances(position, centres))
+            numbers = F.lit(grouping.numbers).cast("array<int>")
+            distance = _distances(position, grouping.means)[own]
             return points.withColumns({"cluster_id": numbers[own], "distance": distance})
-        choosing, means = following, next_means
+        centres, grouping = moved, following
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
-def _cluster_means(
-    points: DataFrame, row_id: str, position: Column, centres: Centres, earlier: Centres | None
-) -> tuple[dict, bool]:
-    """The mean of the points nearest to each centre, keyed by their lowest id, in centre order.
+@dataclass(frozen=True)
+class _Grouping:
+    """The non-empty clusters around some centres, in the order of those centres."""
 
-    The same pass tells whether the clusters chosen by the ``earlier`` centres were settled.
+    means: Centres
+    lowest_ids: list
+    confirms_earlier: bool
+
+    @property
+    def numbers(self) -> list[int]:
+        """Each cluster's rank by its lowest id."""
+        return [sorted(self.lowest_ids).index(lowest) for lowest in self.lowest_ids]
+
+
+def _group(
+    points: DataFrame, row_id: str, position: Column, centres: Centres, earlier: Centres
+) -> _Grouping:
+    """Group the points by their nearest centre; one row per cluster is collected.
+
+    The same pass tells whether the grouping by the ``earlier`` centres had already settled.
     """
-    distances = _distances(position, centres)
+    distances = F.col("_distances")
     allowed = F.array_min(distances) * _SETTLED_FACTOR + _SETTLED_MARGIN
-    fits = distances[_nearest(position, earlier or centres)] <= allowed
-    assigned = points.withColumns({"_cluster": _nearest(position, centres), "_fits": fits})
-    cells = assigned.select("*", F.posexplode(position).alias("_axis", "_value"))
-    axes = cells.groupBy("_cluster", "_axis").agg(F.min(row_id), F.avg("_value"), F.min("_fits"))
-    means, is_settled = {}, True
-    for _, _, lowest_id, mean, all_fit in sorted(axes.collect()):
-        means.setdefault(lowest_id, []).append(mean)
-        is_settled &= all_fit
-    return means, is_settled
+    n_axes = len(centres[0]) if centres else 0
+    measured = points.withColumns(
+        {"_distances": _distances(position, centres), "_earlier": _distances(position, earlier)}
+    )
+    clusters = measured.groupBy(_nearest(distances)).agg(
+        F.array(*(F.avg(position[axis]) for axis in range(n_axes))).alias("mean"),
+        F.min(row_id).alias("lowest_id"),
+        F.every(distances[_nearest(F.col("_earlier"))] <= allowed).alias("is_settled"),
+    )
+    rows = sorted(clusters.collect())
+    return _Grouping(
+        means=[row.mean for row in rows],
+        lowest_ids=[row.lowest_id for row in rows],
+        confirms_earlier=all(row.is_settled for row in rows),
+    )
 
 
 def _top_up(
@@ -86,6 +107,5 @@ def _distances(position: Column, centres: Centres) -> Column:
     return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance_to)
 
 
-def _nearest(position: Column, centres: Centres) -> Column:
-    distances = _distances(position, centres)
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -114,9 +114,9 @@ def list_violations(df: DataFrame, series: Series, limits: Limits) -> DataFrame:
             "fence": F.when(value < lower, lower).otherwise(upper),
         }
 
-    judged = (*limits.columns, RAIN)
+    checked = (*limits.columns, RAIN)
     rows = limits.attach(df, series)
-    cells = rows.select(*df.drop(*judged).columns, per_column(judged, violation))
+    cells = rows.select(*df.drop(*checked).columns, per_column(checked, violation))
     return cells.dropna(subset="alert")
 
 

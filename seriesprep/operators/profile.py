@@ -81,10 +81,10 @@ def available_columns(
         n_missing = F.sum(n_rows * F.col(name).cast("int")).over(group)
         return ~is_sparse(n_missing, F.sum(n_rows).over(group), percent)
 
-    judged = patterns.withColumn("available", names_where({c: is_available(c) for c in columns}))
+    checked = patterns.withColumn("available", names_where({c: is_available(c) for c in columns}))
     has_gap = F.arrays_overlap("available", names_where({name: F.col(name) for name in columns}))
     n_complete = F.sum(F.when(has_gap, 0).otherwise(n_rows))
-    return judged.groupBy(*keys, "available").agg(n_complete.alias("n_complete_rows"))
+    return checked.groupBy(*keys, "available").agg(n_complete.alias("n_complete_rows"))
 
 
 def moments(name: str) -> Column:

@@ -30,8 +30,6 @@ def fetch_site_history(
     output = Folder.for_output(spark, output_dir, "fetch_site_history")
     summaries = with_parsed_day(read_table(spark, data_dir, "daily_summaries"), "time_text")
     usable = summaries.dropna(subset=STATION_DAY).select(*STATION_DAY, *SUMMARY_MEASUREMENTS)
-    # Requests multiply the rows of a popular station, so its days are spread out beforehand.
-    usable = materialize(usable.repartition(*STATION_DAY))
     reporting = usable.select(STATION).distinct()
     stations = read_table(spark, data_dir, "stations").join(reporting, STATION, "semi")
     requests = materialize(nearest_stations(read_table(spark, data_dir, "site_requests"), stations))
@@ -56,7 +54,10 @@ def _requested_days(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     matched = requests.dropna(subset=STATION).select("request_id", STATION, "start_day", "end_day")
     day = F.col("obs_day")
     in_period = day.between(F.coalesce("start_day", day), F.coalesce("end_day", day))
-    rows = Lookup.of(matched, [STATION]).attach(summaries, "inner")
+    by_station = Lookup.of(matched, [STATION])
+    # Requests multiply the rows of a popular station, so its days are spread out beforehand.
+    wanted = materialize(by_station.attach(summaries, "semi").hint("rebalance"))
+    rows = by_station.attach(wanted, "inner")
     return rows.where(in_period).select("request_id", *summaries.columns)
 
 

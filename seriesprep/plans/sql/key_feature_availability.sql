@@ -11,7 +11,7 @@ cells AS (
         x FOR column_name IN (t, u, p, ff10, prcp)
     )
 ),
-judged AS (
+checked AS (
     SELECT *, 100 * count(x) OVER own >= 60 * count(*) OVER own AS is_available
     FROM cells
     WINDOW own AS (PARTITION BY station_id, column_name)
@@ -21,7 +21,7 @@ per_row AS (
         coalesce(list(
             column_name ORDER BY list_position(['t', 'u', 'p', 'ff10', 'prcp'], column_name)
         ) FILTER (is_available), []) AS key_features
-    FROM judged GROUP BY ALL
+    FROM checked GROUP BY ALL
 )
 SELECT station_id, key_features, list_contains(key_features, 'prcp') AS has_target,
     list_has_all(key_features, ['t', 'u', 'p']) AS has_patterns,

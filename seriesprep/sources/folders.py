@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -29,6 +30,16 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.path.rstrip("/"))
+
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".")
+
     def contains(self, pattern: str) -> bool:
         """Whether anything below the folder matches a glob pattern."""
         return bool(self._matches(pattern))

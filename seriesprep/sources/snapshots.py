@@ -25,11 +25,18 @@ class Snapshot:
     """The table ``name`` in a folder, as Parquet or as CSV with a header.
 
     A marker with the schema and the writer's notes is published after the data, and a snapshot
-    without its marker is never read.
+    without its marker is never read. A claim is left beside the folder before the data, and a
+    folder without a claim is never written over.
     """
 
     def __init__(self, parent: Folder, name: str):
         self.folder = parent / name
+        self._claim = f"_{self.folder.name}.claim"
+
+    @property
+    def is_started(self) -> bool:
+        """Whether the writing of a snapshot has ever begun here."""
+        return self.folder.parent.contains(self._claim)
 
     @property
     def is_finished(self) -> bool:
@@ -53,6 +60,10 @@ class Snapshot:
 
         Set ``free_text`` for CSV whose values may hold line breaks.
         """
+        if not self.is_started:
+            if self.folder.parent.contains(self.folder.name):
+                raise FileExistsError(f"{self.folder.path} exists and is not a snapshot")
+            self.folder.parent.write_text(self._claim, "")
         if partition_by:
             # Rebalancing gives each partition few files, yet splits one that is too large.
             df = df.hint("rebalance", *partition_by)

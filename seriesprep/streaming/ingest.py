@@ -93,7 +93,7 @@ class UploadInbox(StreamJob):
 class ExtremeAlerts(StreamJob):
     """Appends to ``alerts``, once each, the live values beyond their station's archived fences.
 
-    The fences are fitted at the first start and kept, so a restart judges by the same ones.
+    The fences are fitted at the first start and kept, so a restart uses the same ones.
     """
 
     def __init__(self, output: Folder, archive: DataFrame):

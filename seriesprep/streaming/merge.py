@@ -51,17 +51,17 @@ class SourceMerge(StreamJob):
         self._waiting = Versions(output, "waiting")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(batch.withColumn("reason", _reason_to_set_aside()))
-        counts = judged.dropna(subset="reason").groupBy("source", "reason").count()
+        checked = materialize(batch.withColumn("reason", _reason_to_set_aside()))
+        counts = checked.dropna(subset="reason").groupBy("source", "reason").count()
         self.set_aside.append(counts.withColumnRenamed("count", "n_rows"), batch_id)
 
-        fresh = judged.where(F.isnull("reason")).drop("reason")
+        fresh = checked.where(F.isnull("reason")).drop("reason")
         earlier = self._waiting.latest(before=batch_id)
         waiting = earlier.read() if earlier else fresh.limit(0)
         known = waiting.unionByName(fresh)
         self.merged.append(_pairs(fresh, known).unionByName(_pairs(waiting, fresh)), batch_id)
 
-        horizons = _horizons(judged, earlier.notes if earlier else {})
+        horizons = _horizons(checked, earlier.notes if earlier else {})
         is_report = F.col("source") == _REPORTS
         partners_from = F.when(is_report, time_literal(horizons[_SUMMARIES]))
         partners_from = partners_from.otherwise(time_literal(horizons[_REPORTS]))

@@ -80,10 +80,10 @@ class OrderedFeedJob(StreamJob):
         newest = F.greatest(old_horizon, F.max("received_at") - F.lit(MAX_DELAY))
         horizon = batch.agg(newest.cast("string")).first()[0]
 
-        judged = batch.withColumn("reason", _reason_to_set_aside(old_horizon))
-        unusable = judged.dropna(subset="reason")
+        checked = batch.withColumn("reason", _reason_to_set_aside(old_horizon))
+        unusable = checked.dropna(subset="reason")
         self.set_aside.append_new(unusable, ["message_id"], "received_at", batch_id)
-        rows = self.prepare(judged.where(F.isnull("reason"))).withColumn("_published", F.lit(False))
+        rows = self.prepare(checked.where(F.isnull("reason"))).withColumn("_published", F.lit(False))
         if earlier:
             rows = rows.unionByName(earlier.read().select(*rows.columns))
 

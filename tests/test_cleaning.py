@@ -69,7 +69,7 @@ def test_spells_alternate_and_the_last_is_open(spark):
     ]
 
 
-def test_limits_of_one_period_judge_another(spark):
+def test_limits_of_one_period_apply_to_another(spark):
     limits = Limits.fit(one_station(spark, t=SPIKY, prcp=SHOWERS), ARCHIVE_SERIES)
     later = one_station(spark, t=[7, 15, 15.1, None], prcp=[-0.1, 8, 8.1, 9])
     counts = count_violations(later, ARCHIVE_SERIES, limits).drop("station_id")

@@ -77,6 +77,15 @@ def test_a_half_written_snapshot_is_not_read(spark, output):
     assert not snapshot.is_finished
     with pytest.raises(UnfinishedSnapshot):
         snapshot.read()
+    with pytest.raises(UnfinishedSnapshot):
+        read_input(spark, snapshot.folder.path)
+
+
+def test_a_folder_that_is_no_snapshot_is_not_written_over(spark, output):
+    (output / "rows").write_text("notes.txt", "mine")
+    with pytest.raises(FileExistsError):
+        save(entries(spark, (1, 1)), output, "rows")
+    assert Path(output.path, "rows", "notes.txt").read_text() == "mine"
 
 
 def test_a_rerun_replaces_its_snapshot_and_nothing_else(spark, output):
