@@ -4,33 +4,20 @@ A window partitioned by series puts each series into one task, which fails once
 holds a large part of the table. So long series are cut into blocks of consecutive rows, and each
 block also receives copies of the neighbouring rows that its frames reach. The window then runs
 per block, the copies are dropped, and the result equals that of the plain window.
-
-The cuts come from *marks*, a hash sample of the rows' order keys. Marks are real rows, so reaching
-``back`` marks before a cut takes in at least ``back`` rows, without any row being numbered. Cuts
-use the whole order key, so they also divide a pile of rows that share one timestamp.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from math import log
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seriesprep.operators.cuts import UNCUT, Cuts
 from seriesprep.operators.joins import join_on
+from seriesprep.operators.lookup import Lookup
 from seriesprep.series import Series
-from seriesprep.session import materialize
-
-_BLOCKS_PER_TASK = 4
-_MARKS_PER_COPIED_ROW = 8
-_MIN_MARKS_PER_BLOCK = 32
-_FAN_OUT = 16
-
-# Blocks are sized to need half of this at most. It bounds every table broadcast in this module,
-# and with it the number of marks.
-_MAX_BLOCKS = 65_536
 
 
 @dataclass(frozen=True)
@@ -42,52 +29,68 @@ class RunningTotal:
 
 
 class Blocks:
-    """The blocks of ``df`` for frames that reach ``back`` rows back and ``ahead`` rows ahead.
+    """``df`` shuffled into blocks, for frames that reach ``back`` rows back and ``ahead`` ahead.
 
-    ``spread`` the rows, add columns over ``window``, and ``gather`` them: one shuffle in all. If no
-    series is long, nothing is cut and ``window`` is the plain window.
+    Add columns over ``window`` to ``rows``, then ``gather`` them. The per-series ``lookups`` are
+    attached to ``rows`` on the same shuffle, however large they are. If no series is long, nothing
+    is cut and ``window`` is the plain window. Otherwise the cuts are sampled from ``df``, or from
+    ``same_rows_as`` if that has the same rows and is cheaper to read.
     """
 
-    def __init__(self, df: DataFrame, series: Series, back: int = 0, ahead: int = 0):
-        self._df, self._series = df, series.measured(df)
-        self._keys = list(series.keys or ["_series"])
-        self._is_cut = self._series.sizes.has_hot_group or not series.keys
-        self._spans = materialize(self._plan_spans(back, ahead)) if self._is_cut else None
-        self._block_keys = [*self._keys, "_block"] if self._is_cut else self._keys
-        self.window: WindowSpec = Window.partitionBy(*self._block_keys).orderBy(*series.order)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Send each row to every block that needs it.
-
-        ``rows`` are those of ``df`` with any columns. They may lack whole series but no other rows.
-        """
-        placed = self._place(rows) if self._is_cut else rows
-        return self._series.sizes.distribute(placed, self._block_keys)
+    def __init__(
+        self,
+        df: DataFrame,
+        series: Series,
+        back: int = 0,
+        ahead: int = 0,
+        lookups: Sequence[Lookup] = (),
+        same_rows_as: DataFrame | None = None,
+    ):
+        self._series = series = series.measured(df)
+        self._keys = series.keys or ("_series",)
+        self._cuts, self._placed, self._block_keys = None, df, self._keys
+        if series.sizes.has_hot_group or not series.keys:
+            sampled = self._keyed(df if same_rows_as is None else same_rows_as, series.time)
+            self._cuts = Cuts(sampled, replace(series, keys=self._keys), back, ahead)
+            self._placed = self._cuts.place(self._keyed(df, series.time))
+            self._block_keys = (*self._keys, "_block")
+
+        # Null-safe join keys match no partitioning, so large lookups meet the rows by a hash.
+        hashed = {} if all(lookup.is_small for lookup in lookups) else {"_hash": self._block_hash()}
+        rows = self._placed.withColumns(hashed)
+        rows = series.sizes.distribute(rows, list(hashed or self._block_keys))
+        for lookup in lookups:
+            rows = lookup.attach(rows) if lookup.is_small else self._join_in_place(rows, lookup)
+        self.rows: DataFrame = rows
+        self.window = Window.partitionBy(*hashed, *self._block_keys).orderBy(*series.order)
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Drop the copies that ``spread`` made."""
-        return rows.where("_own").drop("_series", "_block", "_own") if self._is_cut else rows
+        """Drop the copies of rows, and the columns that placed them."""
+        own = rows.where("_own") if self._cuts else rows
+        return own.drop("_series", "_block", "_own", "_hash")
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, RunningTotal]) -> DataFrame:
-        """Add running totals, stated in the columns of ``df``, to spread rows.
+        """Add running totals, which must be stated in the columns of ``df``.
 
         They reach back to the start of the series: a block continues from what the blocks before
         it add up to, until its own first reset.
         """
-        if self._is_cut:
+        if self._cuts:
             rows = join_on(rows, F.broadcast(self._carried(totals)), self._block_keys, "left")
-        rows = self._with_block_sums(rows, totals)
+        rows = self._with_block_sums(rows, self.window, totals)
         values = {}
         for name in totals:
-            carried = F.zeroifnull(f"_carried_{name}") if self._is_cut else F.lit(0)
+            carried = F.zeroifnull(f"_carried_{name}") if self._cuts else F.lit(0)
             values[name] = F.col(f"_sum_{name}") - F.coalesce(f"_reset_{name}", -carried)
         helpers = [f"_{part}_{name}" for name in totals for part in ("sum", "reset", "carried")]
         return rows.withColumns(values).drop(*helpers)
 
-    def _with_block_sums(self, rows: DataFrame, totals: Mapping[str, RunningTotal]) -> DataFrame:
+    def _with_block_sums(
+        self, rows: DataFrame, window: WindowSpec, totals: Mapping[str, RunningTotal]
+    ) -> DataFrame:
         """Per total, the sum over the block's own rows so far, and that sum at the last reset."""
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        own = F.col("_own") if self._is_cut else F.lit(True)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        own = F.col("_own") if self._cuts else F.lit(True)
         sums, resets = {}, {}
         for name, total in totals.items():
             step = F.zeroifnull(F.when(own, total.step.cast("long")))
@@ -101,12 +104,13 @@ class Blocks:
 
     def _carried(self, totals: Mapping[str, RunningTotal]) -> DataFrame:
         """One row per block of a long series, with the value of each total at its start."""
-        cut_rows = self._place(self._df).where((F.col("_block") >= 0) & F.col("_own"))
+        cut_rows = self._placed.where((F.col("_block") != UNCUT) & F.col("_own"))
+        in_block = Window.partitionBy(*self._block_keys).orderBy(*self._series.order)
         names = [f"_{part}_{name}" for name in totals for part in ("sum", "reset")]
-        blocks = self._with_block_sums(cut_rows, totals).groupBy(*self._block_keys)
+        blocks = self._with_block_sums(cut_rows, in_block, totals).groupBy(*self._block_keys)
         ends = blocks.agg(*(F.max(name).alias(name) for name in names))
-        in_order = Window.partitionBy(*self._keys).orderBy("_block")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        in_series = Window.partitionBy(*self._keys).orderBy("_block")
+        earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
         carried = []
         for name in totals:
             before = F.zeroifnull(F.sum(f"_sum_{name}").over(earlier))
@@ -114,88 +118,25 @@ class Blocks:
             carried.append((before - at_reset).alias(f"_carried_{name}"))
         return ends.select(*self._block_keys, *carried)
 
-    @property
-    def _block_rows(self) -> int:
-        sizes = self._series.sizes
-        return max(sizes.task_rows // _BLOCKS_PER_TASK, 2 * sizes.n_rows // _MAX_BLOCKS, 1)
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        """Add the ``_order`` key. A table without keys gets one, so that joins stay equi-joins."""
-        added = {"_order": F.struct(*self._series.order)}
-        if not self._series.keys:
-            added["_series"] = F.pmod(F.hash(self._series.time), 1)
-        return rows.withColumns(added)
-
-    def _choose_cuts(self, back: int, ahead: int) -> DataFrame:
-        """Evenly spaced marks of each series, with those ``back`` before and ``ahead`` after."""
-        marks_wanted = max(_MARKS_PER_COPIED_ROW * (back + ahead), _MIN_MARKS_PER_BLOCK)
-        rows_per_mark = max(self._block_rows // marks_wanted, 1)
-        sample = self._df.where(F.pmod(F.xxhash64(*self._series.identity), rows_per_mark) == 0)
-        marks = self._keyed(sample).select(*self._keys, "_order").distinct()
-        in_order = Window.partitionBy(*self._keys).orderBy("_order")
-        cuts = marks.select(
-            "*",
-            F.row_number().over(in_order).alias("_mark"),
-            F.lag("_order", back).over(in_order).alias("_earlier"),
-            F.lead("_order", ahead).over(in_order).alias("_later"),
-        ).where(F.col("_mark") % (self._block_rows // rows_per_mark) == 0)
-        # Leaving a cut out only joins two blocks, so this bound cannot change a result.
-        return cuts.orderBy(F.hash(*self._keys, "_mark")).limit(_MAX_BLOCKS)
-
-    def _plan_spans(self, back: int, ahead: int) -> DataFrame:
-        """Per block, the order keys it owns and those it needs; a null end is open."""
-        in_order = Window.partitionBy(*self._keys).orderBy("_mark")
-        block = F.row_number().over(in_order) - 1
-        return self._choose_cuts(back, ahead).select(
-            *self._keys,
-            block.alias("_block"),
-            F.when(block > 0, F.col("_order")).alias("_own_from"),
-            F.lead("_order").over(in_order).alias("_own_until"),
-            F.when(block > 0, F.col("_earlier")).alias("_from"),
-            F.lead("_later").over(in_order).alias("_until"),
-        )
-
-    def _place(self, rows: DataFrame) -> DataFrame:
-        """Join rows to the blocks that need them; the rows of uncut series get block -1.
-
-        The range join descends through runs of 16, 256, ... blocks, so a row is compared with some
-        sixteen ranges per level rather than with every block of its series.
-        """
-        n_levels = int(log(max(self._series.sizes.largest / self._block_rows, 1), _FAN_OUT))
-        placed, keys = self._keyed(rows), self._keys
-        for level in range(n_levels, -1, -1):
-            runs = self._runs(_FAN_OUT**level) if level else self._spans
-            if level < n_levels:
-                runs = runs.withColumn("_run", F.floor(F.col("_block") / _FAN_OUT))
-                placed, keys = placed.withColumnRenamed("_block", "_run"), [*self._keys, "_run"]
-            placed = join_on(placed, F.broadcast(runs), keys, "left", _within("_from", "_until"))
-            placed = placed.drop("_run", "_from", "_until")
-        block, is_own = F.coalesce("_block", F.lit(-1)), _within("_own_from", "_own_until")
-        found = {"_block": block, "_own": is_own}
-        return placed.withColumns(found).drop("_order", "_own_from", "_own_until")
-
-    def _runs(self, length: int) -> DataFrame:
-        """The order keys needed by each run of ``length`` blocks, numbered in ``_block``."""
-        run = F.floor(F.col("_block") / length).alias("_block")
-        return self._spans.groupBy(*self._keys, run).agg(
-            F.min_by("_from", "_block").alias("_from"), F.max_by("_until", "_block").alias("_until")
+    def _keyed(self, df: DataFrame, any_column: str) -> DataFrame:
+        """Give a series without keys the key 0, in a form that keeps its joins equi-joins."""
+        return df if self._series.keys else df.withColumn("_series", F.pmod(F.hash(any_column), 1))
+
+    def _block_hash(self) -> Column:
+        """A hash of the keys as text, so that it is the same for an int and for a bigint."""
+        return F.xxhash64(*(F.col(key).cast("string") for key in self._block_keys))
+
+    def _join_in_place(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+        """Shuffle a copy of each series' lookup rows to each of its blocks; the rows stay put."""
+        table = self._keyed(lookup.table, lookup.keys[0])
+        table = self._cuts.copy_to_blocks(table) if self._cuts else table
+        address = F.struct(*dict.fromkeys((*self._block_keys, *lookup.keys)))
+        copies = table.select(
+            self._block_hash().alias("_to_hash"), address.alias("_to"), *lookup.value_columns
         )
-
-
-def _within(start: str, end: str) -> Column:
-    return F.expr(f"({start} IS NULL OR {start} <= _order) AND ({end} IS NULL OR _order < {end})")
-
-
-def over_frames(
-    df: DataFrame,
-    series: Series,
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
-    back: int = 0,
-    ahead: int = 0,
-) -> DataFrame:
-    """Apply ``compute(rows, window)``, whose frames reach at most ``back`` and ``ahead`` rows."""
-    blocks = Blocks(df, series, back, ahead)
-    return blocks.gather(compute(blocks.spread(df), blocks.window))
+        # Stated as an equality, the address would become a join key and call for another shuffle.
+        meets = (F.col("_hash") == F.col("_to_hash")) & address.between(F.col("_to"), F.col("_to"))
+        return rows.join(copies.hint("merge"), meets, "left").drop("_to_hash", "_to")
 
 
 def with_frame_columns(
@@ -207,7 +148,7 @@ def with_frame_columns(
 ) -> DataFrame:
     """Add ``columns(window)``, whose frames reach at most ``back`` and ``ahead`` rows."""
     blocks = Blocks(df, series, back, ahead)
-    return blocks.gather(blocks.spread(df).withColumns(columns(blocks.window)))
+    return blocks.gather(blocks.rows.withColumns(columns(blocks.window)))
 
 
 def with_running_totals(
@@ -215,4 +156,4 @@ def with_running_totals(
 ) -> DataFrame:
     """Add one column per running total."""
     blocks = Blocks(df, series)
-    return blocks.gather(blocks.with_totals(blocks.spread(df), totals))
+    return blocks.gather(blocks.with_totals(blocks.rows, totals))

@@ -71,17 +71,18 @@ def clean(df: DataFrame, series: Series, limits: Limits | None = None) -> DataFr
     require_columns(df, series.time, RAIN)
     series = series.measured(df)
     limits = limits or Limits.fit(df, series)
-    blocks = Blocks(df, series, MEDIAN_REACH, MEDIAN_REACH)
-    rows = blocks.spread(outliers.flag_outliers(df, limits.fences, limits.columns))
-    rows = blocks.with_totals(rows, streak_totals())
-    rows = blocks.gather(outliers.with_repairs(rows, blocks.window, limits.columns))
-    rows = climate.attach_climate(rows, series, limits.climate).withColumns(
+    dated = df.withColumn("_month", F.month(series.time))
+    lookups = [limits.fences, limits.climate.renamed(month="_month")]
+    blocks = Blocks(dated, series, MEDIAN_REACH, MEDIAN_REACH, lookups)
+    rows = outliers.with_flags(blocks.rows, limits.columns).withColumns(
         {
             "is_extreme_rainfall": climate.is_extreme_rainfall(),
             "rainfall_percentile": bin_number(F.col(RAIN), F.col("edges")),
         }
     )
-    return rows.select(*df.columns, *ADDED_COLUMNS)
+    rows = outliers.with_repairs(rows, blocks.window, limits.columns)
+    rows = blocks.with_totals(rows, streak_totals())
+    return blocks.gather(rows).select(*df.columns, *ADDED_COLUMNS)
 
 
 def count_violations(df: DataFrame, series: Series, limits: Limits) -> DataFrame:

@@ -79,9 +79,9 @@ def is_extreme_rain() -> Column:
 def add_extreme_features(df: DataFrame, series: Series) -> DataFrame:
     """Add the ``EXTREME_COLUMNS``: a flag, the rain class, and counts over the last seven rows."""
     series = series.measured(df)
-    fit, blocks = fit_features(df, series, []), Blocks(df, series, back=RECENT_ROWS - 1)
-    rows = fit.attach(df).withColumns({"is_extreme_rain": is_extreme_rain()} | _rain_classes())
-    rows = blocks.spread(rows).withColumns(_recent_rain(blocks.window))
+    blocks = Blocks(df, series, back=RECENT_ROWS - 1, lookups=[fit_features(df, series, [])])
+    rows = blocks.rows.withColumns({"is_extreme_rain": is_extreme_rain()} | _rain_classes())
+    rows = rows.withColumns(_recent_rain(blocks.window))
     return blocks.gather(rows).select(*df.columns, *EXTREME_COLUMNS)
 
 
@@ -142,42 +142,54 @@ def build_features(
     require_columns(df, series.time, RAIN)
     series, sizes = series.measured(df), settings.frame_sizes
     key_features = present_columns(df, settings.key_features)
-    has_patterns = has_columns(df, *PATTERN_INPUTS)
     fit = fit or fit_features(df, series, key_features)
-    (rain,) = present_columns(df, [RAIN])
 
-    rows = _scale(fit.attach(df), key_features, settings, has_patterns).drop(*fit.value_columns)
-    rows = rolling.add_same_day_history(rows, series, rain, sizes)
-    blocks = Blocks(df, series, back=max(rolling.warm_up_rows(sizes), RECENT_ROWS - 1))
-    patterns = pattern_columns(blocks.window) | _stability() if has_patterns else {}
-    rows = blocks.spread(rows).withColumns(_recent_rain(blocks.window) | patterns)
+    with_history = rolling.add_same_day_history(df, series, RAIN, sizes)
+    reach = max(rolling.warm_up_rows(sizes), RECENT_ROWS - 1)
+    blocks = Blocks(with_history, series, back=reach, lookups=[fit], same_rows_as=df)
+    patterns = pattern_columns(blocks.window) | _stability() if _has_patterns(df) else {}
+    rows = _scale(blocks.rows, key_features, settings)
+    rows = rows.withColumns(_recent_rain(blocks.window) | patterns)
     rows = blocks.gather(rolling.with_rolling(rows, blocks.window, key_features, sizes))
 
+    longest_trends = [rolling.rolling_names(name, max(sizes))[-1] for name in key_features]
+    complete = rows.dropna(subset=[series.time, "rain_days", *longest_trends])
     calendar = weather.calendar_columns(F.col(series.time), settings.season_labels)
-    names = [*df.columns, *calendar]
+    layout = [*df.columns, *calendar, *_derived_names(df, key_features, sizes)]
+    return complete.withColumns(calendar | _products(df)).select(*dict.fromkeys(layout))
+
+
+def _derived_names(df: DataFrame, key_features: Sequence[str], sizes: Sequence[int]) -> list[str]:
+    """The features that come from measurements, in the order of the table."""
+    names = []
     for name, size in product(key_features, sizes):
         names += rolling.rolling_names(name, size)
-        names += rolling.history_names(name, size) if name == rain else ()
-    names += EXTREME_COLUMNS + (PATTERN_COLUMNS if has_patterns else ())
-    names += [*_weighted(_predictors(key_features)), *_products(df)]
-    longest_trends = [rolling.rolling_names(name, max(sizes))[-1] for name in key_features]
-    complete = rows.dropna(subset=[series.time, "rain_days", *longest_trends])
-    return complete.withColumns(calendar | _products(df)).select(*names)
+        names += rolling.history_names(RAIN, size) if name.lower() == RAIN else ()
+    names += EXTREME_COLUMNS + (PATTERN_COLUMNS if _has_patterns(df) else ())
+    return [*names, *_weighted(_predictors(key_features)), *_products(df)]
 
 
-def _scale(
-    fitted: DataFrame, key_features: Sequence[str], settings: FeatureSettings, has_patterns: bool
-) -> DataFrame:
+def _scale(fitted: DataFrame, key_features: Sequence[str], settings: FeatureSettings) -> DataFrame:
     """Scale in place, and add the features that need the fit or may need unscaled values."""
-    unit_bound = _rain_classes(settings.intensity_labels) | (_comfort() if has_patterns else {})
+    in_place = {name: scaled_in_sample(name) for name in key_features}
+    for size in settings.frame_sizes:
+        mean, difference = rolling.history_names(RAIN, size)
+        in_place[mean] = scaled_in_sample(RAIN, F.col(mean))
+        in_place[difference] = scaled_in_sample(RAIN) - in_place[mean]
+    unit_bound = _rain_classes(settings.intensity_labels)
+    unit_bound |= _comfort() if _has_patterns(fitted) else {}
     before, after = (unit_bound, {}) if settings.physical_units else ({}, unit_bound)
     return (
         fitted.withColumns({"is_extreme_rain": is_extreme_rain()} | before)
-        .withColumns({name: scaled_in_sample(name) for name in key_features})
+        .withColumns(in_place)
         .withColumns(after | _weighted(_predictors(key_features)))
     )
 
 
+def _has_patterns(df: DataFrame) -> bool:
+    return has_columns(df, *PATTERN_INPUTS)
+
+
 def _rain_classes(labels: Sequence[str] = weather.INTENSITY_LABELS) -> dict[str, Column]:
     return {"rain_intensity": weather.rain_intensity(F.col(RAIN), labels), "_wet": F.col(RAIN) > 0}
 

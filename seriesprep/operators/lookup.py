@@ -62,6 +62,16 @@ class Lookup:
         """The columns that ``attach`` adds."""
         return self.table.drop(*self.keys).columns
 
+    @property
+    def is_small(self) -> bool:
+        """Whether it is a single row, or within ``spark.sql.autoBroadcastJoinThreshold``."""
+        return not self.keys or self.max_bytes <= _broadcast_limit(self.table.sparkSession)
+
+    def renamed(self, **new_keys: str) -> Lookup:
+        """This lookup with other names for some of its keys."""
+        keys = tuple(new_keys.get(key, key) for key in self.keys)
+        return replace(self, table=self.table.withColumnsRenamed(new_keys), keys=keys)
+
     def materialized(self) -> Lookup:
         """This lookup computed once, for use by several queries."""
         return replace(self, table=materialize(self.table))
@@ -73,26 +83,24 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left", **computed_keys: Column) -> DataFrame:
         """Join to ``rows``: ``left``, ``inner``, ``semi`` or ``anti``.
 
-        A key that is not a column of ``rows`` is given as an expression in ``computed_keys``. The
-        lookup is broadcast if its bound is within ``spark.sql.autoBroadcastJoinThreshold``.
-        Otherwise both sides are shuffled, with the hot keys of ``rows`` salted.
+        A key that is not a column of ``rows`` is given as an expression in ``computed_keys``. A
+        small lookup is broadcast. Otherwise both sides are shuffled, with hot keys salted.
         """
         if not self.keys:
             return join_on(rows, self.table, self.keys, how)
         names = {key: f"_key_{key}" for key in computed_keys}
         keyed = rows.select("*", *(value.alias(names[key]) for key, value in computed_keys.items()))
-        table = self.table.withColumnsRenamed(names)
-        keys = [names.get(key, key) for key in self.keys]
-        if self.max_bytes <= _broadcast_limit(rows.sparkSession):
-            joined = join_on(keyed, F.broadcast(table), keys, how)
+        lookup = self.renamed(**names)
+        if self.is_small:
+            joined = join_on(keyed, F.broadcast(lookup.table), lookup.keys, how)
         else:
-            groups = self.fitted_on or GroupSizes.measure(keyed, keys)
-            joined = _salted_join(keyed, table, keys, how, groups)
+            groups = self.fitted_on or GroupSizes.measure(keyed, lookup.keys)
+            joined = _salted_join(keyed, lookup.table, lookup.keys, how, groups)
         return joined.drop(*names.values())
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, groups: GroupSizes
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, groups: GroupSizes
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks and copies its lookup rows.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -41,10 +42,10 @@ def is_outlier(name: str) -> Column:
     return is_outside(F.col(name), *fences_of(name))
 
 
-def flag_outliers(df: DataFrame, fences: Lookup, columns: Sequence[str]) -> DataFrame:
-    """Add the flag ``<column>_is_outlier`` for each column."""
+def with_flags(fenced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each column's attached fences by the flag ``<column>_is_outlier``."""
     flags = {f"{name}_is_outlier": is_outlier(name) for name in columns}
-    return fences.attach(df).withColumns(flags).drop(*fences.value_columns)
+    return fenced.withColumns(flags).drop(*chain.from_iterable(map(fences_of, columns)))
 
 
 def with_repairs(flagged: DataFrame, window: WindowSpec, columns: Sequence[str]) -> DataFrame:
@@ -66,16 +67,15 @@ def repair_outliers(
 ) -> DataFrame:
     """Repair every outlier in one pass and add ``n_outliers``. Fences are fitted unless given."""
     series = series.measured(df)
-    flagged = flag_outliers(df, fences or fit_fences(df, series, columns), columns)
-    blocks = Blocks(df, series, MEDIAN_REACH, MEDIAN_REACH)
-    return blocks.gather(with_repairs(blocks.spread(flagged), blocks.window, columns))
+    fences = fences or fit_fences(df, series, columns)
+    blocks = Blocks(df, series, MEDIAN_REACH, MEDIAN_REACH, [fences])
+    return blocks.gather(with_repairs(with_flags(blocks.rows, columns), blocks.window, columns))
 
 
 def audit_repairs(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """One row per outlying cell, with its fences and the value that repairs it."""
     series = series.measured(df)
-    blocks = Blocks(df, series, MEDIAN_REACH, MEDIAN_REACH)
-    rows = blocks.spread(fit_fences(df, series, columns).attach(df))
+    blocks = Blocks(df, series, MEDIAN_REACH, MEDIAN_REACH, [fit_fences(df, series, columns)])
     repairs = {
         f"_repair_{name}": F.when(is_outlier(name), centred_median(F.col(name), blocks.window))
         for name in columns
@@ -90,7 +90,7 @@ def audit_repairs(df: DataFrame, series: Series, columns: Sequence[str]) -> Data
             "repaired_value": F.col(f"_repair_{name}"),
         }
 
-    repaired = blocks.gather(rows.withColumns(repairs)).where(_has_outlier(columns))
+    repaired = blocks.gather(blocks.rows.withColumns(repairs)).where(_has_outlier(columns))
     cells = repaired.select(*series.identity, per_column(columns, cell))
     return cells.where(F.isnotnull("repaired_value"))
 
@@ -106,11 +106,10 @@ def repair_repeatedly(
     """
     series = series.measured(df)
     margin = MEDIAN_REACH * passes
-    blocks = Blocks(df, series, margin, margin)
+    blocks = Blocks(df, series, margin, margin, [fit_fences(df, series, columns)])
     nearby = blocks.window.rowsBetween(-MEDIAN_REACH, MEDIAN_REACH)
     rows = (
-        blocks.spread(fit_fences(df, series, columns).attach(df))
-        .withColumn("_in_reach", F.max(_has_outlier(columns)).over(nearby))
+        blocks.rows.withColumn("_in_reach", F.max(_has_outlier(columns)).over(nearby))
         .where("_in_reach")
         .withColumns({f"_original_{c}": F.when(is_outlier(c), F.col(c)) for c in columns})
         .withColumns({f"_changes_{name}": F.lit(0) for name in columns})

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesprep.functions.missing import count_true
+from seriesprep.functions.missing import count_true, is_complete
 from seriesprep.functions.statistics import NEGLIGIBLE, clip
 from seriesprep.operators.lookup import Lookup
 from seriesprep.series import Series
@@ -36,7 +36,7 @@ def fit_scalers(df: DataFrame, series: Series, columns: Sequence[str]) -> Lookup
 
 def is_fitted(columns: Sequence[str]) -> Column:
     """Whether the series had a value in each of these columns."""
-    return count_true(F.isnull(f"{name}_min") for name in columns) == 0
+    return is_complete([f"{name}_min" for name in columns])
 
 
 def mean_of(name: str) -> Column:
@@ -49,15 +49,20 @@ def means_of(columns: Sequence[str]) -> dict[str, Column]:
     return {name: mean_of(name) for name in columns}
 
 
-def scaled(name: str, fill: bool = False) -> Column:
-    """A column on its fitted scale, not clipped to [0, 1]. With ``fill``, gaps take the mean."""
-    value = F.coalesce(name, mean_of(name)) if fill else F.col(name)
+def or_mean(name: str) -> Column:
+    """A column with its gaps filled by the fitted mean."""
+    return F.coalesce(name, mean_of(name))
+
+
+def scaled(name: str, value: Column | None = None) -> Column:
+    """A column, or a ``value`` in its units, on the fitted scale; not clipped to [0, 1]."""
+    value = F.col(name) if value is None else value
     return (value - F.col(f"{name}_min")) / F.col(f"{name}_range")
 
 
-def scaled_in_sample(name: str, fill: bool = False) -> Column:
+def scaled_in_sample(name: str, value: Column | None = None) -> Column:
     """Like ``scaled``, for the fitted rows themselves: a range of mere rounding noise gives 0."""
-    return scaled(name, fill) * (F.col(f"{name}_range") >= NEGLIGIBLE).cast("int")
+    return scaled(name, value) * (F.col(f"{name}_range") >= NEGLIGIBLE).cast("int")
 
 
 def restored(name: str, value: Column) -> Column:
@@ -82,8 +87,7 @@ def fill_with_means(df: DataFrame, scalers: Lookup, columns: Sequence[str]) -> D
     return fill_gaps(scalers.attach(df), means_of(columns)).drop(*scalers.value_columns)
 
 
-def fill_and_scale(df: DataFrame, scalers: Lookup, columns: Sequence[str]) -> DataFrame:
-    """Mean-fill and scale the fitted rows in place. Series with an empty column drop out."""
-    rows = scalers.where(is_fitted(columns)).attach(df, "inner")
-    in_place = {name: scaled_in_sample(name, fill=True) for name in columns}
-    return rows.withColumns(in_place).drop(*scalers.value_columns)
+def fill_and_scale(fitted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mean-fill and scale rows by their attached scalers. Series with an empty column drop out."""
+    in_place = {name: scaled_in_sample(name, or_mean(name)) for name in columns}
+    return fitted.where(is_fitted(columns)).withColumns(in_place)

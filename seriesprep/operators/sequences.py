@@ -83,7 +83,7 @@ def cut_sequences(
     blocks = Blocks(df, series, back=length)
     day = F.to_date(series.time)
     follows = F.datediff(day, F.lag(day).over(blocks.window)) == 1
-    rows = blocks.spread(df).withColumn("_follows", follows)
+    rows = blocks.rows.withColumn("_follows", follows)
     rows = rows.withColumn("is_daily", F.min("_follows").over(last_rows(blocks.window, length)))
     rows = with_sequences(rows, blocks.window, series, step, label, length)
     return select_sequences(blocks.gather(rows), series, "is_daily")
@@ -95,9 +95,9 @@ def training_sequences(df: DataFrame, series: Series, length: int = SEQUENCE_LEN
     Only the raw columns are shuffled, once. The wide steps are built and cut behind that shuffle.
     """
     series = series.measured(df)
-    blocks = Blocks(df, series, back=warm_up_rows() + length)
-    rows = blocks.spread(fill_and_scale(df, fit_scalers(df, series, KEY_FEATURES), KEY_FEATURES))
-    steps = _warm_steps(rows, blocks.window)
+    scalers = fit_scalers(df, series, KEY_FEATURES)
+    blocks = Blocks(df, series, back=warm_up_rows() + length, lookups=[scalers])
+    steps = _warm_steps(blocks.rows, blocks.window)
     rows = with_sequences(steps, blocks.window, series, step_columns(steps), length=length)
     return select_sequences(blocks.gather(rows), series)
 
@@ -107,8 +107,7 @@ def newest_sequences(df: DataFrame, series: Series, length: int = SEQUENCE_LENGT
     newest_first = [F.desc(name) for name in series.order]
     tail = top_rows(df, series.keys, newest_first, warm_up_rows() + length, "_age")
     window = Window.partitionBy(*series.keys).orderBy(F.desc("_age"))
-    rows = fill_and_scale(tail, fit_scalers(df, series, KEY_FEATURES), KEY_FEATURES)
-    steps = _warm_steps(rows, window)
+    steps = _warm_steps(fit_scalers(df, series, KEY_FEATURES).attach(tail), window)
     names = step_columns(steps)
     sequence = F.collect_list(F.array(*names)).over(last_rows(window, length))
     runs = steps.select(
@@ -120,9 +119,9 @@ def newest_sequences(df: DataFrame, series: Series, length: int = SEQUENCE_LENGT
     return runs.where(F.array_size("sequence") == length)
 
 
-def _warm_steps(scaled: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the derived columns of a step, and drop the rows that come too early to have them."""
-    numbered = scaled.withColumn("_row", F.row_number().over(window))
+def _warm_steps(fitted: DataFrame, window: WindowSpec) -> DataFrame:
+    """The columns of a step, without the rows that come too early to have them all."""
+    numbered = fill_and_scale(fitted, KEY_FEATURES).withColumn("_row", F.row_number().over(window))
     rows = with_rolling(numbered, window, KEY_FEATURES)
     rows = rows.withColumn("pressure_trend", change(F.col("p"), window))
     return rows.where(F.col("_row") > warm_up_rows())

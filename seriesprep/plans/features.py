@@ -86,7 +86,7 @@ def past_fitted_features(
     return fitted.select(
         *ARCHIVE_SERIES.identity,
         in_period.alias("in_fit_period"),
-        *(scaling.scaled(name, fill=True).alias(f"{name}_scaled") for name in KEY_FEATURES),
+        *(scaling.scaled(c, scaling.or_mean(c)).alias(f"{c}_scaled") for c in KEY_FEATURES),
         features.is_extreme_rain().alias("is_extreme_rain"),
     )
 

@@ -52,15 +52,14 @@ def yearly_rain_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive, rain = read_archive(spark, data_dir, [RAIN]), F.col(RAIN)
     series = ARCHIVE_SERIES.measured(archive)
-    fitted = features.fit_features(archive, series, []).attach(archive)
-    blocks = Blocks(archive, series, back=RECENT_ROWS - 1)
-    rows = blocks.spread(fitted.withColumn("_extreme", features.is_extreme_rain()))
-    rows = rows.withColumn("_recent", trailing_sum(rain, blocks.window, RECENT_ROWS))
+    threshold = features.fit_features(archive, series, [])
+    blocks = Blocks(archive, series, back=RECENT_ROWS - 1, lookups=[threshold])
+    rows = blocks.rows.withColumn("_recent", trailing_sum(rain, blocks.window, RECENT_ROWS))
     rows = blocks.gather(blocks.with_totals(rows, streaks.streak_totals()))
     return rows.groupBy(STATION, F.year("obs_time").alias("year")).agg(
         F.count_if(rain > 0).alias("n_wet"),
         F.zeroifnull(F.sum(clamp_negative(rain))).alias("prcp_total"),
-        F.sum("_extreme").alias("n_extreme"),
+        F.sum(features.is_extreme_rain()).alias("n_extreme"),
         F.max("_recent").alias(f"max_sum_{RECENT_ROWS}"),
         F.max(streaks.WET_STREAK).alias("max_wet_streak"),
         F.max(streaks.DRY_STREAK).alias("max_dry_streak"),

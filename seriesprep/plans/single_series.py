@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesprep.functions.frames import change
 from seriesprep.operators import outliers, rolling, scaling, sequences
-from seriesprep.operators.blocks import over_frames
+from seriesprep.operators.blocks import Blocks
 from seriesprep.operators.columns import nan_to_null
 from seriesprep.series import Series
 from seriesprep.sources.tables import read_stored
@@ -28,15 +28,11 @@ def _read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means, deviations and trends of the series, and its change from row to row."""
-
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        rolled = rolling.with_rolling(rows, window, ["value"])
-        unprefixed = rolled.toDF(*(name.removeprefix("value_") for name in rolled.columns))
-        return unprefixed.withColumn("value_change", change(F.col("value"), window))
-
-    events = _read_events(spark, data_dir)
-    features = over_frames(events, EVENT_SERIES, compute, back=rolling.warm_up_rows())
-    return features.drop("_stored_at")
+    blocks = Blocks(_read_events(spark, data_dir), EVENT_SERIES, back=rolling.warm_up_rows())
+    rolled = rolling.with_rolling(blocks.rows, blocks.window, ["value"])
+    unprefixed = rolled.toDF(*(name.removeprefix("value_") for name in rolled.columns))
+    features = unprefixed.withColumn("value_change", change(F.col("value"), blocks.window))
+    return blocks.gather(features).drop("_stored_at")
 
 
 def single_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ class OrderedFeedJob(StreamJob):
             return is_above(horizon, F.lead("obs_time", n_later).over(blocks.window))
 
         states = {"_settled": is_final(self.ahead), "_spent": is_final(self.ahead + self.back)}
-        computed = self.compute(blocks.spread(rows).withColumns(states), blocks)
+        computed = self.compute(blocks.rows.withColumns(states), blocks)
         return materialize(blocks.gather(computed))
 
 
@@ -152,7 +152,7 @@ class OutlierRepair(OrderedFeedJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         readings = messages.select(*LIVE_SERIES.identity, *PREDICTORS)
-        flagged = outliers.flag_outliers(readings, self._fences, PREDICTORS)
+        flagged = outliers.with_flags(self._fences.attach(readings), PREDICTORS)
         original = F.struct(*flagged.drop(*LIVE_SERIES.identity).columns)
         return flagged.select(*LIVE_SERIES.identity, original.alias("_original"))
 
@@ -176,7 +176,7 @@ class LiveSequences(OrderedFeedJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         fitted = self._scalers.where(scaling.is_fitted(KEY_FEATURES)).attach(messages, "inner")
-        values = (scaling.scaled(name, fill=True).alias(name) for name in KEY_FEATURES)
+        values = (scaling.scaled(name, scaling.or_mean(name)).alias(name) for name in KEY_FEATURES)
         return fitted.select(*LIVE_SERIES.identity, *values)
 
     def compute(self, rows: DataFrame, blocks: Blocks) -> DataFrame:

@@ -1,5 +1,7 @@
 """Windows over blocks equal plain windows, and no block is large."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from seriesprep.operators.blocks import (
     with_frame_columns,
     with_running_totals,
 )
+from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.skew import TASK_ROWS_SETTING
 from tests.comparison import assert_same_rows
-from tests.support import configured, plan_of
+from tests.support import NO_BROADCASTS, configured, plan_of
 
 KEYED = Series(("site",), "time", ("id",))
 KEYLESS = Series((), "time", ("id",))
@@ -51,7 +54,7 @@ def test_frames_over_blocks_equal_the_plain_window(spark, series, n_rows, task_r
 def test_no_block_exceeds_a_task_and_few_rows_are_copied(spark, series):
     rows = skewed(spark, 60_000)
     with configured(spark, {TASK_ROWS_SETTING: "4000"}):
-        spread = Blocks(rows, series, back=27).spread(rows)
+        spread = Blocks(rows, series, back=27).rows
     sizes = [row["count"] for row in spread.groupBy(*series.keys, "_block").count().collect()]
     assert max(sizes) <= 4000
     assert sum(sizes) <= 1.2 * 60_000
@@ -72,6 +75,19 @@ def test_running_totals_continue_across_blocks(spark, task_rows):
     assert len(found) == 900
 
 
+@pytest.mark.parametrize("series", [KEYED, KEYLESS], ids=["keyed", "keyless"])
+@pytest.mark.parametrize("task_rows", [16, 10_000])
+def test_large_lookups_meet_the_rows_without_another_shuffle(spark, series, task_rows):
+    rows, keys = skewed(spark, 900).withColumn("month", F.month("time")), [*series.keys, "month"]
+    means = Lookup.of(rows.groupBy(*keys).agg(F.avg("x").alias("mean")), keys).materialized()
+    expected = means.attach(rows).toArrow()
+    with configured(spark, NO_BROADCASTS | {TASK_ROWS_SETTING: str(task_rows)}):
+        blocks = Blocks(rows, series, back=1, lookups=[means])
+        assert_same_rows(blocks.gather(blocks.rows), expected)
+        plan = plan_of(blocks.rows.withColumn("before", F.lag("mean").over(blocks.window)))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_hash", "_to_hash"]
+
+
 def test_short_series_take_one_shuffle_and_no_join(spark):
     plan = plan_of(with_frame_columns(skewed(spark, 500), KEYED, neighbours, back=5, ahead=3))
     assert plan.count("Exchange") == 1

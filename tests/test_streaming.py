@@ -139,7 +139,7 @@ def test_repairs_wait_for_the_messages_after_them(spark, odd_dir, timely, replay
 
 def test_sequences_span_batches(spark, odd_dir, timely, replay):
     scalers = scaling.fit_scalers(read_archive(spark, odd_dir), ARCHIVE_SERIES, KEY_FEATURES)
-    in_place = {name: scaling.scaled(name, fill=True) for name in KEY_FEATURES}
+    in_place = {name: scaling.scaled(name, scaling.or_mean(name)) for name in KEY_FEATURES}
     scaled = scalers.attach(timely).withColumns(in_place)
     expected = sequences.cut_sequences(scaled.dropna(), LIVE_SERIES, KEY_FEATURES)
     assert_same_rows(replay("sequences").result(), expected.drop("is_daily"))
