@@ -55,6 +55,11 @@ def calendar_columns(time: Column, labels: Sequence[str] = SEASON_LABELS) -> dic
     }
 
 
+def is_negative(rain: Column) -> Column:
+    """Whether a rainfall is below 0; missing rain is not."""
+    return F.coalesce(rain < 0, F.lit(False))
+
+
 def clamp_negative(rain: Column) -> Column:
     """Negative rainfall as 0; null stays null."""
     return F.when(rain < 0, 0.0).otherwise(rain)

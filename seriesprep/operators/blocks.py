@@ -48,12 +48,11 @@ class Blocks:
     ):
         self._series = series = series.measured(df)
         self._keys = series.keys or ("_series",)
-        self._cuts, self._placed, self._block_keys = None, df, self._keys
-        if series.sizes.has_hot_group or not series.keys:
+        self._cuts, self._placed, self._block_keys = None, self._keyed(df, series.time), self._keys
+        if series.sizes.has_hot_group:
             sampled = self._keyed(df if same_rows_as is None else same_rows_as, series.time)
             self._cuts = Cuts(sampled, replace(series, keys=self._keys), back, ahead)
-            self._placed = self._cuts.place(self._keyed(df, series.time))
-            self._block_keys = (*self._keys, "_block")
+            self._placed, self._block_keys = self._cuts.place(self._placed), (*self._keys, "_block")
 
         # Null-safe join keys match no partitioning, so large lookups meet the rows by a hash.
         hashed = {} if all(lookup.is_small for lookup in lookups) else {"_hash": self._block_hash()}

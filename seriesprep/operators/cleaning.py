@@ -20,7 +20,6 @@ from seriesprep.operators.columns import (
 from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.streaks import DRY_STREAK, WET_STREAK, streak_totals
 from seriesprep.series import Series
-from seriesprep.session import concurrently
 from seriesprep.weather import RAIN
 
 ADDED_COLUMNS = (
@@ -52,21 +51,18 @@ class Limits:
         monthly = climate.fit_climate(df, series, *(["fence"] if fences_only else []))
         return cls(columns, outliers.fit_fences(df, series, columns), monthly)
 
-    def materialized(self) -> Limits:
-        """These limits computed once, for use by several queries."""
-        spark = self.fences.table.sparkSession
-        fits = concurrently(spark, self.fences.materialized, self.climate.materialized)
-        return Limits(self.columns, *fits)
-
     def attach(self, df: DataFrame, series: Series) -> DataFrame:
         """Give each row its fences and its month's climate."""
         return climate.attach_climate(self.fences.attach(df), series, self.climate)
 
 
-def clean(df: DataFrame, series: Series, limits: Limits | None = None) -> DataFrame:
+def clean(
+    df: DataFrame, series: Series, limits: Limits | None = None, keep_flags: bool = False
+) -> DataFrame:
     """Repair the outliers of every measurement but rainfall, and add the ``ADDED_COLUMNS``.
 
-    Negative rainfall counts as 0 in the search for extremes and is otherwise left as it is.
+    Negative rainfall counts as 0 in the search for extremes and is otherwise left as it is. With
+    ``keep_flags``, a flag ``<column>_is_outlier`` shows which cells were repaired.
     """
     require_columns(df, series.time, RAIN)
     series = series.measured(df)
@@ -82,7 +78,8 @@ def clean(df: DataFrame, series: Series, limits: Limits | None = None) -> DataFr
     )
     rows = outliers.with_repairs(rows, blocks.window, limits.columns)
     rows = blocks.with_totals(rows, streak_totals())
-    return blocks.gather(rows).select(*df.columns, *ADDED_COLUMNS)
+    flags = outliers.flag_names(limits.columns) if keep_flags else []
+    return blocks.gather(rows).select(*df.columns, *ADDED_COLUMNS, *flags)
 
 
 def count_violations(df: DataFrame, series: Series, limits: Limits) -> DataFrame:

@@ -42,24 +42,25 @@ def is_outlier(name: str) -> Column:
     return is_outside(F.col(name), *fences_of(name))
 
 
+def flag_names(columns: Sequence[str]) -> list[str]:
+    """The names of the flags that mark each column's outliers."""
+    return [f"{name}_is_outlier" for name in columns]
+
+
 def with_flags(fenced: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column's attached fences by the flag ``<column>_is_outlier``."""
-    flags = {f"{name}_is_outlier": is_outlier(name) for name in columns}
-    return fenced.withColumns(flags).drop(*chain.from_iterable(map(fences_of, columns)))
+    """Replace each column's attached fences by its flag, and count the flags in ``n_outliers``."""
+    flags = dict(zip(flag_names(columns), map(is_outlier, columns), strict=True))
+    flagged = fenced.withColumns(flags).withColumn("n_outliers", count_true(map(F.col, flags)))
+    return flagged.drop(*chain.from_iterable(map(fences_of, columns)))
 
 
 def with_repairs(flagged: DataFrame, window: WindowSpec, columns: Sequence[str]) -> DataFrame:
-    """Replace flagged cells by the median of the original values around them.
-
-    The flags give way to their count, ``n_outliers``.
-    """
-    flags = {name: F.col(f"{name}_is_outlier") for name in columns}
+    """Replace flagged cells by the median of the original values around them."""
     repaired = {
-        name: F.when(flag, centred_median(F.col(name), window)).otherwise(F.col(name))
-        for name, flag in flags.items()
+        name: F.when(F.col(flag), centred_median(F.col(name), window)).otherwise(F.col(name))
+        for name, flag in zip(columns, flag_names(columns), strict=True)
     }
-    counted = flagged.withColumns(repaired | {"n_outliers": count_true(flags.values())})
-    return counted.drop(*flags.values())
+    return flagged.withColumns(repaired)
 
 
 def repair_outliers(
@@ -69,7 +70,8 @@ def repair_outliers(
     series = series.measured(df)
     fences = fences or fit_fences(df, series, columns)
     blocks = Blocks(df, series, MEDIAN_REACH, MEDIAN_REACH, [fences])
-    return blocks.gather(with_repairs(with_flags(blocks.rows, columns), blocks.window, columns))
+    repaired = with_repairs(with_flags(blocks.rows, columns), blocks.window, columns)
+    return blocks.gather(repaired).drop(*flag_names(columns))
 
 
 def audit_repairs(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:

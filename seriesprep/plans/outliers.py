@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesprep.functions.statistics import is_above
-from seriesprep.functions.weather import clamp_negative
+from seriesprep.functions.weather import clamp_negative, is_negative
 from seriesprep.operators import climate, outliers
 from seriesprep.operators.cleaning import Limits, count_violations
 from seriesprep.sources.tables import read_archive
@@ -26,7 +25,7 @@ def clamped_rain_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(
         *ARCHIVE_SERIES.identity,
         clamp_negative(F.col(RAIN)).alias("prcp_clamped"),
-        is_above(F.lit(0), F.col(RAIN)).alias("was_negative"),
+        is_negative(F.col(RAIN)).alias("was_negative"),
         "fence",
         "is_extreme_rainfall",
     )

@@ -31,7 +31,7 @@ class Snapshot:
 
     def __init__(self, parent: Folder, name: str):
         self.folder = parent / name
-        self._claim = f"_{self.folder.name}.claim"
+        self._claim = f"_claims/{self.folder.name}"
 
     @property
     def is_started(self) -> bool:

@@ -81,9 +81,9 @@ class OrderedFeedJob(StreamJob):
         horizon = batch.agg(newest.cast("string")).first()[0]
 
         checked = batch.withColumn("reason", _reason_to_set_aside(old_horizon))
-        unusable = checked.dropna(subset="reason")
+        unusable, usable = checked.dropna(subset="reason"), checked.where(F.isnull("reason"))
         self.set_aside.append_new(unusable, ["message_id"], "received_at", batch_id)
-        rows = self.prepare(checked.where(F.isnull("reason"))).withColumn("_published", F.lit(False))
+        rows = self.prepare(usable).withColumn("_published", F.lit(False))
         if earlier:
             rows = rows.unionByName(earlier.read().select(*rows.columns))
 

@@ -94,7 +94,7 @@ def test_short_series_take_one_shuffle_and_no_join(spark):
     assert "Join" not in plan
 
 
-def test_a_series_without_keys_is_not_moved_into_one_partition(spark):
+def test_a_long_series_without_keys_is_not_moved_into_one_partition(spark, as_if_huge):
     plan = plan_of(with_frame_columns(skewed(spark, 500), KEYLESS, neighbours, back=5, ahead=3))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SinglePartition" not in plan
