@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesprep.functions import weather
-from seriesprep.functions.frames import change, trailing_count
+from seriesprep.functions.frames import change, last_rows, trailing_count
+from seriesprep.functions.missing import is_complete
 from seriesprep.functions.statistics import correlation, is_above, rounded
 from seriesprep.operators import rolling
 from seriesprep.operators.blocks import Blocks, with_frame_columns
@@ -149,11 +150,12 @@ def build_features(
     blocks = Blocks(with_history, series, back=reach, lookups=[fit], same_rows_as=df)
     patterns = pattern_columns(blocks.window) | _stability() if _has_patterns(df) else {}
     rows = _scale(blocks.rows, key_features, settings)
-    rows = rows.withColumns(_recent_rain(blocks.window) | patterns)
+    n_complete = F.count_if(is_complete(key_features)).over(last_rows(blocks.window, reach + 1))
+    rows = rows.withColumns(_recent_rain(blocks.window) | patterns | {"_n_complete": n_complete})
     rows = blocks.gather(rolling.with_rolling(rows, blocks.window, key_features, sizes))
 
-    longest_trends = [rolling.rolling_names(name, max(sizes))[-1] for name in key_features]
-    complete = rows.dropna(subset=[series.time, "rain_days", *longest_trends])
+    # A filter on the statistics themselves would make Spark infer thousands of constraints.
+    complete = rows.where((F.col("_n_complete") > reach) & F.isnotnull(series.time))
     calendar = weather.calendar_columns(F.col(series.time), settings.season_labels)
     layout = [*df.columns, *calendar, *_derived_names(df, key_features, sizes)]
     return complete.withColumns(calendar | _products(df)).select(*dict.fromkeys(layout))

@@ -133,6 +133,14 @@ def test_rain_alone_is_enough_for_a_feature_table(spark):
     assert "pressure_trend" not in table.columns
 
 
+def test_rows_whose_frames_hold_a_gap_are_dropped(spark):
+    readings = random_weather(70, ["t"])
+    readings["t"] = [None if day == 30 else value for day, value in enumerate(readings["t"])]
+    table = build_features(one_station(spark, **readings), ARCHIVE_SERIES)
+    assert values(table.dropna(), "obs_id") == [27, 28, 29, *range(58, 70)]
+    assert table.count() == 15
+
+
 def test_a_stuck_sensor_gets_no_weight_and_removes_no_row(spark):
     rows = one_station(spark, **random_weather(30) | {"u": [55] * 30})
     assert values(build_features(rows, ARCHIVE_SERIES), "u_weighted") == [0, 0, 0]
