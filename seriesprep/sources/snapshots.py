@@ -61,7 +61,7 @@ class Snapshot:
         Set ``free_text`` for CSV whose values may hold line breaks.
         """
         if not self.is_started:
-            if self.folder.parent.contains(self.folder.name):
+            if self.folder.parent.contains(self.folder.name) and not self.is_finished:
                 raise FileExistsError(f"{self.folder.path} exists and is not a snapshot")
             self.folder.parent.write_text(self._claim, "")
         if partition_by:

@@ -2,10 +2,13 @@
 
 import pytest
 
+from seriesprep import Series
 from seriesprep.operators import climate, outliers, profile, streaks
 from seriesprep.operators.cleaning import Limits, clean, count_violations
+from seriesprep.sources.tables import read_archive
 from seriesprep.weather import ARCHIVE_SERIES
-from tests.support import one_station, rows_of, values
+from tests.comparison import assert_same_rows
+from tests.support import AS_IF_HUGE, configured, one_station, rows_of, values
 
 SPIKY = [10, 11, None, 100, 12, 13, 11, 12, 10, -50]
 SHOWERS = [0, 2, 3, None, 1, 0, 0, -1, 0, 5]
@@ -76,6 +79,14 @@ def test_limits_of_one_period_apply_to_another(spark):
     assert rows_of(counts) == [("prcp", 4, 1, 2), ("t", 3, 0, 1)]
 
 
+def test_a_long_series_without_keys_is_cleaned_like_a_short_one(spark, odd_dir):
+    rows, series = read_archive(spark, odd_dir, ["t", "prcp"]), Series((), "obs_time", ("obs_id",))
+    rows = rows.drop("station_id")
+    whole = clean(rows, series).toArrow()
+    with configured(spark, AS_IF_HUGE):
+        assert_same_rows(clean(rows, series), whole)
+
+
 @pytest.mark.parametrize("column", ["obs_time", "prcp"])
 def test_cleaning_refuses_input_without_time_or_rain(spark, column):
     with pytest.raises(ValueError, match=column):
