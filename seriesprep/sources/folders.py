@@ -74,9 +74,13 @@ class Folder:
         """Write a new small JSON file that is either there in full or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_json(draft, content)
-        file_system, target = self._locate(name)
-        if not file_system.rename(self._locate(draft)[1], target):
-            raise OSError(f"could not publish {name} in {self.path}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file of this folder a name that is not yet taken."""
+        file_system, target = self._locate(new_name)
+        if not file_system.rename(self._locate(name)[1], target):
+            raise OSError(f"could not publish {new_name} in {self.path}")
 
     def _matches(self, pattern: str) -> list:
         file_system, path = self._locate(pattern)
@@ -85,3 +89,23 @@ class Folder:
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path((self / name).path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolders:
+    """Hands out folders under names that nobody else has, and can remove those and no others."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def new(self, parent: Folder, prefix: str) -> Folder:
+        """A folder below ``parent`` that does not exist yet."""
+        folder = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(folder.path)
+        return folder
+
+    def discard(self, folder: Folder) -> None:
+        """Remove ``folder`` if it came from ``new``; any other is left as it is."""
+        if folder.path in self._made:
+            file_system, path = folder.parent._locate(folder.name)
+            file_system.delete(path, True)
+            self._made.remove(folder.path)
