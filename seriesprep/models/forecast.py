@@ -7,6 +7,7 @@ will rain, and a Poisson one for how much. They know no station, so new stations
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -15,49 +16,72 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesprep.functions.frames import change, last_rows
-from seriesprep.functions.statistics import NEGLIGIBLE, clip
+from seriesprep.functions.statistics import (
+    EXTREME_REACH,
+    NEGLIGIBLE,
+    QUARTILES,
+    clip,
+    lower_fence,
+    upper_fence,
+)
+from seriesprep.functions.weather import clamp_negative
 from seriesprep.operators.blocks import with_frame_columns
 from seriesprep.operators.columns import aliased
+from seriesprep.operators.quantiles import Quantiles, aggregate_with_quantiles
 from seriesprep.series import Series
 from seriesprep.session import materialize
 from seriesprep.sources.folders import Folder
-from seriesprep.weather import RAIN, SEQUENCE_LENGTH
-
-# Readings are held within these ranges, so that error codes such as 999.9 cannot sway a model.
-PLAUSIBLE = {
-    "t": (-60.0, 60.0),
-    "u": (0.0, 100.0),
-    "p": (720.0, 800.0),
-    "ff10": (0.0, 25.0),
-    "prcp": (0.0, 200.0),
-}
-_PRESSURE_SWING = 15.0
+from seriesprep.weather import PREDICTORS, RAIN, SEQUENCE_LENGTH
+
+Ranges = Mapping[str, Sequence[float]]
+
+# Changes of pressure are held within this share of its range.
+_SWING_SHARE = 0.25
+_OPEN = (-math.inf, math.inf)
 _SHORT_FRAME = 3
 _MODEL_FILE = "model.json"
 
 
-def with_signals(df: DataFrame, series: Series) -> DataFrame:
+def fit_ranges(df: DataFrame) -> Ranges:
+    """Each predictor's plausible range in its own units: three IQR beyond the table's quartiles.
+
+    A predictor whose quartiles coincide gets none, since that would make it a constant.
+    """
+    wanted = {name: Quantiles(F.col(name), QUARTILES) for name in PREDICTORS}
+    fences = (
+        F.array(lower_fence(F.col(name), EXTREME_REACH), upper_fence(F.col(name), EXTREME_REACH))
+        for name in PREDICTORS
+    )
+    found = aggregate_with_quantiles(df, (), wanted).select(*fences).first()
+    return {name: ends for name, ends in zip(PREDICTORS, found) if ends[0] != ends[1]}
+
+
+def with_signals(df: DataFrame, series: Series, ranges: Ranges) -> DataFrame:
     """Add to complete rows their ``signals``, ``has_history`` and ``next_prcp``.
 
     The signals use a row and up to 13 before it; ``has_history`` says that all 13 are there.
+    Predictors are held within their ``ranges``, so that error codes such as 999.9 cannot sway a
+    model. Rain is the signal and has no upper limit; negative rain counts as none.
     """
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         return {
-            "signals": F.struct(*aliased(_signals(window))),
+            "signals": F.struct(*aliased(_signals(window, ranges))),
             "has_history": F.row_number().over(window) >= SEQUENCE_LENGTH,
             "next_prcp": F.lead(RAIN).over(window),
         }
 
-    held = df.withColumns({f"_{c}": clip(F.col(c), *limits) for c, limits in PLAUSIBLE.items()})
-    held = held.withColumns({"_wet": (F.col(RAIN) > 0).cast("double"), "_log": F.log1p("_prcp")})
+    rain = clamp_negative(F.col(RAIN))
+    held = df.withColumns({f"_{c}": clip(F.col(c), *ranges.get(c, _OPEN)) for c in PREDICTORS})
+    held = held.withColumns({"_wet": (rain > 0).cast("double"), "_log": F.log1p(rain)})
     rows = with_frame_columns(held, series, columns, back=SEQUENCE_LENGTH - 1, ahead=1)
     return rows.select(*df.columns, "signals", "has_history", "next_prcp")
 
 
-def _signals(window: WindowSpec) -> dict[str, Column]:
+def _signals(window: WindowSpec, ranges: Ranges) -> dict[str, Column]:
     short, long = last_rows(window, _SHORT_FRAME), last_rows(window, SEQUENCE_LENGTH)
-    pressure, swing = F.col("_p"), (-_PRESSURE_SWING, _PRESSURE_SWING)
+    pressure, (lowest, highest) = F.col("_p"), ranges.get("p", _OPEN)
+    swing = _SWING_SHARE * (lowest - highest), _SWING_SHARE * (highest - lowest)
     return {
         "temperature": F.col("_t"),
         "wind": F.col("_ff10"),
@@ -78,21 +102,25 @@ def _signals(window: WindowSpec) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class RainModel:
-    """A fitted model: per signal its ``centre``, ``scale`` and ``weight``."""
+    """A fitted model: per signal its ``centre``, ``scale`` and ``weight``.
+
+    ``ranges`` are those that its examples' signals were made with, and new rows need the same.
+    """
 
     family: str
+    ranges: Ranges
     intercept: float
     terms: dict[str, dict[str, float]]
 
     @classmethod
-    def fit_chance(cls, examples: DataFrame) -> RainModel:
+    def fit_chance(cls, examples: DataFrame, ranges: Ranges) -> RainModel:
         """Learn from rows ``with_signals`` whether the next row is wet."""
-        return cls._fit(examples, (F.col("next_prcp") > 0).cast("double"), "binomial")
+        return cls._fit(examples, (F.col("next_prcp") > 0).cast("double"), "binomial", ranges)
 
     @classmethod
-    def fit_amount(cls, examples: DataFrame) -> RainModel:
+    def fit_amount(cls, examples: DataFrame, ranges: Ranges) -> RainModel:
         """Learn from rows ``with_signals`` the next row's rainfall in millimetres."""
-        return cls._fit(examples, clip(F.col("next_prcp"), *PLAUSIBLE[RAIN]), "poisson")
+        return cls._fit(examples, clamp_negative(F.col("next_prcp")), "poisson", ranges)
 
     @classmethod
     def load(cls, folder: Folder) -> RainModel:
@@ -107,25 +135,23 @@ class RainModel:
         """The probability or the rainfall, for rows ``with_signals``."""
         effects = (_standard(name, term) * term["weight"] for name, term in self.terms.items())
         score = sum(effects, F.lit(self.intercept))
-        if self.family == "binomial":
-            return 1 / (1 + F.exp(-score))
-        return clip(F.exp(score), *PLAUSIBLE[RAIN])
+        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(score)
 
     @classmethod
-    def _fit(cls, examples: DataFrame, label: Column, family: str) -> RainModel:
+    def _fit(cls, examples: DataFrame, label: Column, family: str, ranges: Ranges) -> RainModel:
         labelled = materialize(examples.select("signals", label.alias("label")).dropna())
         names = labelled.schema["signals"].dataType.names
         spreads = (_centre_and_scale(F.col("signals")[name]) for name in names)
         outcome, *found = labelled.agg(_centre_and_scale(F.col("label")), *spreads).first()
         terms = {name: row.asDict() for name, row in zip(names, found) if row.scale > NEGLIGIBLE}
         if not terms or outcome.scale <= NEGLIGIBLE:
-            return cls(family, _constant_score(outcome.centre, family), {})
+            return cls(family, ranges, _constant_score(outcome.centre, family), {})
         vectors = array_to_vector(F.array(*(_standard(name, term) for name, term in terms.items())))
         estimator = GeneralizedLinearRegression(family=family, regParam=1e-6, tol=1e-3)
         fitted = estimator.fit(labelled.select(vectors.alias("features"), "label"))
         for term, weight in zip(terms.values(), fitted.coefficients, strict=True):
             term["weight"] = float(weight)
-        return cls(family, fitted.intercept, terms)
+        return cls(family, ranges, fitted.intercept, terms)
 
 
 def _centre_and_scale(value: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from seriesprep.models.forecast import RainModel, with_signals
+from seriesprep.models.forecast import RainModel, Ranges, fit_ranges, with_signals
 from seriesprep.models.least_squares import fit_per_group
 from seriesprep.operators.blocks import with_frame_columns
 from seriesprep.sources.folders import Folder
@@ -28,28 +28,35 @@ def next_rain_regression(spark: SparkSession, data_dir: str, min_pairs: int = 30
 
 
 def next_wet_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ranges: Ranges | None = None
 ) -> DataFrame:
-    """The chance that rain follows each live reading, from a saved model of the archive."""
+    """The chance that rain follows each live reading, from a saved model of the archive.
+
+    ``ranges`` gives predictors a lowest and a highest plausible value. By default they are fitted.
+    """
     output = Folder.for_output(spark, output_dir, "next_wet_classifier")
-    examples = with_signals(_complete_archive(spark, data_dir), ARCHIVE_SERIES)
-    RainModel.fit_chance(examples).save(output)
-    return _live_signals(spark, data_dir).select(
+    RainModel.fit_chance(*_examples(spark, data_dir, ranges)).save(output)
+    model = RainModel.load(output)
+    return _live_signals(spark, data_dir, model).select(
         *LIVE_SERIES.identity,
-        RainModel.load(output).prediction().alias("wet_probability"),
+        model.prediction().alias("wet_probability"),
         (F.col("next_prcp") > 0).alias("next_is_wet"),
     )
 
 
 def sequence_rain_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ranges: Ranges | None = None
 ) -> DataFrame:
-    """The rain expected after each run of 14 live readings, from a saved model of the archive."""
+    """The rain expected after each run of 14 live readings, from a saved model of the archive.
+
+    For ``ranges`` see ``next_wet_classifier``.
+    """
     output = Folder.for_output(spark, output_dir, "sequence_rain_forecast")
-    examples = with_signals(_complete_archive(spark, data_dir), ARCHIVE_SERIES)
-    RainModel.fit_amount(examples.where("has_history")).save(output)
-    forecast = RainModel.load(output).prediction().alias("forecast_prcp")
-    readings = _live_signals(spark, data_dir).where("has_history")
+    examples, ranges = _examples(spark, data_dir, ranges)
+    RainModel.fit_amount(examples.where("has_history"), ranges).save(output)
+    model = RainModel.load(output)
+    readings = _live_signals(spark, data_dir, model).where("has_history")
+    forecast = model.prediction().alias("forecast_prcp")
     return readings.select(*LIVE_SERIES.identity, forecast, "next_prcp")
 
 
@@ -57,5 +64,11 @@ def _complete_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, data_dir, KEY_FEATURES).dropna()
 
 
-def _live_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_signals(read_messages(spark, data_dir).dropna(), LIVE_SERIES)
+def _examples(spark: SparkSession, data_dir: str, given: Ranges | None) -> tuple[DataFrame, Ranges]:
+    archive = _complete_archive(spark, data_dir)
+    ranges = fit_ranges(archive) if given is None else given
+    return with_signals(archive, ARCHIVE_SERIES, ranges), ranges
+
+
+def _live_signals(spark: SparkSession, data_dir: str, model: RainModel) -> DataFrame:
+    return with_signals(read_messages(spark, data_dir).dropna(), LIVE_SERIES, model.ranges)

@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 
 from seriesprep.models.clusters import cluster
-from seriesprep.models.forecast import RainModel, with_signals
+from seriesprep.models.forecast import RainModel, fit_ranges, with_signals
 from seriesprep.models.least_squares import fit_per_group
 from seriesprep.plans import forecasting, rainfall
 from seriesprep.sources.tables import read_archive
 from seriesprep.weather import ARCHIVE_SERIES, KEY_FEATURES
 from tests import odd_tables
 from tests.comparison import assert_same_rows
-from tests.support import as_pandas, rows_of, stored, values
+from tests.support import as_pandas, one_station, rows_of, stored, values
 
 COLUMNS = list(KEY_FEATURES)
 
@@ -72,9 +72,24 @@ def test_the_rain_forecast_beats_the_mean_and_persistence_on_new_readings(spark,
     assert error(found.forecast_prcp) <= min(0.95 * error(usual), error(live.prcp))
 
 
+def test_very_heavy_rain_reaches_the_fit_and_the_forecast(spark):
+    rows = one_station(spark, **dict.fromkeys(COLUMNS, [1.0] * 5) | {"prcp": [350.0] * 5})
+    examples = with_signals(rows, ARCHIVE_SERIES, fit_ranges(rows))
+    model = RainModel.fit_amount(examples, {})
+    assert values(examples, model.prediction()) == pytest.approx([350] * 5)
+
+
+def test_ranges_follow_the_units_and_hold_back_error_codes(spark):
+    in_hectopascal = {"p": [1010.0, 1012, 1014, 1016, 9999.9]}
+    rows = one_station(spark, **dict.fromkeys(COLUMNS, [1.0] * 5) | in_hectopascal)
+    assert fit_ranges(rows) == {"p": [1000, 1028]}
+    signals = with_signals(rows, ARCHIVE_SERIES, fit_ranges(rows))
+    assert values(signals, "signals.pressure") == [1010, 1012, 1014, 1016, 1028]
+
+
 def test_signals_depend_on_no_later_row(spark, odd_dir):
     def signals(rows):
-        return with_signals(rows, ARCHIVE_SERIES).select("obs_id", "obs_time", "signals.*")
+        return with_signals(rows, ARCHIVE_SERIES, {}).select("obs_id", "obs_time", "signals.*")
 
     archive = read_archive(spark, odd_dir, COLUMNS).dropna()
     is_early = "to_date(obs_time) < '2023-11-01'"
@@ -84,8 +99,8 @@ def test_signals_depend_on_no_later_row(spark, odd_dir):
 @pytest.mark.parametrize("fit", [RainModel.fit_chance, RainModel.fit_amount])
 def test_a_dry_archive_gives_a_saved_model_that_expects_no_rain(spark, odd_dir, output, fit):
     dry = read_archive(spark, odd_dir, COLUMNS).dropna().where(f"station_id = {odd_tables.DRY}")
-    examples = with_signals(dry, ARCHIVE_SERIES)
-    model = fit(examples)
+    examples = with_signals(dry, ARCHIVE_SERIES, {})
+    model = fit(examples, {})
     model.save(output)
     assert RainModel.load(output) == model
     assert max(values(examples, model.prediction())) < 1e-6
