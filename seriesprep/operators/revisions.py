@@ -21,7 +21,12 @@ _VERSION = ("revised_at", "revision_id")
 def deciding_revisions(revisions: DataFrame) -> DataFrame:
     """The latest revision of each address. Revisions without a full address decide nothing."""
     addressed = revisions.dropna(subset=ADDRESS).fillna(False, subset="withdrawn")
-    return latest_rows(addressed, ADDRESS, _VERSION)
+    return latest_versions(addressed)
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per address: that of the latest revision, which outranks all unrevised rows."""
+    return latest_rows(rows, ADDRESS, _VERSION)
 
 
 def make_revisable(observations: DataFrame) -> DataFrame:

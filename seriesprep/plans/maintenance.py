@@ -1,8 +1,8 @@
 """Keeping stored tables current as downloads, corrections and new readings arrive.
 
 Each job creates its table on the first run and changes it from then on. Running a job again with
-the same input and output folder changes nothing. A table that is divided by ``period`` has only the
-touched periods rewritten.
+the same input and output folder changes nothing. A change writes little more than the rows that it
+changes, and a table is compacted one ``period`` at a time; see ``sources.keyed_tables``.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesprep.functions.missing import is_complete
-from seriesprep.functions.times import time_literal
+from seriesprep.functions.times import period_start, time_literal
 from seriesprep.operators import merge, revisions, rolling
 from seriesprep.operators.climate import monthly_statistics
 from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.merge import STATION_DAY
 from seriesprep.operators.profile import split_complete
-from seriesprep.operators.skew import top_rows
+from seriesprep.operators.skew import latest_rows, top_rows
+from seriesprep.series import Series
 from seriesprep.session import materialize
-from seriesprep.sources.changing_tables import AppendTable, PartitionedTable
+from seriesprep.sources.changing_tables import AppendTable
 from seriesprep.sources.folders import Folder
+from seriesprep.sources.keyed_tables import KeyedTable
 from seriesprep.sources.snapshots import Snapshot
 from seriesprep.sources.tables import read_archive, read_messages, read_table
 from seriesprep.weather import (
@@ -47,7 +49,8 @@ def upsert_daily_summaries(
     """One current summary per station and day, kept in ``current_summaries``.
 
     The rows received before ``first_load_before`` found the table, and the others are upserted into
-    it. Rows without a station or a valid day go to ``quarantine``.
+    it; loads may come in any order, or twice. Rows without a station or a valid day go to
+    ``quarantine``.
     """
     output = Folder.for_output(spark, output_dir, "upsert_daily_summaries")
     summaries = merge.with_parsed_day(read_table(spark, data_dir, "daily_summaries"), "time_text")
@@ -56,17 +59,13 @@ def upsert_daily_summaries(
 
     rows = placed.select(*STATION_DAY, "summary_id", *SUMMARY_MEASUREMENTS, "received_at")
     in_first_load = F.col("received_at") < time_literal(str(first_load_before))
-    table = PartitionedTable.by_period(output, "current_summaries", "obs_day", period)
+    by_day = period_start(F.col("obs_day"), period)
+    table = KeyedTable(output / "current_summaries", STATION_DAY, by_day, merge.current_summaries)
     table.create(merge.current_summaries(rows.where(in_first_load)))
-    upsert_summaries(table, rows.where(~in_first_load))
+    table.upsert(rows.where(~in_first_load))
     return table.read()
 
 
-def upsert_summaries(table: PartitionedTable, load: DataFrame) -> None:
-    """Merge one load into the table of current summaries; loads may come in any order, or twice."""
-    table.merge(load, lambda stored, new: merge.current_summaries(stored.unionByName(new)))
-
-
 def apply_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
@@ -76,7 +75,8 @@ def apply_revisions(
     rows this run inserted, updated and deleted.
     """
     output = Folder.for_output(spark, output_dir, "apply_revisions")
-    table = PartitionedTable.by_period(output, "archive", "obs_time", period)
+    by_time = period_start(F.col("obs_time"), period)
+    table = KeyedTable(output / "archive", revisions.ADDRESS, by_time, revisions.latest_versions)
     table.create(revisions.make_revisable(read_archive(spark, data_dir)))
 
     received = read_table(spark, data_dir, "obs_revisions")
@@ -86,7 +86,7 @@ def apply_revisions(
     touched = table.read(touched_by=received)
     pending = materialize(revisions.unapplied(revisions.deciding_revisions(received), touched))
     Snapshot(output, "change_counts").write(revisions.count_changes(touched, pending), "csv")
-    table.merge(pending, revisions.revise)
+    table.merge(pending)
     archive = revisions.visible_rows(table.read())
     leading = [*revisions.ADDRESS, "obs_id", "revision_id"]
     return archive.select(*leading, *archive.drop(*leading).columns)
@@ -98,26 +98,35 @@ def refresh_monthly_stats(
     """The monthly rain statistics after revisions, kept in ``monthly_stats``.
 
     Only the station months that revisions touch are recomputed; they are marked ``refreshed``, or
-    deleted if no row is left in them.
+    deleted if no row is left in them. Each remembers a digest of the revisions that it reflects, so
+    it is left alone until these change.
     """
     output = Folder.for_output(spark, output_dir, "refresh_monthly_stats")
-    archive = read_archive(spark, data_dir, [RAIN])
+    archive, month = read_archive(spark, data_dir, [RAIN]), F.month("obs_time")
+
+    def statistics(rows: DataFrame) -> DataFrame:
+        return monthly_statistics(rows, ARCHIVE_SERIES).drop("n_values")
 
-    def statistics(rows: DataFrame, refreshed: bool) -> DataFrame:
-        found = monthly_statistics(rows, ARCHIVE_SERIES).drop("n_values")
-        return found.withColumn("refreshed", F.lit(refreshed))
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, _STATION_MONTH, ["refresh_no"])
 
-    table = PartitionedTable(output, "monthly_stats", F.col("month"))
-    table.create(statistics(archive, refreshed=False))
+    table = KeyedTable(output / "monthly_stats", _STATION_MONTH, F.col("month"), newest)
+    unrevised = {"revisions_digest": F.lit(None).cast("long"), "refresh_no": F.lit(0)}
+    table.create(statistics(archive).withColumns(unrevised))
 
     received = read_table(spark, data_dir, "obs_revisions")
     deciding = materialize(revisions.deciding_revisions(received))
-    months = deciding.select(STATION, F.month("obs_time").alias("month")).distinct()
-    affected = Lookup.of(months, _STATION_MONTH).attach(archive, "semi", month=F.month("obs_time"))
-    revised = revisions.revise(revisions.make_revisable(affected), deciding)
-    fresh = statistics(revisions.visible_rows(revised), refreshed=True)
-    table.merge(months, lambda stored, keys: merge.replace_keys(stored, keys, fresh))
-    return table.read()
+    digest = F.bit_xor(F.xxhash64("revision_id")).alias("revisions_digest")
+    touched = deciding.groupBy(STATION, month.alias("month")).agg(digest)
+    outdated = materialize(touched.join(table.read(), touched.columns, "anti"))
+    if not outdated.isEmpty():
+        months = Lookup.of(outdated.select(*_STATION_MONTH), _STATION_MONTH)
+        rows, changes = (months.attach(each, "semi", month=month) for each in (archive, deciding))
+        revised = revisions.visible_rows(revisions.revise(revisions.make_revisable(rows), changes))
+        fresh = outdated.join(statistics(revised), list(_STATION_MONTH), "left")
+        table.merge(fresh.withColumn("refresh_no", F.lit(table.version)))
+    current = table.read().dropna(subset="n_rows")
+    return current.withColumn("refreshed", F.col("refresh_no") > 0).drop(*unrevised)
 
 
 def append_rolling_features(
@@ -125,18 +134,36 @@ def append_rolling_features(
 ) -> DataFrame:
     """Rolling features for the live messages, continuing each station's archived series.
 
-    Only the last 27 archived rows of a station take part. Messages that the table ``live_features``
-    does not hold yet are appended to it.
+    The first run stores each station's last 27 archived rows as ``archive_tails``, and later runs
+    never read the archive. Only messages that ``live_features`` lacks are computed and appended.
     """
     output = Folder.for_output(spark, output_dir, "append_rolling_features")
-    archive = read_archive(spark, data_dir, KEY_FEATURES)
-    newest_first = [F.desc(name) for name in ARCHIVE_SERIES.order]
-    tails = top_rows(archive, [STATION], newest_first, rolling.warm_up_rows(), "_age")
-    # Archived rows come without their time, which sorts them before every message.
-    context = tails.select(STATION, (-F.col("_age")).alias("message_id"), *KEY_FEATURES)
+    tails, table = Snapshot(output, "archive_tails"), AppendTable(output, "live_features")
+    if not tails.is_finished:
+        last_rows = _last_rows(read_archive(spark, data_dir, KEY_FEATURES), ARCHIVE_SERIES)
+        # Archived rows come without their time, which sorts them before every message.
+        tails.write(last_rows.select(STATION, (-F.col("_age")).alias("message_id"), *KEY_FEATURES))
+
     messages = read_messages(spark, data_dir)
-    rows = materialize(messages.unionByName(context, allowMissingColumns=True))
-    features = rolling.add_rolling(rows, LIVE_SERIES, KEY_FEATURES).dropna(subset="obs_time")
-    table = AppendTable(output, "live_features")
-    table.append_new(features.drop(*KEY_FEATURES), ["message_id"], "obs_time")
+    rows = messages.unionByName(tails.read(), allowMissingColumns=True)
+    if table.exists:
+        rows = _needed_for(messages.join(table.read(), "message_id", "anti"), rows)
+    rows = materialize(rows)
+    if not (table.exists and rows.isEmpty()):
+        features = rolling.add_rolling(rows, LIVE_SERIES, KEY_FEATURES).dropna(subset="obs_time")
+        table.append_new(features.drop(*KEY_FEATURES), ["message_id"], "obs_time")
     return table.read()
+
+
+def _needed_for(new: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each station's rows from its first new message on, and those that its frames reach."""
+    place = F.struct(*LIVE_SERIES.order)
+    firsts = materialize(new.groupBy(STATION).agg(F.min(place).alias("_first")))
+    rows = Lookup.of(firsts, [STATION]).attach(rows, "inner")
+    context = _last_rows(rows.where(place < F.col("_first")), LIVE_SERIES).drop("_age")
+    return rows.where(place >= F.col("_first")).unionByName(context).drop("_first")
+
+
+def _last_rows(rows: DataFrame, series: Series) -> DataFrame:
+    newest_first = [F.desc(name) for name in series.order]
+    return top_rows(rows, series.keys, newest_first, rolling.warm_up_rows(), "_age")

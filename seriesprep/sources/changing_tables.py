@@ -1,4 +1,4 @@
-"""Parquet tables that grow or change, kept as numbered snapshots.
+"""Parquet tables that grow, and state that is replaced, kept as numbered snapshots.
 
 A change never touches existing files: it writes a new snapshot, which counts once it is finished.
 So a table stays readable when a job stops, and running the job again completes the change. Each
@@ -7,37 +7,42 @@ table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesprep.functions.times import period_start
-from seriesprep.sources.folders import Folder
+from seriesprep.sources.folders import Folder, OwnFolders
 from seriesprep.sources.snapshots import Snapshot, UnfinishedSnapshot
 
 
 class Versions:
-    """The numbered snapshots in a folder."""
+    """The consecutively numbered snapshots in a folder.
 
-    def __init__(self, parent: Folder, name: str):
-        self.folder = parent / name
+    With ``keep``, a writer removes those that it wrote itself once that many newer ones exist.
+    """
+
+    def __init__(self, parent: Folder, name: str, keep: int | None = None):
+        self.folder, self._keep, self._own = parent / name, keep, OwnFolders()
+        self._first: int | None = None
+        self._next = 0
 
     def __getitem__(self, number: int) -> Snapshot:
         return Snapshot(self.folder, f"{number:010d}")
 
-    def finished(self, before: int | None = None) -> list[int]:
-        """The ascending numbers of the finished snapshots. Only the last can be unfinished."""
-        numbers = [int(name) for name in self.folder.file_names("[0-9]*")]
-        if numbers and not self[numbers[-1]].is_finished:
-            numbers.pop()
-        return [number for number in numbers if before is None or number < before]
+    def finished(self, before: int | None = None) -> range:
+        """The numbers of the finished snapshots. The folder is listed once, and then probed."""
+        if self._first is None and (names := self.folder.file_names("[0-9]*")):
+            self._first, self._next = int(names[0]), int(names[-1])
+        while self[self._next].is_finished:
+            self._next += 1
+        return range(self._first or 0, self._next if before is None else min(before, self._next))
 
     def next_number(self) -> int:
         """The number that follows the last finished snapshot."""
-        return max(self.finished(), default=-1) + 1
+        return self.finished().stop
 
     def latest(self, before: int | None = None) -> Snapshot | None:
         """The last finished snapshot, if there is one."""
@@ -53,125 +58,60 @@ class Versions:
 
     def write_once(self, rows: DataFrame, number: int, notes: dict[str, Any] | None = None) -> None:
         """Write snapshot ``number``, unless an earlier attempt finished it."""
-        if not self[number].is_finished:
-            self[number].write(rows, notes=notes)
+        if self[number].is_finished:
+            return
+        for path in self[number].paths if self._keep else ():
+            self._own.reserve(path)
+        self[number].write(rows, notes=notes)
+        for path in self[number - self._keep].paths if self._keep else ():
+            self._own.discard(path)
 
 
 class AppendTable:
-    """A table to which numbered batches are added, each exactly once."""
+    """A table to which numbered batches are added, each exactly once.
+
+    Rows may have a *stamp*: a time, never null, on which rows with equal keys agree. Each batch
+    notes the newest one so far, so a search for keys goes only as far back as their oldest stamp.
+    """
 
     def __init__(self, parent: Folder, name: str):
         self._batches = Versions(parent, name)
 
+    @property
+    def exists(self) -> bool:
+        """Whether a first batch has been finished."""
+        return bool(self._batches.finished())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those with a number below ``before``."""
         return self._read(self._batches.finished(before))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless it is there already."""
-        self._batches.write_once(rows, batch_id)
+    def append(self, rows: DataFrame, batch_id: int, newest: str | None = None) -> None:
+        """Store a batch, whose ``newest`` stamp is given as text, unless it is there already."""
+        earlier = self._batches.latest(before=batch_id)
+        newest = max(newest or "", earlier.notes.get("newest", "") if earlier else "")
+        self._batches.write_once(rows, batch_id, {"newest": newest})
+
+    def unseen(
+        self, rows: DataFrame, keys: Sequence[str], oldest: str | None, before: int | None = None
+    ) -> DataFrame:
+        """The rows whose keys no batch holds. ``oldest`` is their oldest stamp, or None."""
+        earlier = reversed(self._batches.finished(before)) if oldest else ()
+        recent = list(takewhile(lambda n: self._batches[n].notes["newest"] >= oldest, earlier))
+        if not recent:
+            return rows
+        return rows.join(self._read(recent), list(keys), "anti").select(*rows.columns)
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], stamp: str, batch_id: int | None = None
     ) -> DataFrame:
-        """Store one row for each key that no earlier batch holds, and give these rows.
-
-        ``stamp`` names a time, never null, on which rows with equal keys agree. Each batch notes
-        the newest one so far, so the search goes only as far back as the oldest of ``rows``.
-        """
+        """Store one row for each key that no earlier batch holds, and give these rows."""
         batch_id = self._batches.next_number() if batch_id is None else batch_id
-        earlier = self._batches.finished(before=batch_id)[::-1]
-        span = rows.agg(F.min(stamp).cast("string"), F.max(stamp).cast("string"))
-        oldest, newest = span.fillna("").first()
-
-        def newest_in(number: int) -> str:
-            return self._batches[number].notes["newest"]
-
-        new = rows.dropDuplicates(list(keys))
-        if oldest and (recent := list(takewhile(lambda n: newest_in(n) >= oldest, earlier))):
-            new = new.join(self._read(recent), list(keys), "anti").select(*rows.columns)
-        notes = {"newest": max([newest, *map(newest_in, earlier[:1])])}
-        self._batches.write_once(new, batch_id, notes)
+        oldest, newest = rows.agg(F.min(stamp).cast("string"), F.max(stamp).cast("string")).first()
+        new = self.unseen(rows.dropDuplicates(list(keys)), keys, oldest, batch_id)
+        self.append(new, batch_id, newest)
         return self._batches[batch_id].read()
 
-    def _read(self, batch_ids: list[int]) -> DataFrame:
+    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         paths = [self._batches[batch_id].folder.path for batch_id in batch_ids]
         return self._batches.current().reader().load(paths)
-
-
-class PartitionedTable:
-    """A table divided by ``partition``, in which a change rewrites only the partitions it touches.
-
-    ``partition`` gives a calendar period as a date or a number, never null, so there are few of
-    them. Each version's notes say which version holds the current files of each partition.
-    """
-
-    def __init__(self, parent: Folder, name: str, partition: Column):
-        self._versions = Versions(parent, name)
-        self._partition = partition.cast("string").alias("part")
-
-    @classmethod
-    def by_period(cls, parent: Folder, name: str, time: str, period: str) -> PartitionedTable:
-        """A table divided by the year, month or week of ``time``. The choice cannot be changed."""
-        return cls(parent, name, period_start(F.col(time), period))
-
-    @property
-    def exists(self) -> bool:
-        """Whether a first version has been finished."""
-        return bool(self._versions.finished())
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first version, unless there is one."""
-        if not self.exists:
-            self._write(rows, kept={}, batch_id=None)
-
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of the partitions in which ``touched_by`` has rows."""
-        return self._read(None if touched_by is None else self._partitions_of(touched_by))
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
-
-        A table that does not exist yet starts empty, with the columns of ``changes``. A stream
-        passes its ``batch_id``, and a batch that has been merged before is skipped.
-        """
-        if not self.exists:
-            self._write(combine(changes.limit(0), changes), {}, batch_id)
-            return
-        merged_id = self._versions.current().notes["batch_id"]
-        if batch_id is not None and merged_id is not None and batch_id <= merged_id:
-            return
-        if touched := self._partitions_of(changes):
-            kept = {part: held for part, held in self._holders().items() if part not in touched}
-            merged_id = merged_id if batch_id is None else batch_id
-            self._write(combine(self._read(touched), changes), kept, merged_id)
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return set(rows.agg(F.collect_set(self._partition)).first()[0])
-
-    def _holders(self) -> dict[str, int]:
-        number = self._versions.next_number() - 1
-        written = self._versions[number].folder.file_names("part=*")
-        own = {name.removeprefix("part="): number for name in written}
-        return self._versions[number].notes["kept"] | own
-
-    def _read(self, partitions: set[str] | None) -> DataFrame:
-        reader = self._versions.current().reader()
-        paths = [
-            (self._versions[number].folder / f"part={part}").path
-            for part, number in self._holders().items()
-            if partitions is None or part in partitions
-        ]
-        return reader.load(paths).drop("part")
-
-    def _write(self, rows: DataFrame, kept: dict[str, int], batch_id: int | None) -> None:
-        self._versions[self._versions.next_number()].write(
-            rows.select("*", self._partition),
-            partition_by=["part"],
-            notes={"kept": kept, "batch_id": batch_id},
-        )

@@ -92,19 +92,24 @@ class Folder:
 
 
 class OwnFolders:
-    """Hands out folders under names that nobody else has, and can remove those and no others."""
+    """Notes the paths that a job is about to create, and can remove those and no others."""
 
     def __init__(self) -> None:
         self._made: set[str] = set()
 
     def new(self, parent: Folder, prefix: str) -> Folder:
         """A folder below ``parent`` that does not exist yet."""
-        folder = parent / f"{prefix}-{uuid.uuid4().hex}"
-        self._made.add(folder.path)
+        return self.reserve(parent / f"{prefix}-{uuid.uuid4().hex}")
+
+    def reserve(self, folder: Folder) -> Folder:
+        """Note a folder or file as the job's own, unless something is there already."""
+        file_system, path = folder.parent._locate(folder.name)
+        if not file_system.exists(path):
+            self._made.add(folder.path)
         return folder
 
     def discard(self, folder: Folder) -> None:
-        """Remove ``folder`` if it came from ``new``; any other is left as it is."""
+        """Remove ``folder`` if it is the job's own; any other is left as it is."""
         if folder.path in self._made:
             file_system, path = folder.parent._locate(folder.name)
             file_system.delete(path, True)

@@ -33,6 +33,11 @@ class Snapshot:
         self.folder = parent / name
         self._claim = f"_claims/{self.folder.name}"
 
+    @property
+    def paths(self) -> tuple[Folder, Folder]:
+        """All that writing the snapshot creates: its folder and its claim."""
+        return self.folder, self.folder.parent / self._claim
+
     @property
     def is_started(self) -> bool:
         """Whether the writing of a snapshot has ever begun here."""

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesprep.functions.missing import count_missing
+from seriesprep.functions.times import period_start
 from seriesprep.functions.weather import clamp_negative
 from seriesprep.operators.cleaning import Limits, list_violations
 from seriesprep.operators.climate import fit_climate
 from seriesprep.operators.outliers import fit_fences
 from seriesprep.operators.skew import latest_rows
 from seriesprep.session import materialize
-from seriesprep.sources.changing_tables import AppendTable, PartitionedTable
+from seriesprep.sources.changing_tables import AppendTable
 from seriesprep.sources.folders import Folder
+from seriesprep.sources.keyed_tables import KeyedTable
 from seriesprep.sources.snapshots import fit_once
 from seriesprep.sources.uploads import parse_lines
 from seriesprep.streaming.job import StreamJob
@@ -61,13 +63,15 @@ class ReadingIngest(StreamJob):
 class UploadInbox(StreamJob):
     """Keeps the newest delivered line per station and time in ``readings``.
 
-    Its stream is that of ``read_delivery_folder``. Unusable lines go to ``quarantine``. A batch
-    rewrites each ``period`` that it has lines for.
+    Its stream is that of ``read_delivery_folder``. Unusable lines go to ``quarantine``.
     """
 
+    _ADDRESS, _VERSION = (STATION, "obs_time"), ("received_at", "file_id", "row_no")
+
     def __init__(self, output: Folder, period: str = "year"):
         super().__init__(output)
-        self.readings = PartitionedTable.by_period(output, "readings", "obs_time", period)
+        partition = period_start(F.col("obs_time"), period)
+        self.readings = KeyedTable(output / "readings", self._ADDRESS, partition, self._newest)
         self.quarantine = AppendTable(output, "quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,13 +82,12 @@ class UploadInbox(StreamJob):
         unusable = lines.dropna(subset="reason").select("file_id", "row_no", "reason", "raw_line")
         self.quarantine.append(unusable, batch_id)
 
-        address, version = [STATION, "obs_time"], ["received_at", "file_id", "row_no"]
-        usable = lines.where(F.isnull("reason")).select(*address, *version, *CORE_MEASUREMENTS)
-
-        def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return latest_rows(stored.unionByName(new), address, version)
+        columns = (*self._ADDRESS, *self._VERSION, *CORE_MEASUREMENTS)
+        usable = lines.where(F.isnull("reason")).select(*columns)
+        self.readings.merge(self._newest(usable), batch_id)
 
-        self.readings.merge(usable, keep_newest, batch_id)
+    def _newest(self, lines: DataFrame) -> DataFrame:
+        return latest_rows(lines, self._ADDRESS, self._VERSION)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("received_at", "row_no")

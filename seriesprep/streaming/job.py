@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seriesprep.sources.folders import Folder
 
+# A replayed batch needs the state before it; one more lets a reader finish.
+KEPT_STATES = 3
+
 
 class StreamJob(ABC):
     """A job whose tables and progress lie in ``output``. Starting it there again resumes it."""

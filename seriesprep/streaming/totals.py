@@ -1,7 +1,7 @@
 """Aggregates that stay exact however late their rows arrive.
 
-Each batch is reduced to partial totals, which are merged into the stored totals that they touch.
-Those are rewritten one ``period`` at a time, so a busy feed should choose a short one.
+Each batch is reduced to partial totals, and only those are written. They are added to the stored
+totals when the table is read or one of its periods is compacted.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from seriesprep.functions.missing import is_sparse
 from seriesprep.functions.times import period_start
 from seriesprep.operators.merge import STATION_DAY, with_parsed_day
 from seriesprep.operators.profile import missing_counts
-from seriesprep.sources.changing_tables import AppendTable, PartitionedTable
+from seriesprep.sources.changing_tables import AppendTable
 from seriesprep.sources.folders import Folder
+from seriesprep.sources.keyed_tables import KeyedTable
 from seriesprep.streaming.job import StreamJob
 from seriesprep.weather import KEY_FEATURES, LOAD_SPARSE_PERCENT, RAIN, STATION
 
@@ -33,16 +34,17 @@ class DailyRollup(StreamJob):
 
     def __init__(self, output: Folder, period: str = "year"):
         super().__init__(output)
-        self.days = PartitionedTable.by_period(output, "days", "obs_day", period)
+        partition = period_start(F.col("obs_day"), period)
+        self.days = KeyedTable(output / "days", STATION_DAY, partition, self._combine)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reports = with_parsed_day(batch, "date_text").dropna(subset=STATION_DAY)
         totals = (F.expr(total).alias(name) for name, (total, _) in self._TOTALS.items())
-        self.days.merge(reports.groupBy(*STATION_DAY).agg(*totals), self._combine, batch_id)
+        self.days.merge(reports.groupBy(*STATION_DAY).agg(*totals), batch_id)
 
-    def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _combine(self, parts: DataFrame) -> DataFrame:
         totals = (combine(name).alias(name) for name, (_, combine) in self._TOTALS.items())
-        return stored.unionByName(new).groupBy(*STATION_DAY).agg(*totals)
+        return parts.groupBy(*STATION_DAY).agg(*totals)
 
     def result(self) -> DataFrame:
         def mean(name: str) -> Column:
@@ -53,24 +55,38 @@ class DailyRollup(StreamJob):
         )
 
 
-class MissingMonitor(StreamJob):
+class _MessageTotals(StreamJob):
+    """A job that counts each message once, by a ledger of the ``counted_messages``."""
+
+    def __init__(self, output: Folder):
+        super().__init__(output)
+        self._ledger = AppendTable(output, "counted_messages")
+
+    def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's messages that have a station and a time and have not been counted."""
+        placed = batch.dropna(subset=[STATION, "obs_time"])
+        return self._ledger.append_new(placed, ["message_id"], "received_at", batch_id)
+
+
+class MissingMonitor(_MessageTotals):
     """Keeps the share of gaps per station, week and key feature, to spot failing sensors."""
 
     _KEYS = (STATION, "week_start", "column_name")
 
     def __init__(self, output: Folder, period: str = "month"):
         super().__init__(output)
-        self.weeks = PartitionedTable.by_period(output, "weeks", "week_start", period)
+        partition = period_start(F.col("week_start"), period)
+        self.weeks = KeyedTable(output / "weeks", self._KEYS, partition, self._combine)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages = _first_deliveries(self.output, batch, batch_id)
+        messages = self._first_deliveries(batch, batch_id)
         dated = messages.withColumn("week_start", period_start(F.col("obs_time"), "week"))
         counts = missing_counts(dated, KEY_FEATURES, [STATION, "week_start"])
-        self.weeks.merge(counts, self._combine, batch_id)
+        self.weeks.merge(counts, batch_id)
 
-    def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _combine(self, parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_rows", "n_missing"))
-        return stored.unionByName(new).groupBy(*self._KEYS).agg(*sums)
+        return parts.groupBy(*self._KEYS).agg(*sums)
 
     def result(self) -> DataFrame:
         n_missing, n_rows = F.col("n_missing"), F.col("n_rows")
@@ -80,7 +96,7 @@ class MissingMonitor(StreamJob):
         )
 
 
-class MonthlyRain(StreamJob):
+class MonthlyRain(_MessageTotals):
     """Adds the live feed to the archive's monthly rain statistics, stored in ``months``.
 
     A month is stored as its count, mean and sum of squared deviations, which merge without the loss
@@ -91,12 +107,12 @@ class MonthlyRain(StreamJob):
 
     def __init__(self, output: Folder, archive: DataFrame):
         super().__init__(output)
-        self.months = PartitionedTable(output, "months", F.col("month"))
+        self.months = KeyedTable(output / "months", self._KEYS, F.col("month"), self._combine)
         self.months.create(self._moments(archive, is_live=False))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages = _first_deliveries(self.output, batch, batch_id)
-        self.months.merge(self._moments(messages, is_live=True), self._combine, batch_id)
+        messages = self._first_deliveries(batch, batch_id)
+        self.months.merge(self._moments(messages, is_live=True), batch_id)
 
     @staticmethod
     def _moments(rows: DataFrame, is_live: bool) -> DataFrame:
@@ -108,10 +124,10 @@ class MonthlyRain(StreamJob):
             F.count_if(F.col(RAIN) > 0).alias("n_wet"),
         )
 
-    def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _combine(self, parts: DataFrame) -> DataFrame:
         n_values, mean, both = F.col("n_values"), F.col("mean"), Window.partitionBy(*self._KEYS)
         pooled = F.try_divide(F.sum(n_values * mean).over(both), F.sum(n_values).over(both))
-        parts = stored.unionByName(new).withColumn("_pooled", pooled)
+        parts = parts.withColumn("_pooled", pooled)
         return parts.groupBy(*self._KEYS).agg(
             F.sum(n_values).alias("n_values"),
             F.sum("n_live").alias("n_live"),
@@ -130,10 +146,3 @@ class MonthlyRain(StreamJob):
             deviation.alias("monthly_rain_std"),
             F.col("n_wet").alias("monthly_rain_days"),
         )
-
-
-def _first_deliveries(output: Folder, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's messages that have a station and a time and are new to ``counted_messages``."""
-    placed = batch.dropna(subset=[STATION, "obs_time"])
-    ledger = AppendTable(output, "counted_messages")
-    return ledger.append_new(placed, ["message_id"], "received_at", batch_id)
