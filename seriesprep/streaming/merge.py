@@ -13,7 +13,7 @@ from seriesprep.operators.merge import merge_on, with_parsed_time
 from seriesprep.session import materialize
 from seriesprep.sources.changing_tables import AppendTable, Versions
 from seriesprep.sources.folders import Folder
-from seriesprep.streaming.job import StreamJob
+from seriesprep.streaming.job import KEPT_STATES, StreamJob
 from seriesprep.weather import DAILY_MEASUREMENTS, REPORT_MEASUREMENTS, STATION
 
 MAX_DELAY = timedelta(days=7)
@@ -41,27 +41,29 @@ class SourceMerge(StreamJob):
     Each source must come in the order of ``received_at``. A row is ``waiting`` for partners until
     the other source's receipts are more than ``MAX_DELAY`` past its time. Spark's own stream join
     would need a watermark on that time, which a single row dated in the future would ruin. Rows
-    that cannot be used are counted in ``set_aside``.
+    that cannot be used are counted in ``set_aside``. That includes, as ``behind_horizon``, a timely
+    row that lands so far out of the order of receipt that its partners have stopped waiting.
     """
 
     def __init__(self, output: Folder):
         super().__init__(output)
         self.merged = AppendTable(output, "merged")
         self.set_aside = AppendTable(output, "set_aside")
-        self._waiting = Versions(output, "waiting")
+        self._waiting = Versions(output, "waiting", keep=KEPT_STATES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(batch.withColumn("reason", _reason_to_set_aside()))
+        earlier = self._waiting.latest(before=batch_id)
+        old_horizons = earlier.notes if earlier else {}
+        checked = materialize(batch.withColumn("reason", _reason_to_set_aside(old_horizons)))
         counts = checked.dropna(subset="reason").groupBy("source", "reason").count()
         self.set_aside.append(counts.withColumnRenamed("count", "n_rows"), batch_id)
 
         fresh = checked.where(F.isnull("reason")).drop("reason")
-        earlier = self._waiting.latest(before=batch_id)
         waiting = earlier.read() if earlier else fresh.limit(0)
         known = waiting.unionByName(fresh)
         self.merged.append(_pairs(fresh, known).unionByName(_pairs(waiting, fresh)), batch_id)
 
-        horizons = _horizons(checked, earlier.notes if earlier else {})
+        horizons = _horizons(checked, old_horizons)
         is_report = F.col("source") == _REPORTS
         partners_from = F.when(is_report, time_literal(horizons[_SUMMARIES]))
         partners_from = partners_from.otherwise(time_literal(horizons[_REPORTS]))
@@ -72,11 +74,14 @@ class SourceMerge(StreamJob):
         return self.merged.read()
 
 
-def _reason_to_set_aside() -> Column:
+def _reason_to_set_aside(horizons: dict[str, str | None]) -> Column:
+    of_reports, of_summaries = (time_literal(horizons.get(source)) for source in _VALUES)
+    own_horizon = F.when(F.col("source") == _REPORTS, of_reports).otherwise(of_summaries)
     return (
         F.when(F.isnull("obs_time"), "invalid_time")
         .when(F.isnull(STATION), "no_station")
         .when(is_late(F.col("obs_time"), F.col("received_at"), MAX_DELAY), "late")
+        .when(F.col("obs_time") < own_horizon, "behind_horizon")
     )
 
 

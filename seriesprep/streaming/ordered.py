@@ -23,11 +23,11 @@ from seriesprep.functions.statistics import is_above
 from seriesprep.functions.times import is_late, time_literal
 from seriesprep.operators import outliers, scaling, sequences, streaks
 from seriesprep.operators.blocks import Blocks, RunningTotal
-from seriesprep.session import materialize
+from seriesprep.session import concurrently, materialize
 from seriesprep.sources.changing_tables import AppendTable, Versions
 from seriesprep.sources.folders import Folder
-from seriesprep.sources.snapshots import fit_once
-from seriesprep.streaming.job import StreamJob
+from seriesprep.sources.snapshots import Snapshot, fit_once
+from seriesprep.streaming.job import KEPT_STATES, StreamJob
 from seriesprep.weather import (
     ARCHIVE_SERIES,
     KEY_FEATURES,
@@ -44,7 +44,8 @@ MAX_DELAY = timedelta(hours=72)
 class OrderedFeedJob(StreamJob):
     """A job whose result for a message needs ``back`` messages before it and ``ahead`` after it.
 
-    It writes the tables ``settled``, ``open`` and ``set_aside``.
+    It writes the tables ``settled``, ``open`` and ``set_aside``. The ids in ``accepted`` tell a
+    late repeat of a message, which is ignored, from a first delivery behind the horizon.
     """
 
     back = 0
@@ -54,7 +55,8 @@ class OrderedFeedJob(StreamJob):
         super().__init__(output)
         self.settled = AppendTable(output, "settled")
         self.set_aside = AppendTable(output, "set_aside")
-        self._open = Versions(output, "open")
+        self._accepted = AppendTable(output, "accepted")
+        self._open = Versions(output, "open", keep=KEPT_STATES)
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -77,16 +79,30 @@ class OrderedFeedJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._open.latest(before=batch_id)
         old_horizon = time_literal(earlier.notes["horizon"] if earlier else None)
-        newest = F.greatest(old_horizon, F.max("received_at") - F.lit(MAX_DELAY))
-        horizon = batch.agg(newest.cast("string")).first()[0]
-
         checked = batch.withColumn("reason", _reason_to_set_aside(old_horizon))
         unusable, usable = checked.dropna(subset="reason"), checked.where(F.isnull("reason"))
-        self.set_aside.append_new(unusable, ["message_id"], "received_at", batch_id)
-        rows = self.prepare(usable).withColumn("_published", F.lit(False))
+        times = (
+            F.greatest(old_horizon, F.max("received_at") - F.lit(MAX_DELAY)),
+            F.max("received_at"),
+            F.min(F.when(F.col("reason") == "behind_horizon", F.col("received_at"))),
+        )
+        horizon, newest, oldest_behind = checked.agg(*(t.cast("string") for t in times)).first()
+
+        unusable = self._accepted.unseen(unusable, ["message_id"], oldest_behind, before=batch_id)
+        concurrently(
+            self.output.spark,
+            lambda: self._advance(usable, earlier, horizon, batch_id),
+            lambda: self.set_aside.append_new(unusable, ["message_id"], "received_at", batch_id),
+            lambda: self._accepted.append(usable.select("message_id"), batch_id, newest),
+        )
+
+    def _advance(
+        self, messages: DataFrame, earlier: Snapshot | None, horizon: str | None, batch_id: int
+    ) -> None:
+        """Publish the rows that the new horizon settles, and store those that are still needed."""
+        rows = self.prepare(messages).withColumn("_published", F.lit(False))
         if earlier:
             rows = rows.unionByName(earlier.read().select(*rows.columns))
-
         computed = self._compute_once(rows.dropDuplicates(["message_id"]), time_literal(horizon))
         newly_settled = computed.where(F.col("_settled") & ~F.col("_published"))
         self.settled.append(self.publish(newly_settled), batch_id)

@@ -156,6 +156,35 @@ def test_a_message_exactly_72_hours_late_still_takes_its_place(output, landing):
     assert found == [(1, 0, 1), (2, 1, 0)]
 
 
+def test_only_a_first_delivery_is_set_aside_behind_the_horizon(output, landing):
+    def message(number, day):
+        time = datetime(2024, 1, day)
+        return {"message_id": number, "station_id": 1, "obs_time": time, "received_at": time}
+
+    deliveries = [[message(1, 1)], [message(2, 20)], [message(1, 1), message(3, 2)]]
+    for number, rows in enumerate(deliveries):
+        land(landing, "live_readings", rows, number)
+        job, stream = STREAMS["rain_streaks"].build(output, landing)
+        job.catch_up(stream)
+    assert rows_of(job.result(), "message_id") == [(1,), (2,)]
+    assert rows_of(job.set_aside.read(), "message_id", "reason") == [(3, "behind_horizon")]
+
+
+def test_a_report_whose_partner_has_stopped_waiting_is_counted(output, landing):
+    def row(day):
+        time = datetime(2024, 1, day)
+        texts = {"date_text": str(time), "time_text": str(time)}
+        return texts | {"summary_id": day, "station_id": 1, "received_at": time}
+
+    land(landing, "daily_summaries", [row(1), row(20)], 0)
+    for day in (20, 1):
+        land(landing, "station_reports", [row(day)], day)
+        job, stream = STREAMS["merge_sources"].build(output, landing)
+        job.catch_up(stream)
+    assert rows_of(job.result(), "summary_id") == [(20,)]
+    assert rows_of(job.set_aside.read()) == [("station_reports", "behind_horizon", 1)]
+
+
 def test_sources_pair_up_whichever_comes_first(spark, odd_dir, replay, output):
     tables = ("station_reports", "daily_summaries")
     job = replay("merge_sources", *tables)
