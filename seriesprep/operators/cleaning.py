@@ -18,8 +18,10 @@ from seriesprep.operators.columns import (
     require_columns,
 )
 from seriesprep.operators.lookup import Lookup
+from seriesprep.operators.quantiles import aggregate_with_quantiles
 from seriesprep.operators.streaks import DRY_STREAK, WET_STREAK, streak_totals
 from seriesprep.series import Series
+from seriesprep.session import materialize
 from seriesprep.weather import RAIN
 
 ADDED_COLUMNS = (
@@ -44,12 +46,29 @@ class Limits:
 
     @classmethod
     def fit(cls, df: DataFrame, series: Series, fences_only: bool = False) -> Limits:
-        """Fit all numeric columns but the ids. ``fences_only`` suffices for counts and alerts."""
+        """Fit all numeric columns but the ids. ``fences_only`` suffices for counts and alerts.
+
+        Both fits are one aggregation: each row gives its rain to its month, and its other values to
+        a month 0 that stands for the whole series.
+        """
         require_columns(df, series.time, RAIN)
-        series = series.measured(df)
+        sizes, keys = series.measured(df).sizes, (*series.keys, "_month")
         columns = tuple(numeric_columns(df, exclude=(*series.identity, RAIN)))
-        monthly = climate.fit_climate(df, series, *(["fence"] if fences_only else []))
-        return cls(columns, outliers.fit_fences(df, series, columns), monthly)
+        wanted = ["fence"] if fences_only else climate.CLIMATE_COLUMNS
+
+        is_whole = F.col("_month").eqNullSafe(0)
+        halves = df.withColumn("_month", F.explode(F.array(F.lit(0), F.month(series.time))))
+        halves = halves.select(
+            *keys,
+            F.when(~is_whole, F.col(RAIN)).alias(RAIN),
+            *(F.when(is_whole, F.col(name)).alias(name) for name in columns),
+        )
+        quantiles, others = climate.climate_inputs(wanted)
+        quantiles |= outliers.fence_quantiles(columns)
+        found = materialize(aggregate_with_quantiles(halves, keys, quantiles, others, sizes))
+        fences = outliers.as_fences(found.where(is_whole), sizes, columns)
+        months = found.where(~is_whole).drop(*columns).withColumnRenamed("_month", "month")
+        return cls(columns, fences, climate.as_climate(months, sizes, wanted))
 
     def attach(self, df: DataFrame, series: Series) -> DataFrame:
         """Give each row its fences and its month's climate."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +24,12 @@ from seriesprep.operators.columns import aliased
 from seriesprep.operators.joins import join_on
 from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.quantiles import Quantiles, aggregate_with_quantiles
-from seriesprep.operators.skew import top_rows
+from seriesprep.operators.skew import GroupSizes, top_rows
 from seriesprep.series import Series
 from seriesprep.weather import RAIN
 
 MONTHLY_STATISTICS = ("monthly_rain_mean", "monthly_rain_std", "monthly_rain_days")
+CLIMATE_COLUMNS = ("fence", "edges", *MONTHLY_STATISTICS)
 
 
 def _statistics() -> list[Column]:
@@ -48,21 +50,30 @@ def fit_climate(df: DataFrame, series: Series, *wanted: str) -> Lookup:
     * ``edges``: the distinct percentiles of the rainfall as it is stored;
     * the ``MONTHLY_STATISTICS``.
     """
-    sizes, keys = series.measured(df).sizes, (*series.keys, "month")
-    wanted = wanted or ("fence", "edges", *MONTHLY_STATISTICS)
+    sizes, wanted = series.measured(df).sizes, wanted or CLIMATE_COLUMNS
+    months = df.select(*series.keys, F.month(series.time).alias("month"), RAIN)
+    quantiles, others = climate_inputs(wanted)
+    found = aggregate_with_quantiles(months, (*series.keys, "month"), quantiles, others, sizes)
+    return as_climate(found, sizes, wanted)
+
+
+def climate_inputs(wanted: Sequence[str]) -> tuple[dict[str, Quantiles], list[Column]]:
+    """What must be aggregated per series and month for ``as_climate``."""
     quantiles = {
         "fence": Quantiles(clamp_negative(F.col(RAIN)), QUARTILES),
         "edges": Quantiles(F.col(RAIN), PERCENTILES),
     }
+    return {name: levels for name, levels in quantiles.items() if name in wanted}, _statistics()
+
+
+def as_climate(found: DataFrame, sizes: GroupSizes, wanted: Sequence[str]) -> Lookup:
+    """The climate that follows from aggregated ``climate_inputs``."""
     finished = {
         "fence": upper_fence(F.col("fence"), EXTREME_REACH),
         "edges": bin_edges(F.col("edges")),
     }
-    months = df.select(*series.keys, F.month(series.time).alias("month"), RAIN)
-    needed = {name: levels for name, levels in quantiles.items() if name in wanted}
-    climate = aggregate_with_quantiles(months, keys, needed, _statistics(), sizes).select(
-        *keys, *(finished.get(name, F.col(name)).alias(name) for name in wanted)
-    )
+    keys = (*sizes.keys, "month")
+    climate = found.select(*keys, *(finished.get(name, F.col(name)).alias(name) for name in wanted))
     n_edges = len(PERCENTILES) if "edges" in wanted else 0
     # Twelve months, and one more for rows without a time.
     return replace(Lookup.bounded(climate, keys, 13 * sizes.n_groups, n_edges), fitted_on=sizes)

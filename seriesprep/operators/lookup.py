@@ -94,7 +94,7 @@ class Lookup:
         if self.is_small:
             joined = join_on(keyed, F.broadcast(lookup.table), lookup.keys, how)
         else:
-            groups = self.fitted_on or GroupSizes.measure(keyed, lookup.keys)
+            groups = self.fitted_on or GroupSizes.estimate(keyed, lookup.keys)
             joined = _salted_join(keyed, lookup.table, lookup.keys, how, groups)
         return joined.drop(*names.values())
 

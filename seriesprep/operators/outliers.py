@@ -15,6 +15,7 @@ from seriesprep.operators.blocks import Blocks
 from seriesprep.operators.columns import per_column
 from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.quantiles import Quantiles, aggregate_with_quantiles
+from seriesprep.operators.skew import GroupSizes
 from seriesprep.series import Series
 
 MAX_REPAIR_PASSES = 10
@@ -23,9 +24,19 @@ MAX_REPAIR_PASSES = 10
 def fit_fences(df: DataFrame, series: Series, columns: Sequence[str]) -> Lookup:
     """Per series, ``<column>_lower`` and ``<column>_upper``: 1.5 IQR beyond the exact quartiles."""
     sizes = series.measured(df).sizes
-    wanted = {name: Quantiles(F.col(name), QUARTILES) for name in columns}
-    fences = aggregate_with_quantiles(df, series.keys, wanted, sizes=sizes).select(
-        *series.keys,
+    quartiles = aggregate_with_quantiles(df, series.keys, fence_quantiles(columns), sizes=sizes)
+    return as_fences(quartiles, sizes, columns)
+
+
+def fence_quantiles(columns: Sequence[str]) -> dict[str, Quantiles]:
+    """What must be aggregated per series for ``as_fences``."""
+    return {name: Quantiles(F.col(name), QUARTILES) for name in columns}
+
+
+def as_fences(quartiles: DataFrame, sizes: GroupSizes, columns: Sequence[str]) -> Lookup:
+    """The fences that follow from aggregated ``fence_quantiles``."""
+    fences = quartiles.select(
+        *sizes.keys,
         *(lower_fence(F.col(name)).alias(f"{name}_lower") for name in columns),
         *(upper_fence(F.col(name)).alias(f"{name}_upper") for name in columns),
     )

@@ -24,20 +24,30 @@ def missing_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     return aggregate_per_column(df, keys, columns, counts)
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """Per column: its place and type, the table's numbers of columns and rows, and its gaps."""
-    types = dict(df.dtypes)
+def value_counts(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: its rows in ``_n``, and the values of each column in the array ``_n_values``."""
+    n_values = F.array(*map(F.count, df.columns)).alias("_n_values")
+    return df.groupBy(*keys).agg(F.count("*").alias("_n"), n_values)
+
+
+def table_shape(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column: its place and type, the table's numbers of columns and rows, and its gaps.
+
+    The table is not read if its ``value_counts``, by any keys, are given.
+    """
+    types, n_rows = dict(df.dtypes), F.zeroifnull(F.sum("_n"))
 
     def facts(name: str) -> dict[str, Column]:
         return {
             "column_no": F.lit(df.columns.index(name) + 1),
             "column_type": F.lit(types[name]),
             "n_columns": F.lit(len(types)),
-            "n_rows": F.count("*"),
-            "n_missing": F.count("*") - F.count(name),
+            "n_rows": n_rows,
+            "n_missing": n_rows - F.zeroifnull(F.sum(F.col("_n_values")[df.columns.index(name)])),
         }
 
-    return aggregate_per_column(df, (), df.columns, facts)
+    counts = value_counts(df) if counts is None else counts
+    return aggregate_per_column(counts, (), df.columns, facts)
 
 
 def sparse_columns(counts: DataFrame, percent: float) -> list[str]:

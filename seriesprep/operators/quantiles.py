@@ -20,6 +20,9 @@ from seriesprep.operators.skew import GroupSizes
 from seriesprep.series import Series
 from seriesprep.session import materialize
 
+# More aggregates than this would make the table of value counts too wide.
+_FEW_AGGREGATES = 4
+
 
 @dataclass(frozen=True)
 class Quantiles:
@@ -70,9 +73,17 @@ def _aggregate(df: DataFrame, keys: Sequence[str], aggregates: Sequence[Column])
 def _aggregate_hot(
     df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantiles], others: Sequence[Column]
 ) -> DataFrame:
-    values = F.array(*(q.value.cast("double") for q in quantiles.values()))
-    cells = df.select(*keys, F.posexplode(values).alias("_which", "_value")).dropna(subset="_value")
-    counts = materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("_n")))
+    """Count the values. A few other aggregates share that scan, in one more cell of each row."""
+    shares_scan, is_value = len(others) <= _FEW_AGGREGATES, F.isnotnull("_value")
+    values = F.array(*(q.value.cast("double") for q in quantiles.values()), F.lit(None))
+    cells = df.select("*", F.posexplode(values).alias("_which", "_value"))
+    cells = cells.where(is_value | (F.col("_which") == len(quantiles)))
+    aggregates = (F.count("*").alias("_n"), *(others if shares_scan else ()))
+    counts = materialize(cells.groupBy(*keys, "_which", "_value").agg(*aggregates))
+    totals = counts.where(~is_value).drop("_which", "_value", "_n")
+    totals = totals if shares_scan else _aggregate(df, keys, others)
+
+    counts = counts.where(is_value).select(*keys, "_which", "_value", "_n")
     by_value = Series((*keys, "_which"), "_value").measured(counts)
     if by_value.sizes.has_hot_group:
         levels = F.array(*(q.level_array for q in quantiles.values()))[F.col("_which")]
@@ -82,7 +93,7 @@ def _aggregate_hot(
         for i, q in enumerate(quantiles.values())
     ]
     found = counts.groupBy(*keys).agg(*exact).toDF(*keys, *quantiles)
-    return join_on(_aggregate(df, keys, others), found, keys, "left")
+    return join_on(totals, found, keys, "left")
 
 
 def _keep_deciding_values(counts: DataFrame, by_value: Series, levels: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesprep.operators.joins import join_on
@@ -15,8 +15,10 @@ from seriesprep.session import materialize
 
 TASK_ROWS_SETTING = "spark.seriesprep.taskRows"
 MAX_HOT_GROUPS = 250_000
+MAX_TASK_ROWS = 1_000_000
 
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 32_768, 1_000_000
+_MIN_TASK_ROWS = 32_768
+_SAMPLED_PER_GROUP = 32
 _WORTH_A_TASK = 3_000
 _MAX_TASKS = 200_000
 
@@ -34,17 +36,37 @@ class GroupSizes:
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str]) -> GroupSizes:
         """Count the groups in one scan of the key columns."""
-        counts = df.groupBy(*keys).agg(F.expr("count(*) AS _n"))
+        if not keys:
+            return cls.of_one_group(df.sparkSession, df.count())
+        return cls.of(materialize(df.groupBy(*keys).agg(F.expr("count(*) AS _n"))), keys)
+
+    @classmethod
+    def estimate(cls, df: DataFrame, keys: Sequence[str]) -> GroupSizes:
+        """Find the hot groups from a sample, for keys so many that counting all would be a shuffle.
+
+        Small groups are mostly missed, so ``n_groups`` is far too low.
+        """
+        smallest_hot = int(df.sparkSession.conf.get(TASK_ROWS_SETTING, str(_MIN_TASK_ROWS)))
+        return cls.of(materialize(sampled_counts(df, keys, smallest_hot)), keys)
+
+    @classmethod
+    def of(cls, counts: DataFrame, keys: Sequence[str]) -> GroupSizes:
+        """From a stored table with each group's number of rows in ``_n``."""
         totals = counts.selectExpr("sum(_n)", "count(*)", "max(_n)").first()
         return cls(tuple(keys), counts, *(total or 0 for total in totals))
 
+    @classmethod
+    def of_one_group(cls, spark: SparkSession, n_rows: int) -> GroupSizes:
+        """Those of a table without keys, whose number of rows is known."""
+        return cls((), spark.sql(f"SELECT {n_rows}L AS _n"), n_rows, 1, n_rows)
+
     @cached_property
     def task_rows(self) -> int:
         """Half of one core's share of the table, within bounds, or ``spark.seriesprep.taskRows``.
 
         It is always large enough that no more than ``MAX_HOT_GROUPS`` groups can exceed it.
         """
-        fitting = min(max(self.n_rows // (2 * self._n_cores), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+        fitting = min(max(self.n_rows // (2 * self._n_cores), _MIN_TASK_ROWS), MAX_TASK_ROWS)
         chosen = int(self.counts.sparkSession.conf.get(TASK_ROWS_SETTING, str(fitting)))
         return max(chosen, ceil(self.n_rows / MAX_HOT_GROUPS))
 
@@ -74,7 +96,14 @@ class GroupSizes:
     @cached_property
     def _hot_groups(self) -> DataFrame:
         pieces = F.ceil(F.col("_n") / self.task_rows).alias("_pieces")
-        return materialize(self.counts.select(*self.keys, pieces).where("_pieces > 1"))
+        return self.counts.select(*self.keys, pieces).where("_pieces > 1")
+
+
+def sampled_counts(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Rough sizes ``_n`` of the groups, from a sample that shows those from ``min_rows`` on."""
+    fraction = min(_SAMPLED_PER_GROUP / min_rows, 1.0)
+    sample = df.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg(F.ceil(F.count("*") / fraction).alias("_n"))
 
 
 def top_rows(
