@@ -48,12 +48,14 @@ class FeatureSettings:
     """Choices for the feature table.
 
     Features are derived from the scaled key features. With ``physical_units``, those whose formulas
-    assume millimetres and degrees (rain class, wet rows, comfort index) use unscaled values.
+    assume millimetres and degrees (rain class, wet rows, comfort index) use unscaled values. With
+    ``drop_gaps``, a row is dropped if any column at all has a gap, not only a key feature.
     """
 
     key_features: tuple[str, ...] = KEY_FEATURES
     frame_sizes: tuple[int, ...] = FRAME_SIZES
     physical_units: bool = False
+    drop_gaps: bool = False
     season_labels: tuple[str, ...] = weather.SEASON_LABELS
     intensity_labels: tuple[str, ...] = weather.INTENSITY_LABELS
 
@@ -157,11 +159,15 @@ def build_features(
     # A filter on the statistics themselves would make Spark infer thousands of constraints.
     complete = rows.where((F.col("_n_complete") > reach) & F.isnotnull(series.time))
     calendar = weather.calendar_columns(F.col(series.time), settings.season_labels)
-    layout = [*df.columns, *calendar, *_derived_names(df, key_features, sizes)]
+    layout = [*df.columns, *calendar, *derived_names(df, key_features, sizes)]
+    if settings.drop_gaps:
+        complete = complete.dropna(subset=df.columns)
     return complete.withColumns(calendar | _products(df)).select(*dict.fromkeys(layout))
 
 
-def _derived_names(df: DataFrame, key_features: Sequence[str], sizes: Sequence[int]) -> list[str]:
+def derived_names(
+    df: DataFrame, key_features: Sequence[str], sizes: Sequence[int] = FRAME_SIZES
+) -> list[str]:
     """The features that come from measurements, in the order of the table."""
     names = []
     for name, size in product(key_features, sizes):

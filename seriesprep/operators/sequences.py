@@ -75,10 +75,12 @@ def cut_sequences(
     step: str | Sequence[str],
     label: str = RAIN,
     length: int = SEQUENCE_LENGTH,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Every run of ``length`` rows that has a following row, labelled by that row.
 
-    Runs count rows, so ``is_daily`` says whether a run and its label cover consecutive days.
+    Runs count rows, so ``is_daily`` says whether a run and its label cover consecutive days. The
+    ``extra`` columns of the label's row come along.
     """
     blocks = Blocks(df, series, back=length)
     day = F.to_date(series.time)
@@ -86,7 +88,7 @@ def cut_sequences(
     rows = blocks.rows.withColumn("_follows", follows)
     rows = rows.withColumn("is_daily", F.min("_follows").over(last_rows(blocks.window, length)))
     rows = with_sequences(rows, blocks.window, series, step, label, length)
-    return select_sequences(blocks.gather(rows), series, "is_daily")
+    return select_sequences(blocks.gather(rows), series, "is_daily", *extra)
 
 
 def training_sequences(df: DataFrame, series: Series, length: int = SEQUENCE_LENGTH) -> DataFrame:

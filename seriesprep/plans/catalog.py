@@ -18,6 +18,7 @@ from seriesprep.plans import (
     maintenance,
     merging,
     outliers,
+    per_file,
     preparation,
     profiling,
     rainfall,
@@ -35,6 +36,7 @@ _MODULES = (
     maintenance,
     merging,
     outliers,
+    per_file,
     preparation,
     profiling,
     rainfall,

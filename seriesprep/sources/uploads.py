@@ -44,6 +44,32 @@ def read_delivery_folder(spark: SparkSession, path: str, streaming: bool = False
     )
 
 
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files in a folder, however they are named; ``file_id`` is a hash of ``file_name``."""
+    files = spark.read.format("binaryFile").load(str(path), pathGlobFilter="*.csv")
+    name = F.substring_index("path", "/", -1)
+    text = F.col("content").cast("string").alias("csv_text")
+    return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), text)
+
+
+def split_cells(uploads: DataFrame) -> DataFrame:
+    """One row per data line and column, with its ``cell`` and lower-case ``column_name``.
+
+    Of columns with one name the first counts. ``date`` and ``has_surplus`` describe the line.
+    """
+    names = F.transform("_header", lambda name: F.lower(name)).alias("_names")
+    lines = _data_lines(_with_header(uploads).select("file_id", "_lines", names))
+
+    def cell(name: Column | str) -> Column:
+        return F.get("_fields", F.array_position("_names", name).cast("int") - 1)
+
+    has_surplus = F.array_size("_fields") > F.array_size("_names")
+    lines = lines.withColumns({_DATE: parse_time(cell(_DATE)), "has_surplus": has_surplus})
+    cells = lines.withColumn("column_name", F.explode(F.array_distinct("_names")))
+    cells = cells.withColumn("cell", cell(F.col("column_name")))
+    return cells.drop("_names", "_fields", "raw_line")
+
+
 def parse_lines(uploads: DataFrame) -> DataFrame:
     """One typed row per data line, with ``row_no``, ``raw_line`` and what is wrong with it.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -67,6 +68,12 @@ def stored(data_dir: str, table: str = "observations") -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir) / f"{table}.parquet")
 
 
+def real_time(text: object) -> pd.Timestamp:
+    """The time in a text of one of the two standard layouts, or else NaT."""
+    fits = isinstance(text, str) and re.fullmatch(r" *\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)? *", text)
+    return pd.to_datetime(text.strip(), format="ISO8601", errors="coerce") if fits else pd.NaT
+
+
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:
