@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from seriesprep import weather
+from seriesprep.functions.times import STANDARD_LAYOUTS
 from seriesprep.models.generative import GanSettings
 from seriesprep.operators.features import FeatureSettings
-from seriesprep.plans import deliveries, merging, preparation, profiling
+from seriesprep.plans import deliveries, merging, per_file, preparation, profiling
 from seriesprep.plans.catalog import JOBS
 from seriesprep.plans.runner import Preparation
 from seriesprep.plans.stages import STAGES, Settings
@@ -20,7 +21,7 @@ from seriesprep.series import Series
 from seriesprep.session import build_session
 from seriesprep.sources.folders import Folder
 from seriesprep.sources.inputs import read_input
-from seriesprep.sources.snapshots import save
+from seriesprep.sources.snapshots import Snapshot, save
 from seriesprep.sources.uploads import read_delivery_folder
 from seriesprep.streaming.catalog import STREAMS
 
@@ -48,15 +49,22 @@ def _prepare(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _prepare_each(spark: SparkSession, options: Namespace) -> None:
+    """Prepare every CSV file of a folder on its own, with whatever columns it has."""
+    per_file.prepare_folder(spark, options.input, options.output)
+
+
 def _stage(spark: SparkSession, options: Namespace) -> None:
     """Run one stage from the snapshot that the stage before it left in the output folder."""
     Preparation(Folder(spark, options.output), _settings(options)).run_stage(options.name)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Join two CSV sources on their dates."""
-    left, right = (options.left, options.left_time), (options.right, options.right_time)
+    """Join two CSV sources on their dates, and count the rows read in each layout or dropped."""
+    left = merging.CsvSource(options.left, options.left_time, options.left_layouts)
+    right = merging.CsvSource(options.right, options.right_time, options.right_layouts)
     merging.merge_csv(spark, left, right, options.output, options.keys)
+    Snapshot(Folder(spark, options.output), "date_layouts").read().show(truncate=False)
 
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
@@ -91,7 +99,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command, *paths: str, names: Sequence[str] = ()) -> ArgumentParser:
-        title, text = command.__name__.lstrip("_"), command.__doc__
+        title, text = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         subparser = commands.add_parser(title, help=text, description=text)
         subparser.set_defaults(command=command)
         if names:
@@ -108,8 +116,11 @@ def _parser() -> ArgumentParser:
 
     merge = add(_merge, "left", "right", "output")
     merge.add_argument("--keys", nargs="*", default=[], help="further columns that must agree")
-    merge.add_argument("--left-time", default="date")
-    merge.add_argument("--right-time", default="time")
+    for side, time in (("left", "date"), ("right", "time")):
+        merge.add_argument(f"--{side}-time", default=time)
+        merge.add_argument(
+            f"--{side}-layouts", nargs="+", default=STANDARD_LAYOUTS, help="such as yyyy/M/d"
+        )
 
     profile = add(_profile, "input", "output")
     profile.add_argument("--sparse-percent", type=float, default=weather.PRUNE_SPARSE_PERCENT)
@@ -117,6 +128,7 @@ def _parser() -> ArgumentParser:
         reader.add_argument("--multiline", action="store_true", help="CSV values may span lines")
 
     add(_load, "input", "output")
+    add(_prepare_each, "input", "output")
     add(_job, "data", "output", names=sorted(JOBS))
 
     stream = add(_stream, "landing", "output", names=sorted(STREAMS))
@@ -137,6 +149,8 @@ def _with_settings(parser: ArgumentParser) -> ArgumentParser:
     add("--steps", type=int, default=GanSettings.steps, help="training steps of each network")
     add("--seed", type=int, default=GanSettings.seed)
     add("--physical-units", action="store_true", help="classify rain and comfort before scaling")
+    add("--drop-gaps", action="store_true", help="drop feature rows with a gap in any column")
+    add("--diagnostics", action="store_true", help="also report loaded values and wettest extremes")
     add("--sequence-length", type=int, default=weather.SEQUENCE_LENGTH)
     add("--format", choices=("parquet", "csv"), default="parquet", help="of the snapshots")
     return parser
@@ -144,13 +158,15 @@ def _with_settings(parser: ArgumentParser) -> ArgumentParser:
 
 def _settings(options: Namespace) -> Settings:
     gan = GanSettings(steps=options.steps, seed=options.seed)
+    features = FeatureSettings(physical_units=options.physical_units, drop_gaps=options.drop_gaps)
     return Settings(
         series=Series(tuple(options.keys), options.time, tuple(options.tiebreak)),
         time_pattern=options.time_pattern,
         sparse_percent=options.sparse_percent,
         clamp_rain=options.clamp_rain,
         gan=gan if options.imputer == "gan" else None,
-        features=FeatureSettings(physical_units=options.physical_units),
+        features=features,
         sequence_length=options.sequence_length,
         snapshot_format=options.format,
+        diagnostics=options.diagnostics,
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # The ways in which a file writes a gap.
 GAP_MARKS = ("", "NA", "NaN")
 
+DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
-_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',( *"{_QUOTED_TEXT}"?[^,]*+|[^,]*+)'
 
@@ -51,7 +51,7 @@ def is_integer(field: Column) -> Column:
 
 def is_decimal(field: Column) -> Column:
     """Whether a field is a decimal number; sign and exponent are allowed."""
-    return field.rlike(_DECIMAL)
+    return field.rlike(DECIMAL)
 
 
 def to_number(field: Column) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +15,12 @@ from pyspark.sql import functions as F
 DELIVERED_LAYOUT = r"\A(?!0000)\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 EXPORTED_LAYOUT = r"\A(?!0000)\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 
+STANDARD_LAYOUTS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+
+# The letters of a layout, and the digits that each run of them stands for.
+_FIELDS = "yMdHms"
+_DIGITS = {1: r"\d{1,2}", 2: r"\d{2}", 4: r"(?!0000)\d{4}"}
+
 
 def is_blank(text: Column) -> Column:
     """Whether a text is null, empty or only spaces."""
@@ -24,6 +33,34 @@ def parse_time(text: Column, layout: str = DELIVERED_LAYOUT) -> Column:
     return F.when(trimmed.rlike(layout), trimmed.try_cast("timestamp_ntz"))
 
 
+def parse_layouts(text: Column, layouts: Sequence[str]) -> Column:
+    """A struct of the first ``layout`` in which the trimmed text is a real time, and that ``time``.
+
+    It is null if there is none. A layout has ``yyyy``, ``MM`` and ``dd``, and may have ``HH``,
+    ``mm`` and ``ss``; a single letter allows one digit or two. All else must appear literally.
+    """
+
+    def attempt(layout: str) -> Column:
+        pattern, trimmed = _layout_pattern(layout), F.trim(text)
+        parts = (f"${{{letter}}}" if letter in layout else "0" for letter in _FIELDS)
+        standard = F.regexp_replace(trimmed, pattern, "{}-{}-{} {}:{}:{}".format(*parts))
+        time = F.when(trimmed.rlike(pattern), standard.try_cast("timestamp_ntz"))
+        return F.when(time.isNotNull(), F.struct(F.lit(layout).alias("layout"), time.alias("time")))
+
+    return F.coalesce(*map(attempt, layouts))
+
+
+def _layout_pattern(layout: str) -> str:
+    """A regular expression with a named group for each field of the layout."""
+    runs = [(letter, len(list(run))) for letter, run in groupby(layout)]
+    fields = [(letter, n) for letter, n in runs if letter in _FIELDS]
+    fit = all(n in ((4,) if letter == "y" else (1, 2)) for letter, n in fields)
+    if not fit or len(dict(fields)) < len(fields) or not set("yMd") <= set(layout):
+        raise ValueError(f"not a layout of a time: {layout}")
+    parts = (f"(?<{c}>{_DIGITS[n]})" if c in _FIELDS else re.escape(c * n) for c, n in runs)
+    return rf"\A{''.join(parts)}\z"
+
+
 def parse_time_strictly(text: Column, pattern: str | None = None) -> Column:
     """The time in ``text``; blank gives null, and any other text that is no time fails the job.
 

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesprep.functions.times import is_blank, parse_time
 from seriesprep.operators.columns import present_columns
-from seriesprep.operators.joins import join_on
-from seriesprep.operators.skew import latest_rows
+from seriesprep.operators.lookup import Lookup
+from seriesprep.operators.skew import MAX_TASK_ROWS, TASK_ROWS_SETTING, latest_rows, sampled_counts
+from seriesprep.session import materialize
 from seriesprep.weather import STATION
 
 STATION_DAY = (STATION, "obs_day")
 
+_MAX_PIECES = 1024
+
 
 def with_parsed_time(df: DataFrame, text: str, time: str = "obs_time") -> DataFrame:
     """Replace a column of date texts by the parsed ``time``; invalid texts give null."""
@@ -29,15 +33,42 @@ def with_parsed_day(df: DataFrame, text: str) -> DataFrame:
 def merge_on(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Every pair of rows that agree in ``on``; rows with a null there drop out.
 
-    Repeats multiply. Other columns that both sides have get the suffixes ``_x`` and ``_y``. Both
-    sides go straight into the join, so adaptive execution can split a key that is hot in either.
+    Repeats multiply. Other columns that both sides have get the suffixes ``_x`` and ``_y``.
+
+    Even a small input can multiply into more pairs than a task should make. So the rows of a key
+    with many repeats are dealt into pieces on either side, and each two pieces meet in a task. They
+    are dealt by position, so both sides must be read in a stable order, as files are.
     """
     shared = set(present_columns(left, right.columns)) - set(present_columns(left, on))
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in ((left, "_x"), (right, "_y"))
     )
-    return left.join(right, list(on))
+    pieces = _pieces_of_repeated_keys(left, right, on)
+    if not pieces.max_bytes:
+        return left.join(right, list(on))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"_n{name}", F.lit(1)) for name in (own, other))
+        rows = pieces.attach(side.withColumn(own, F.monotonically_increasing_id()))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+        rows = rows.withColumn(own, F.col(own) % n_own).drop(*pieces.value_columns)
+        return rows.repartition(n_tasks, *on, "_left", "_right")
+
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return left.join(right.hint("merge"), [*on, "_left", "_right"]).drop("_left", "_right")
+
+
+def _pieces_of_repeated_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Lookup:
+    """``_n_left`` and ``_n_right`` for the keys that need several pieces, judged from samples."""
+    piece_rows = isqrt(int(left.sparkSession.conf.get(TASK_ROWS_SETTING, str(MAX_TASK_ROWS))))
+    n_pieces = F.least(F.ceil(F.col("_n") / piece_rows), F.lit(_MAX_PIECES))
+    left, right = (
+        sampled_counts(side, on, piece_rows).where(n_pieces > 1).select(*on, n_pieces.alias(name))
+        for side, name in ((left, "_n_left"), (right, "_n_right"))
+    )
+    return Lookup.of(materialize(left.dropna().join(right.dropna(), list(on), "full")), on)
 
 
 def rejected_dates(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -84,8 +115,3 @@ def current_summaries(summaries: DataFrame) -> DataFrame:
     """The newest daily summary of each station and ``obs_day``; rows that lack either drop out."""
     placed = summaries.dropna(subset=STATION_DAY)
     return latest_rows(placed, STATION_DAY, ["received_at", "summary_id"])
-
-
-def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """``stored`` with everything under the given ``keys`` removed, and ``rows`` in its place."""
-    return join_on(stored, keys, keys.columns, "anti").unionByName(rows)

@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from seriesprep.functions.times import STANDARD_LAYOUTS, parse_layouts
 from seriesprep.operators import merge
 from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.merge import STATION_DAY
 from seriesprep.operators.scaling import fill_gaps
+from seriesprep.session import materialize
 from seriesprep.sources.csv_files import read_csv
 from seriesprep.sources.folders import Folder
-from seriesprep.sources.snapshots import save
+from seriesprep.sources.snapshots import Snapshot, save
 from seriesprep.sources.tables import read_archive, read_table, schema_of
-from seriesprep.weather import DAILY_MEASUREMENTS, REPORT_MEASUREMENTS, STATION
+from seriesprep.weather import (
+    DAILY_MEASUREMENTS,
+    REPORT_MEASUREMENTS,
+    STATION,
+    SUMMARY_MEASUREMENTS,
+)
 
 # The two sources, and the column in which each writes its dates.
 DATE_TEXTS = {"station_reports": "date_text", "daily_summaries": "time_text"}
 
+# The layouts in which senders are known to write dates.
+KNOWN_LAYOUTS = (*STANDARD_LAYOUTS, "yyyy/MM/dd", "dd.MM.yyyy", "yyyy年MM月dd日")
+
 
 def pair_sources(reports: DataFrame, summaries: DataFrame) -> DataFrame:
     """Every pair of a report and a summary with the same station and the very same valid time."""
@@ -30,37 +42,99 @@ def pair_sources(reports: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class CsvSource:
+    """One side of a merge: its files, its column of dates and the ``layouts`` that these may have.
+
+    Types are inferred unless there is a ``schema``. Files are read in parallel splits unless
+    values span lines, which is found out if ``free_text`` does not say.
+    """
+
+    path: str
+    time: str
+    layouts: Sequence[str] = STANDARD_LAYOUTS
+    schema: StructType | None = None
+    free_text: bool | None = None
+
+    def read(self, spark: SparkSession, time: str, layout: str) -> DataFrame:
+        """The rows with their parsed ``time`` and its ``layout``; both null if no layout fits."""
+        rows = read_csv(spark, self.path, self.schema, (self.time,), self.free_text)
+        parsed = F.inline(F.array(parse_layouts(F.col(self.time), self.layouts)))
+        rows = rows.select("*", parsed.alias(layout, "_time")).withColumn(self.time, F.col("_time"))
+        return rows.drop("_time").withColumnRenamed(self.time, time)
+
+
 def merge_source_files(
     spark: SparkSession, reports_csv: str, summaries_csv: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pair the two sources, given as CSV files, and write the CSV snapshot ``merged``."""
+    """Pair the two sources, given as CSV files, and write the CSV snapshot ``merged``.
+
+    A source's files are read in parallel splits, unless one of its values spans lines.
+    """
     output = Folder.for_output(spark, output_dir, "merge_sources")
-    reports = read_csv(spark, reports_csv, schema_of("station_reports"), free_text=True)
-    summaries = read_csv(spark, summaries_csv, schema_of("daily_summaries"), free_text=True)
+    reports = read_csv(spark, reports_csv, schema_of("station_reports"), free_text=None)
+    summaries = read_csv(spark, summaries_csv, schema_of("daily_summaries"), free_text=None)
     reports = reports.withColumn("remark", F.nullif("remark", F.lit("")))
     pairs = pair_sources(reports, summaries.drop("summary_id"))
     return save(pairs, output, "merged", "csv", free_text=True)
 
 
-def merge_csv(
+def recover_source_dates(
     spark: SparkSession,
-    left: tuple[str, str],
-    right: tuple[str, str],
+    reports_csv: str,
+    summaries_csv: str,
     output_dir: str | None = None,
-    keys: Sequence[str] = (),
+    report_layouts: Sequence[str] = KNOWN_LAYOUTS,
+    summary_layouts: Sequence[str] = KNOWN_LAYOUTS,
 ) -> DataFrame:
-    """Like ``merge_source_files`` for any two sources, each given as its path and its time column.
+    """Merge the two sources' files in all known layouts; give the pairs that a strict merge loses.
 
-    Types are inferred, and the time keeps the name it has on the left.
+    ``merged`` holds all pairs, each with its two layouts. For ``date_layouts`` see ``merge_csv``.
     """
-    output, time = Folder.for_output(spark, output_dir, "merge_csv"), left[1]
+    of_reports, of_summaries = map(schema_of, DATE_TEXTS)
+    sides = {
+        "report": CsvSource(reports_csv, "date_text", report_layouts, of_reports),
+        "summary": CsvSource(summaries_csv, "time_text", summary_layouts, of_summaries),
+    }
+    output = Folder.for_output(spark, output_dir, "recover_source_dates")
+    pairs = merge.merge_on(*_read_and_report(sides, "obs_time", output), [STATION, "obs_time"])
+    layouts = [f"{name}_layout" for name in sides]
+    values = (*REPORT_MEASUREMENTS, *SUMMARY_MEASUREMENTS)
+    pairs = pairs.select(STATION, "obs_time", "summary_id", *layouts, *values)
+    is_recovered = F.exists(F.array(*layouts), lambda layout: ~layout.isin(*STANDARD_LAYOUTS))
+    return save(pairs, output, "merged", "csv").where(is_recovered)
 
-    def read(path: str, text: str) -> DataFrame:
-        rows = read_csv(spark, path, text_columns=(text,), free_text=True)
-        return merge.with_parsed_time(rows, text, time)
 
-    pairs = merge.merge_on(read(*left), read(*right), [*keys, time])
-    return save(pairs, output, "merged", "csv", free_text=True)
+def merge_csv(
+    spark: SparkSession,
+    left: CsvSource,
+    right: CsvSource,
+    output_dir: str | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Pair any two sources by ``keys`` and time, which keeps its name from the left, as ``merged``.
+
+    ``date_layouts`` counts each source's rows by layout; those without one were dropped. A source
+    that has rows but not one readable date is refused, since its layout must have been mistaken.
+    """
+    output = Folder.for_output(spark, output_dir, "merge_csv")
+    sides = _read_and_report({"left": left, "right": right}, left.time, output)
+    read = Snapshot(output, "date_layouts").read().groupBy("source").agg(F.count("layout"))
+    if unread := sorted(source for source, n_layouts in read.collect() if not n_layouts):
+        raise ValueError(f"no date fits the layouts of the {' and '.join(unread)} source")
+    pairs = merge.merge_on(*sides, [*keys, left.time]).drop("left_layout", "right_layout")
+    return save(pairs, output, "merged", "csv", free_text="string" in dict(pairs.dtypes).values())
+
+
+def _read_and_report(sources: dict[str, CsvSource], time: str, output: Folder) -> list[DataFrame]:
+    """Parse each source once, adding ``<name>_layout``, and write the counts ``date_layouts``."""
+    sides, counts = [], []
+    for name, source in sources.items():
+        sides.append(materialize(source.read(output.spark, time, f"{name}_layout")))
+        labels = F.lit(name).alias("source"), F.col(f"{name}_layout").alias("layout")
+        counts.append(sides[-1].groupBy(*labels).agg(F.count("*").alias("n_rows")))
+    save(counts[0].union(counts[1]), output, "date_layouts", "csv")
+    return sides
 
 
 def source_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seriesprep.functions.csv_text import DECIMAL
 from seriesprep.operators.columns import nan_to_null
 
 # Quotes are doubled, and spaces and microseconds are kept.
@@ -23,26 +25,65 @@ READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode
 # Text may span lines. A null marker that never occurs keeps a quoted empty text from becoming null.
 FREE_TEXT_OPTIONS = {"multiLine": "true", "nullValue": "\0"}
 
+# How spreadsheets, databases and statistics packages write a gap.
+USUAL_GAP_MARKS = (
+    *("", "NA", "N/A", "n/a", "#NA", "#N/A", "<NA>"),
+    *("NaN", "nan", "-NaN", "-nan", "NULL", "null", "None"),
+)
+_TYPE_PATTERNS = {
+    "int": r"\A[+-]?\d{1,9}\z",
+    "bigint": r"\A[+-]?\d{1,18}\z",
+    "double": rf"{DECIMAL}|(?i)\A[+-]?inf(inity)?\z",
+    "boolean": r"(?i)\A(true|false)\z",
+}
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     text_columns: tuple[str, ...] = (),
-    free_text: bool = False,
+    free_text: bool | None = False,
 ) -> DataFrame:
     """Read CSV files with ``schema``, or with inferred types. Empty fields and NaN are null.
 
-    A header that differs from the schema, or a value that does not fit its type, fails the job.
+    With a schema, a header that differs from it or a value that does not fit its type fails the
+    job. Without one, all ``USUAL_GAP_MARKS`` are null and do not count against a column's type, and
+    dots in names, which Spark would take for nested fields, become underscores.
+
     ``text_columns`` are left as text, for stricter parsing than Spark's. Set ``free_text`` if
     values may hold line breaks; a file is then read by one task, so large inputs should be many
-    files. Dots in inferred names, which Spark would take for nested fields, become underscores.
+    files. If it is None, a scan of the raw lines finds out.
     """
-    options = READ_OPTIONS | {"multiLine": free_text}
-    if schema is None:
-        options |= {"nullValue": "NA", "enforceSchema": "true"}
-        inferred = spark.read.options(**options).csv(path, inferSchema=True)
-        schema = inferred.toDF(*(re.sub("[.`]", "_", name) for name in inferred.columns)).schema
+    free_text = _spans_lines(spark, path) if free_text is None else free_text
+    reader = spark.read.options(**READ_OPTIONS, multiLine=free_text)
     as_text = {name.lower() for name in text_columns}
+    if schema is None:
+        return _with_inferred_types(reader.csv(path, enforceSchema=True), as_text)
     fields = [StructField(f.name, StringType()) if f.name.lower() in as_text else f for f in schema]
-    return nan_to_null(spark.read.options(**options).csv(path, schema=StructType(fields)))
+    return nan_to_null(reader.csv(path, schema=StructType(fields)))
+
+
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quote is still open at the end of any line."""
+    n_quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
+def _with_inferred_types(texts: DataFrame, as_text: set[str]) -> DataFrame:
+    """Give each column the first type that all its values fit. One without values is double."""
+    texts = texts.toDF(*(re.sub("[.`]", "_", name) for name in texts.columns))
+
+    def value(name: str) -> Column:
+        return F.when(~F.trim(name).isin(*USUAL_GAP_MARKS), F.col(name))
+
+    def type_of(name: str) -> Column:
+        fitting = (
+            F.when(F.bool_and(F.trim(value(name)).rlike(pattern)), kind)
+            for kind, pattern in _TYPE_PATTERNS.items()
+        )
+        otherwise = F.when(F.count(value(name)) == 0, "double").otherwise("string")
+        return F.lit("string") if name.lower() in as_text else F.coalesce(*fitting, otherwise)
+
+    types = texts.agg(*map(type_of, texts.columns)).first()
+    return texts.withColumns({c: value(c).try_cast(kind) for c, kind in zip(texts.columns, types)})

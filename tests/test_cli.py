@@ -55,6 +55,34 @@ def test_stages_run_one_at_a_time(spark, merged_csv, output):
     assert "snow" not in features.columns
 
 
+def test_gap_marks_are_filled_or_dropped_and_diagnostics_are_written(spark, tmp_path, output):
+    rows = pd.DataFrame({"date": pd.date_range("2021-01-01", periods=31), "DD": "north"})
+    rows = rows.assign(T=range(31), wspd=range(31), prcp=[0] * 30 + [50]).astype(str)
+    rows.loc[28, ["T", "wspd"]], rows.loc[29, ["wspd", "DD"]] = ["null", "N/A"], ["nan", "n/a"]
+    rows.to_csv(tmp_path / "input.csv", index=False)
+    options = ["--imputer", "mean", "--drop-gaps", "--diagnostics", "--until", "featured"]
+    main(["prepare", str(tmp_path / "input.csv"), output.path, *options], spark)
+    features = Snapshot(output, "featured").read()
+    assert rows_of(features, "wspd") == [(pytest.approx((465 - 28 - 29) / 29),), (27,), (30,)]
+    described = Snapshot(output / "reports", "loaded_values").read()
+    assert rows_of(described, "column_name", "n_values") == [("T", 30), ("prcp", 31), ("wspd", 29)]
+    assert rows_of(Snapshot(output / "reports", "wettest_extremes").read(), "prcp") == [(50,)]
+
+
+def test_each_side_of_a_merge_has_its_own_date_layouts(spark, tmp_path, output):
+    (tmp_path / "left.csv").write_text("date,T\n2021/1/2,1\n2021/01/03,2\n2021/02/30,3\n")
+    (tmp_path / "right.csv").write_text("time,prcp\n02.01.2021,4\n2021-01-03,5\n")
+    command = ["merge", str(tmp_path / "left.csv"), str(tmp_path / "right.csv"), output.path]
+    with pytest.raises(ValueError, match="no date fits the layouts of the left source"):
+        main(command, spark)
+    layouts = ["--left-layouts", "yyyy/M/d", "--right-layouts", "dd.MM.yyyy", "yyyy-MM-dd"]
+    main([*command, *layouts], spark)
+    merged = [(datetime(2021, 1, 2), 1, 4), (datetime(2021, 1, 3), 2, 5)]
+    assert rows_of(Snapshot(output, "merged").read()) == merged
+    counts = Snapshot(output, "date_layouts").read().where("source = 'left'")
+    assert rows_of(counts, "layout", "n_rows") == [(None, 1), ("yyyy/M/d", 2)]
+
+
 def test_profiling_describes_and_prunes(spark, merged_csv, output, capsys):
     main(["profile", merged_csv, output.path], spark)
     assert "median_value" in capsys.readouterr().out

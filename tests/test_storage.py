@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from seriesprep.operators.skew import latest_rows
 from seriesprep.session import CHECKPOINT_SETTING
-from seriesprep.sources.changing_tables import AppendTable, PartitionedTable
+from seriesprep.sources.changing_tables import AppendTable, Versions
 from seriesprep.sources.csv_files import read_csv
-from seriesprep.sources.folders import Folder
+from seriesprep.sources.folders import Folder, OwnFolders
 from seriesprep.sources.inputs import read_input
+from seriesprep.sources.keyed_tables import KEPT_VERSIONS, KeyedTable
 from seriesprep.sources.snapshots import Snapshot, UnfinishedSnapshot, save
 from tests.support import configured, file_states, rows_of
 
@@ -26,13 +28,17 @@ def entries(spark, *rows):
     return spark.createDataFrame(list(rows), "key int, value int")
 
 
-def keep_highest(stored, new):
-    return latest_rows(stored.unionByName(new), ["key"], ["value"])
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+
+def totals(output, combine=add_up):
+    return KeyedTable(output / "table", ["key"], F.floor(F.col("key") / 10), combine)
 
 
 @pytest.fixture
 def table(spark, output):
-    by_tens = PartitionedTable(output, "table", F.floor(F.col("key") / 10))
+    by_tens = totals(output)
     by_tens.create(entries(spark, (1, 1), (2, 1), (11, 1)))
     return by_tens
 
@@ -55,6 +61,16 @@ def test_csv_types_are_inferred_and_all_gaps_become_null(spark, tmp_path):
     assert rows_of(rows) == [("2021-01-01", 5, None), ("2021-01-02", None, 1.5)]
 
 
+def test_a_csv_file_is_read_in_splits_unless_a_value_spans_lines(spark, tmp_path):
+    for remark, is_split in (('"a ""b"""', True), ('"a\nb"', False)):
+        path = tmp_path / f"{is_split}.csv"
+        path.write_text("remark,n\n" + "calm,1\n" * 500 + f"{remark},2\n")
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+            rows = read_csv(spark, str(path), free_text=None)
+            tasks = rows.select(F.spark_partition_id()).collect()
+        assert len(tasks) == 501 and (len(set(tasks)) > 1) == is_split
+
+
 def test_an_input_may_be_csv_parquet_or_a_snapshot(spark, tmp_path, output):
     rows = entries(spark, (1, 2))
     (tmp_path / "plain.csv").write_text("key,value\n1,2\n")
@@ -103,9 +119,9 @@ def test_outputs_default_to_new_folders_in_the_shared_folder(spark, tmp_path):
     assert first != second
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, output, table):
+def test_a_merge_writes_only_to_the_partitions_it_touches(spark, output, table):
     before = file_states(output.path)
-    table.merge(entries(spark, (2, 5), (21, 1)), keep_highest)
+    table.merge(entries(spark, (2, 4), (21, 1)))
     after = file_states(output.path)
     assert rows_of(table.read()) == [(1, 1), (2, 5), (11, 1), (21, 1)]
     assert before.items() <= after.items()
@@ -114,24 +130,63 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, output, table):
     assert written == {"part=0", "part=2"}
 
 
-def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, table):
-    changes = entries(spark, (2, 5))
+def test_a_change_of_one_row_writes_one_row(spark, output):
+    table = totals(output)
+    table.create(entries(spark, *((key, 1) for key in range(10))))
+    before = file_states(output.path)
+    table.merge(entries(spark, (2, 4)))
+    new_files = file_states(output.path).keys() - before.keys()
+    assert sum(pq.read_metadata(f).num_rows for f in new_files if f.suffix == ".parquet") == 1
+    assert rows_of(table.read()) == [(key, 5 if key == 2 else 1) for key in range(10)]
+
+
+def test_layers_and_versions_stay_few_and_an_earlier_run_keeps_its_files(spark, output, table):
+    earlier_run, later_run = file_states(output.path), totals(output)
+    for batch_id in range(16):
+        later_run.merge(entries(spark, (batch_id % 2 + 1, 1)), batch_id)
+    assert rows_of(later_run.read()) == [(1, 9), (2, 9), (11, 1)]
+    assert len(list(Path(output.path).glob("table/version-*"))) == KEPT_VERSIONS + 1
+    assert len(list(Path(output.path).glob("table/layer-*"))) <= KEPT_VERSIONS + 3
+    assert earlier_run.items() <= file_states(output.path).items()
+    assert (output / "table/version-0000000001.json").path in later_run.leftovers()
+
+
+def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, output, table):
+    changes = entries(spark, (2, 4))
     with pytest.raises(PySparkException, match="stop"):
-        table.merge(changes, lambda stored, new: failing(keep_highest(stored, new)))
+        totals(output, lambda rows: failing(add_up(rows))).merge(changes)
     assert rows_of(table.read()) == [(1, 1), (2, 1), (11, 1)]
-    table.merge(changes, keep_highest)
+    table.merge(changes)
     assert rows_of(table.read()) == [(1, 1), (2, 5), (11, 1)]
 
 
-def test_a_partition_can_be_emptied(spark, table):
-    table.merge(entries(spark, (11, 0)), lambda stored, gone: stored.join(gone, "key", "anti"))
-    assert rows_of(table.read()) == [(1, 1), (2, 1)]
+def test_an_upsert_that_changes_nothing_adds_no_version(spark, output, table):
+    highest = totals(output, lambda rows: latest_rows(rows, ["key"], ["value"]))
+    for _ in range(2):
+        highest.upsert(entries(spark, (1, 0), (2, 5), (2, 3), (11, 1)))
+        assert (highest.version, rows_of(highest.read())) == (2, [(1, 1), (2, 5), (11, 1)])
 
 
 def test_a_replayed_batch_is_merged_once(spark, table):
     for batch_id in (0, 0, 1, 1):
-        table.merge(entries(spark, (30, batch_id)), lambda stored, new: stored.union(new), batch_id)
-    assert rows_of(table.read().where("key = 30")) == [(30, 0), (30, 1)]
+        table.merge(entries(spark, (30, 10**batch_id)), batch_id)
+    assert rows_of(table.read().where("key = 30")) == [(30, 11)]
+
+
+def test_old_states_go_once_they_are_superseded(spark, output):
+    Versions(output, "state", keep=2).write_once(entries(spark, (0, 0)), 0)
+    restarted = Versions(output, "state", keep=2)
+    for number in range(5):
+        restarted.write_once(entries(spark, (number, 0)), number)
+    assert list(map(int, restarted.folder.file_names("[0-9]*"))) == [0, 3, 4]
+    assert rows_of(Versions(output, "state").current().read()) == [(4, 0)]
+
+
+def test_a_folder_that_was_there_before_is_never_discarded(output):
+    (output / "theirs").write_text("notes.txt", "mine")
+    own = OwnFolders()
+    own.discard(own.reserve(output / "theirs"))
+    assert Path(output.path, "theirs", "notes.txt").exists()
 
 
 def test_appending_adds_each_key_and_each_batch_once(spark, output):

@@ -1,5 +1,6 @@
 """What jobs write beside their results, and what happens when they run again."""
 
+from collections import Counter
 from datetime import date, datetime
 from itertools import permutations
 
@@ -15,7 +16,7 @@ from seriesprep.sources.tables import read_archive, read_table
 from seriesprep.sources.uploads import parse_lines
 from seriesprep.weather import CORE_MEASUREMENTS
 from tests.comparison import assert_same_rows
-from tests.odd_tables import write_table
+from tests.odd_tables import odd_tables, write_table
 from tests.support import file_states, plan_of, rows_of, stored
 
 DAY = datetime(2023, 1, 1)
@@ -32,6 +33,17 @@ def test_merging_needs_equal_times_and_multiplies_repeats(spark):
     assert rows_of(merged, "obs_time") == [(datetime(2021, 1, 2),)] * 2
 
 
+def test_one_repeated_station_and_time_is_joined_in_several_tasks(spark, as_if_huge):
+    def source(n_repeats):
+        return spark.range(0, n_repeats + 3, 1, 1).selectExpr(f"greatest(id - {n_repeats}, 0) key")
+
+    merged = merge_on(source(59), source(39), ["key"]).withColumn("task", F.spark_partition_id())
+    pairs = Counter(map(tuple, merged.collect()))
+    repeated = [n_pairs for (key, _), n_pairs in pairs.items() if key == 0]
+    assert pairs.total() == 60 * 40 + 2
+    assert len(repeated) > 4 and max(repeated) < 60 * 40 / 3
+
+
 def test_loading_reports_rejected_files_and_dropped_columns(spark, odd_dir, output):
     loaded = deliveries.load_stage(spark, odd_dir, output.path)
 
@@ -109,6 +121,22 @@ def test_a_second_run_changes_no_row_and_no_stored_file(spark, odd_dir, output,
     tables = {path: at for path, at in states.items() if path.suffix == ".parquet"}
     assert_same_rows(JOBS[job].run(spark, odd_dir, output.path), first)
     assert tables.items() <= file_states(output.path).items()
+    added = file_states(output.path).keys() - states.keys()
+    assert all({"quarantine", "change_counts"} & set(path.parts) for path in added)
+
+
+def test_later_messages_get_their_features_without_the_archive(spark, odd_dir, tmp_path, output):
+    messages = odd_tables()["live_readings"]
+    early = [row for row in messages if row["received_at"] < datetime(2024, 11, 12)]
+    write_table(tmp_path / "first", "observations", odd_tables()["observations"])
+    write_table(tmp_path / "first", "live_readings", early)
+    write_table(tmp_path / "second", "live_readings", messages)
+    for data in ("first", "second"):
+        found = maintenance.append_rolling_features(spark, str(tmp_path / data), output.path)
+    rebuilt = maintenance.append_rolling_features(spark, odd_dir)
+    is_later = ~F.col("message_id").isin([row["message_id"] for row in early])
+    assert found.count() == rebuilt.count()
+    assert_same_rows(found.where(is_later), rebuilt.where(is_later))
 
 
 def test_revisions_are_counted_and_those_without_an_address_are_set_aside(spark, tmp_path, output):
