@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Jobs of many short queries spend much of their time on planning and compiling. These settings keep
+# compiled code, load it without a class loader per session, and skip call-site bookkeeping.
+QUICK_PLANNING = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "seriesprep") -> SparkSession:
     """The session of the command line. Master, memory and partitions come from ``spark-submit``."""
@@ -21,8 +29,8 @@ def build_session(app_name: str = "seriesprep") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
+        .config(map=QUICK_PLANNING)
         .getOrCreate()
     )
 

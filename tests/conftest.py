@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from seriesprep.session import QUICK_PLANNING
 from seriesprep.sources.folders import Folder
 from tests.odd_tables import odd_tables, write_table
 from tests.support import AS_IF_HUGE, configured
@@ -22,7 +23,7 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_PLANNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
