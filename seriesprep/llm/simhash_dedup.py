@@ -90,7 +90,8 @@ class SimHash:
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Edges ``node``, ``other`` that connect the close values of a column ``fingerprint``.
 
-        The values must be distinct. A task emits a spanning forest of its pairs, not the pairs.
+        The values must be distinct. A task emits a spanning forest of its pairs, not the pairs. A
+        second attempt might choose another forest, so the edges are stored before any shuffle.
         """
         radius = self.grid_radius
         if radius is None:
@@ -109,7 +110,7 @@ class SimHash:
         probes = in_every_block(probes, crowded).where("step > 0 OR from_block <= block")
         meetings = probes.join(blocks, ["grid", "cell", "block"]).select("visitors", "residents")
         verify = partial(_verify, max_distance=self.max_distance)
-        return map_batches(meetings, verify, "node long, other long")
+        return materialize(map_batches(meetings, verify, "node long, other long"))
 
     def _groups(self, docs: DataFrame, id_column: str, text: str) -> DataFrame:
         """Each row's id, key and fingerprint, with the id and key of its group's ``keeper``."""
