@@ -49,10 +49,15 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 def part(kind: str, **fields: Column) -> Column:
     """A content part of one kind; those of ``PART_FIELDS`` that are not given are null."""
     fields = fields | {"kind": F.lit(kind)}
-    typed = {name: fields.get(name, F.lit(None)).cast(kind) for name, kind in PART_FIELDS.items()}
+    typed = {name: fields.get(name, F.lit(None)).cast(to) for name, to in PART_FIELDS.items()}
     return F.struct(*aliased(typed))
 
 
+def with_text_parts(turns: DataFrame, text: str = "text") -> DataFrame:
+    """Give turns that are plain text their list of ``parts``."""
+    return turns.withColumn("parts", F.array(part("text", text=F.col(text))))
+
+
 @dataclass(frozen=True)
 class PartVisitor:
     """Says what each kind of part leaves in the text, and how many tokens that stands for.

@@ -1,8 +1,9 @@
 """Reports over a data folder, one for each corpus operator.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings``
-(vec_id, embedding), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Tokenizer
-files are looked up in ``tokenizer_dir``, by default the environment's ``TOKENIZER_DIR``.
+(vec_id, embedding), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``conversations`` (conv_id, turn, role, text). Tokenizer files are looked up in ``tokenizer_dir``,
+by default the environment's ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesprep.llm.chat_format import format_chats, with_text_parts
 from seriesprep.llm.common.texts import word_count
 from seriesprep.llm.curriculum import Schedule, plan_mix, training_order
 from seriesprep.llm.decontamination import flag_leaks
@@ -88,6 +90,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text with its loss mask."""
+    return format_chats(with_text_parts(read_corpus(spark, data_dir, "conversations")))
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is by the rest of the corpus. A fifth is ``held_out``."""
     docs = read_corpus(spark, data_dir)
