@@ -30,7 +30,10 @@ from seriesprep.session import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+# As shares of the uniform probability: what a language gives to a piece that it never used, and
+# what an unknown language gives to every piece. That wins only if a text is mostly unused pieces.
 _UNIFORM_SHARE = 0.01
+_UNKNOWN_SHARE = 0.3
 _BYTES_PER_WORD_LIST = 8 << 20
 _BYTES_PER_LATTICE = 1 << 17
 
@@ -162,6 +165,7 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior ``score``.
 
+    An unknown language competes for the posterior, so a text unlike all learned ones scores near 0.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Ties go to the first language in code-point order. Every row stays, and
     input columns with those two names are replaced.
@@ -247,13 +251,15 @@ def _predict(texts: Texts, shared: Broadcast) -> list:
     spaced = texts.normalized()
     words, n_words = spaced.split_after(spaced.data == SPACE)
     encoded = words.to_arrow().dictionary_encode()
-    likelihoods = np.empty((len(model.languages), len(encoded.dictionary)))
+    unknown = np.log(_UNKNOWN_SHARE / len(model.log_probabilities))
+    log_probabilities = np.pad(model.log_probabilities, [(0, 0), (0, 1)], constant_values=unknown)
+    likelihoods = np.empty((len(model.languages) + 1, len(encoded.dictionary)))
     lattice_bytes = 4 * _BYTES_PER_LATTICE // max(len(model.languages), 4)
     for rows, distinct in Texts.of(encoded.dictionary).portions(lattice_bytes):
         lattice = Lattice(model.vocabulary, distinct)
-        likelihoods[:, rows] = lattice.log_likelihoods(model.log_probabilities).T
+        likelihoods[:, rows] = lattice.log_likelihoods(log_probabilities).T
     owners, spoken = owners_of(n_words), encoded.indices.to_numpy()
     joint = np.array([np.bincount(owners, each[spoken], len(texts)) for each in likelihoods])
-    joint = joint + model.log_priors[:, None]
-    posteriors = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-    return [pa.array(model.languages).take(joint.argmax(axis=0)), posteriors]
+    joint = joint + np.append(model.log_priors, model.log_priors.min())[:, None]
+    posteriors = np.exp(joint[:-1].max(axis=0) - np.logaddexp.reduce(joint))
+    return [pa.array(model.languages).take(joint[:-1].argmax(axis=0)), posteriors]

@@ -85,6 +85,13 @@ def test_odd_rows(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_a_script_that_was_never_learned_is_rejected(spark, model):
+    docs = documents(spark, [(1, "καμου ριτο νεσα λοπι"), (2, "kamu rito νεσα lopi")])
+    scores = values(identify_languages(docs, model), "score", "doc_id")
+    assert scores == pytest.approx([0, 1], abs=0.01)
+    assert values(keep_identified(docs, model), "doc_id", "doc_id") == [2]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected_as_unclear(spark):
     rows = [("same words", language) for language in ("zz", "mm", "yy")]
     model = fit_languages(table(spark, rows, LABELLED), Vocabulary([]), iterations=1)
