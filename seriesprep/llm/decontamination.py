@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -230,11 +230,12 @@ def _best_per_passage(owners: np.ndarray, passages: np.ndarray, edits: np.ndarra
     return matches[:, runs(*matches[:2])[0]]
 
 
-@cache
 def _folding_table() -> np.ndarray:
     """Each letter and digit of Unicode in lower case, and a space for every other code point."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if c.isalnum() else SPACE for c in characters], np.uint32)
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    table, is_kept = np.full(len(characters), SPACE, np.uint32), np.strings.isalnum(characters)
+    table[is_kept] = [ord(character.lower()[0]) for character in characters[is_kept].tolist()]
+    return table
 
 
 def _search_for(items: DataFrame, matching: Matching) -> Column:
