@@ -21,6 +21,9 @@ from seriesprep.llm.simhash_dedup import SimHash
 from seriesprep.llm.substring_dedup import remove_repeats
 from seriesprep.sources.folders import Folder
 
+# About fifty words: the length from which a repeated passage is no longer a common phrase.
+PASSAGE_BYTES = 300
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that have no letter or fit none of them clearly.
@@ -36,11 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out every stretch of ``PASSAGE_BYTES`` that occurs twice, and update ``n_chars``.
 
     A document goes only if the cuts leave it no word. Those without a cut are not touched.
     """
-    rows = remove_repeats(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    rows = remove_repeats(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")), PASSAGE_BYTES)
     is_cut = F.size("removed_spans") > 0
     return unpack(
         rows.where(~is_cut | F.col("kept_text").rlike(WORD)),
