@@ -1,5 +1,7 @@
 """The helpers that the corpus operators share."""
 
+import subprocess
+import sys
 from itertools import pairwise
 from pathlib import Path
 from random import Random
@@ -8,14 +10,19 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from seriesprep.llm.common.arrays import KeyTable, portions
 from seriesprep.llm.common.components import connected_components
 from seriesprep.llm.common.scratch import Scratch
 from seriesprep.llm.common.tasks import map_groups
 from seriesprep.llm.common.texts import Texts
+from seriesprep.llm.decontamination import BenchmarkIndex, Matching
+from seriesprep.llm.jobs import COUNTING_TOKENIZER
+from seriesprep.llm.language_id import Vocabulary
+from seriesprep.llm.token_counts import TwoTierCounter, load_encoder
 from seriesprep.session import shared_dir
-from tests.llm.corpus import MANY_PARTITIONS, smallest_reachable, table
+from tests.llm.corpus import MANY_PARTITIONS, smallest_reachable, table, tokenizer_file
 from tests.support import configured, rows_of
 
 
@@ -64,6 +71,16 @@ def test_components_of_a_path_a_star_and_loose_edges(spark):
     assert roots == [(node, root) for node, root in expected if node != root]
 
 
+def test_broadcast_models_load_where_the_package_is_not_installed(tmp_path):
+    models = (
+        BenchmarkIndex(Texts.of(pa.array(["an item that is made up for this test"])), Matching()),
+        TwoTierCounter(load_encoder(tokenizer_file(COUNTING_TOKENIZER)), pa.array([b"a"]), 10),
+        Vocabulary([b"ab"]),
+    )
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(models), cwd=tmp_path, check=True)
+
+
 def test_scratch_tables_are_gone_after_their_block(spark):
     with Scratch(spark, "short_lived") as scratch:
         assert scratch.store(spark.range(5)).count() == 5

@@ -49,6 +49,20 @@ def test_descent_finds_the_links_that_poor_seeds_miss(spark):
     assert recall > 0.95 and result.audited_recall.iloc[0] == pytest.approx(recall)
 
 
+def test_a_poor_audit_brings_another_attempt(spark, monkeypatch):
+    leaves, attempts = embedding_dedup._Search._leaves, []
+
+    def few_leaves_at_first(self, centres, attempt):
+        attempts.append(attempt)
+        return leaves(self, centres, attempt).where("true" if attempt else "group % 20 = 0")
+
+    monkeypatch.setattr(embedding_dedup._Search, "_leaves", few_leaves_at_first)
+    random = np.random.default_rng(12)
+    vectors = random.standard_normal((300, 48)).repeat(2, axis=0) + random.normal(0, 0.1, (600, 48))
+    result = search(spark, vectors, Descent(leaf_size=16))
+    assert attempts == [0, 1] and set(result.n_links) == {1} == set(result.audited_recall)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [0.0, 0.0]), (5, [1.0, None])]
     rows += [(6, [1.0, math.nan]), (7, [math.inf, 1.0]), (8, [1.0, 1.0, 1.0])]
