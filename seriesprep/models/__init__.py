@@ -4,6 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# This is the only code that runs in Python workers. It travels with its tasks, so that executors
-# need NumPy and Arrow but no copy of this package.
+# This code travels with its tasks, so executors need NumPy and Arrow but no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
