@@ -6,7 +6,7 @@ column of a file is a series. Only then are the key features put side by side ag
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -38,6 +38,25 @@ _COLUMN_SERIES = Series(_FILE_COLUMN, _DATE, ("row_no",))
 _N_WETTEST = 5
 
 
+class _Allowance:
+    """Which features a file gets, by the predictors that it has."""
+
+    def __init__(self, rows: DataFrame):
+        possible, self._needing = {*KEY_FEATURES, *derived_names(rows, KEY_FEATURES)}, {}
+        for absent in PREDICTORS:
+            others = [name for name in KEY_FEATURES if name != absent]
+            self._needing[absent] = possible - {*others, *derived_names(rows.drop(absent), others)}
+
+    def keep(self, names: Sequence[str], features: Column) -> Column:
+        """Those elements of an array, one for each of ``names``, that the row's file allows."""
+        flags = F.array(*map(self._allows, names))
+        return F.array_compact(F.zip_with(flags, features, lambda flag, each: F.when(flag, each)))
+
+    def _allows(self, name: str) -> Column:
+        inputs = [predictor for predictor, needing in self._needing.items() if name in needing]
+        return reduce(and_, (F.map_contains_key("numbers", each) for each in inputs), F.lit(True))
+
+
 def prepare_delivered_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -82,15 +101,15 @@ def prepare_files(files: DataFrame, output: Folder) -> DataFrame:
     series = _FILE_SERIES.measured(rows)
     flagged = materialize(climate.flag_extremes(rows, series).drop("fence"))
     features = materialize(build_features(flagged, series).where("is_complete"))
-    added = features.drop(*flagged.columns).columns
-    by_name = _by_name(features, [*KEY_FEATURES, *added], _allowance(rows))
+    added, allowance = features.drop(*flagged.columns).columns, _Allowance(rows)
+    by_name = _by_name(features, [*KEY_FEATURES, *added], allowance)
 
     extremes = flagged.where("is_extreme_rainfall").select(*series.identity, RAIN)
     wettest_first = [F.desc(RAIN), *series.order]
     loaded = cells.where("is_numeric").select(_FILE, F.col("column_name").alias("name"), "value")
     loaded = profile.describe(loaded, ["value"], [_FILE, "name"]).drop("column_name")
     tables = {
-        "sequences": _sequences(features, series, _allowance(rows)),
+        "sequences": _sequences(features, series, allowance),
         "features": by_name,
         "reports/rejected_files": _rejections(verdicts),
         "reports/dropped_columns": columns.where("dropped").select(*_FILE_COLUMN, "n_missing"),
@@ -163,31 +182,12 @@ def _side_by_side(cells: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.zeroifnull(F.col("numbers")[name]) for name in KEY_FEATURES})
 
 
-def _allowance(rows: DataFrame) -> Callable[[Sequence[str], Column], Column]:
-    """A function that keeps those of an array of named features which a row's file allows."""
-    possible = {*KEY_FEATURES, *derived_names(rows, KEY_FEATURES)}
-    needing = {}
-    for absent in PREDICTORS:
-        others = [name for name in KEY_FEATURES if name != absent]
-        needing[absent] = possible - {*others, *derived_names(rows.drop(absent), others)}
-
-    def is_allowed(name: str) -> Column:
-        inputs = (F.map_contains_key("numbers", key) for key in PREDICTORS if name in needing[key])
-        return reduce(and_, inputs, F.lit(True))
-
-    def allowed(names: Sequence[str], features: Column) -> Column:
-        flags = F.array(*map(is_allowed, names))
-        return F.array_compact(F.zip_with(flags, features, lambda flag, each: F.when(flag, each)))
-
-    return allowed
-
-
-def _by_name(features: DataFrame, names: Sequence[str], allowed: Callable) -> DataFrame:
+def _by_name(features: DataFrame, names: Sequence[str], allowance: _Allowance) -> DataFrame:
     """The feature rows as maps, in which scaled key features replace the unscaled ones."""
 
     def extended(own: str, chosen: list[str]) -> Column:
         others = F.map_filter(own, lambda name, _: ~name.isin(chosen))
-        entries = allowed(chosen, F.arrays_zip(F.lit(chosen), F.array(*chosen)))
+        entries = allowance.keep(chosen, F.arrays_zip(F.lit(chosen), F.array(*chosen)))
         return F.map_concat(others, F.map_from_entries(entries)).alias(own)
 
     types = dict(features.dtypes)
@@ -196,13 +196,13 @@ def _by_name(features: DataFrame, names: Sequence[str], allowed: Callable) -> Da
     return features.select(_FILE, "row_no", _DATE, "is_extreme_rainfall", numbers, texts)
 
 
-def _sequences(features: DataFrame, series: Series, allowed: Callable) -> DataFrame:
+def _sequences(features: DataFrame, series: Series, allowance: _Allowance) -> DataFrame:
     names = sequences.step_columns(features)
     steps = features.select(
         *series.identity,
         RAIN,
-        allowed(names, F.array(*names)).alias("step"),
-        allowed(names, F.lit(names)).alias("feature_names"),
+        allowance.keep(names, F.array(*names)).alias("step"),
+        allowance.keep(names, F.lit(names)).alias("feature_names"),
     )
     cut = sequences.cut_sequences(steps, series, "step", extra=["feature_names"])
     return cut.withColumnRenamed("label_row_no", "row_no").withMetadata("sequence", {})
