@@ -18,6 +18,16 @@ from seriesprep.llm.common.arrays import runs
 Kernel = Callable[[pa.RecordBatch], Iterable[Sequence]]
 
 _ROWS_AT_ONCE = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 8 MB at a time, unless the session has chosen a size.
+
+    A batch is buffered several times over on both sides, and texts fill the default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
@@ -47,11 +57,13 @@ def map_partitions(
     df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Like ``map_batches``, but ``kernel`` is called once per task, with all its batches."""
+    prefer_small_batches(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

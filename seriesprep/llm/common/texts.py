@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesprep.llm.common.arrays import eight_bytes, portions
+from seriesprep.llm.common.tasks import prefer_small_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
@@ -113,11 +114,13 @@ def measure(
     The kernel gets up to ``n_bytes`` of whole texts at a time, or one longer text, so its memory
     follows the longest text and not the partition.
     """
+    prefer_small_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     names = schema.names
 
     def measure_texts(array: pa.Array) -> pa.Array:
-        results = (kernel(texts) for _, texts in Texts.of(array).portions(n_bytes))
+        results = [kernel(texts) for _, texts in Texts.of(array).portions(n_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.StructArray.from_arrays(each, names) for each in results])
 
     return F.arrow_udf(measure_texts, schema)(text.cast("binary"))
