@@ -23,8 +23,8 @@ from seriesprep.llm.common.texts import MAX_KEY_BYTES, SPACE, Texts, measure
 
 END = ord("\n")
 
-_BYTES_PER_TALLY = 2 << 20
-_TALLY_ROWS = 1 << 20
+_BYTES_PER_TALLY = 1 << 20
+_TALLY_ROWS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,10 @@ class Words:
         """Units as keys of a ``KeyTable``."""
         return Texts.of(units).keys()
 
+    def tally(self, texts: Texts) -> pa.Table:
+        """The distinct units as ``values``, with their ``counts``."""
+        return pa.Table.from_struct_array(self.of(texts)[0].value_counts())
+
 
 @dataclass(frozen=True)
 class ByteGrams:
@@ -68,6 +72,11 @@ class ByteGrams:
         """Units as keys of a ``KeyTable``."""
         return [units.to_numpy().view(np.uint64)]
 
+    def tally(self, texts: Texts) -> pa.Table:
+        """The distinct units as ``values``, with their ``counts``."""
+        values, counts = np.unique(self.of(texts)[0].to_numpy(), return_counts=True)
+        return pa.table({"values": values, "counts": counts})
+
 
 Units = Words | ByteGrams
 
@@ -94,6 +103,7 @@ def sum_values(
     fields = f"n_units long, n_found long, total double, others array<{units.sql_type}>"
     looked_up = measure(F.col("text"), partial(_look_up, units=units, shared=shared), fields)
     sums = scratch.store(with_fields(texts, looked_up).drop("text"))
+    shared.destroy()
 
     others = sums.select(*ROW_KEY, F.explode("others").alias("unit")).join(values, "unit")
     terms = sums.selectExpr(*ROW_KEY, "1 AS copies", "n_units", "n_found", "total").union(
@@ -123,13 +133,16 @@ def _count_class() -> Column:
 
 
 def _tally(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[list]:
+    """Merge tallies whenever they fill their room, and emit them once that no longer helps."""
     tallies = []
     for batch in batches:
         for _, texts in Texts.of(batch["text"]).portions(_BYTES_PER_TALLY):
-            tallies.append(pa.Table.from_struct_array(units.of(texts)[0].value_counts()))
+            tallies.append(units.tally(texts))
             if sum(map(len, tallies)) > _TALLY_ROWS:
-                yield _combined(tallies)
-                tallies = []
+                tallies = [pa.table(merged := _combined(tallies), ["values", "counts"])]
+                if 2 * len(tallies[0]) > _TALLY_ROWS:
+                    yield merged
+                    tallies = []
     if tallies:
         yield _combined(tallies)
 
