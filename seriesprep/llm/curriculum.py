@@ -124,16 +124,18 @@ def plan_mix(
     return unpack(rows, "size", "source_size", "target", positions=F.transform(drawn, _position))
 
 
-def training_order(plan: DataFrame, keep_undrawn: bool = False) -> DataFrame:
+def training_order(
+    plan: DataFrame, keep_undrawn: bool = False, id_column: str = "doc_id"
+) -> DataFrame:
     """One row per draw of a ``plan_mix`` result, range-sorted by ``position``, with its ``epoch``.
 
-    The two replace ``positions`` and any columns of their names. The order of draws at the very
-    same position is not defined. With ``keep_undrawn``, the other documents follow with nulls.
+    The two replace ``positions`` and any columns of their names. With ``keep_undrawn``, the other
+    documents follow with nulls. Ties are ordered by id, which also spreads them over the ranges.
     """
     explode = F.posexplode_outer if keep_undrawn else F.posexplode
     draws = pack(plan).select("row", explode("row.positions").alias("epoch", "position"))
     draws = unpack(draws, "epoch", "position").drop("positions")
-    return draws.orderBy(F.asc_nulls_last("position"))
+    return draws.orderBy(F.asc_nulls_last("position"), id_column)
 
 
 def share_budget(budget: float, weights: Sequence[float], caps: Sequence[float]) -> list[float]:
