@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from seriesprep.llm.common.components import star_edges
 from seriesprep.llm.common.tasks import numpy_columns
 
 _CELLS_AT_ONCE = 1 << 20
+# Far above the rounding error of a cosine, so that no pair in a core falls short of the threshold.
+_CORE_MARGIN = 1e-9
 
 
 class UnitVectors:
@@ -79,12 +82,33 @@ def offer_neighbours(
         yield members[group, member], others, best[group, member, place]
 
 
-def count_tile_links(batch: pa.RecordBatch, threshold: float) -> Iterator[tuple]:
+def sum_directions(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each ``root`` and axis, the sum over its unit vectors in the batch."""
+    (roots,) = numpy_columns(batch, "root")
+    for dim, (rows, matrix) in UnitVectors(batch["vector"]).by_dimension().items():
+        distinct, places = np.unique(roots[rows], return_inverse=True)
+        sums = np.zeros((len(distinct), dim))
+        np.add.at(sums, places, matrix)
+        yield distinct.repeat(dim), np.tile(np.arange(dim), len(distinct)), sums.ravel()
+
+
+def lies_in_core(vectors: pa.Array, centres: pa.Array, threshold: float) -> pa.Array:
+    """Whether each vector is within half the threshold's angle of its centre; never of zero."""
+    is_core, bound = np.zeros(len(vectors), bool), math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    for dim, (rows, matrix) in UnitVectors(vectors).by_dimension().items():
+        towards = centres.take(rows).flatten().to_numpy().reshape(-1, dim)
+        is_core[rows] = (matrix * towards).sum(axis=1) > bound * np.linalg.norm(towards, axis=1)
+    return pa.array(is_core)
+
+
+def count_tile_links(
+    batch: pa.RecordBatch, tile: Sequence[str], threshold: float
+) -> Iterator[tuple]:
     """Compare each tile's queries with its other rows, and give counts instead of pairs.
 
     A row that ``is_saturated`` is a query in tiles of its own, so it is credited only as a query.
     """
-    names = ("root", "query_block", "block", "node", "copies", "is_query", "is_saturated")
+    names = (*tile, "node", "copies", "is_query", "is_saturated")
     *tiles, nodes, copies, is_query, is_saturated = numpy_columns(batch, *names)
     vectors = UnitVectors(batch["vector"])
     for start, size in zip(*runs(*tiles)):

@@ -6,8 +6,8 @@ compared with each other, and better partners enter the lists. A list that holds
 is saturated, and doubles.
 
 Vectors that saturate even the longest list belong to a large group of near copies. Their links are
-counted exactly, against their whole component in tiles, and are never listed. At the end a sample
-is compared with all vectors to measure recall, and a poor result brings new trees and more passes.
+counted exactly by ``dense_groups`` and are never listed. At the end a sample is compared with all
+vectors to measure recall, and a poor result brings new trees and more passes.
 """
 
 from __future__ import annotations
@@ -22,26 +22,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesprep.llm.common.components import connected_components
-from seriesprep.llm.common.rows import block_counts, in_every_block, in_one_block
+from seriesprep.llm.common.rows import block_counts, in_one_block
 from seriesprep.llm.common.scratch import Scratch
 from seriesprep.llm.common.tasks import map_batches, map_groups, share
-from seriesprep.llm.cosines import (
-    UnitVectors,
-    count_audit_links,
-    count_tile_links,
-    leaf_codes,
-    offer_neighbours,
-)
+from seriesprep.llm.cosines import UnitVectors, count_audit_links, leaf_codes, offer_neighbours
+from seriesprep.llm.dense_groups import count_dense_links
 from seriesprep.operators.skew import top_rows
 from seriesprep.session import materialize
 
 _DIGEST = ["digest", "second_digest"]
 _TAKES_ANY, _TAKES_NONE = -2.0, 2.0
-_TILE_SIDE = 1024
 # Neighbours of neighbours lead somewhere new only if the leaves of several trees overlap.
 _MIN_TREES = 3
 _OFFERS = "node long, other long, cosine double"
-_DEGREES = "node long, n_nodes long, n_rows long"
 
 
 @dataclass(frozen=True)
@@ -240,21 +233,10 @@ class _Search:
         return there.union(back).distinct().selectExpr("node", "1L AS n_nodes", "n_rows")
 
     def _saturated_links(self, graph: DataFrame) -> DataFrame:
-        """Both ends of each link of a saturated node, summed by tile."""
+        """Both ends of each link of a saturated node, as partial sums."""
         dense = materialize(graph.where("is_saturated").select("root").distinct())
         members = graph.select("root", "node", "copies", "is_saturated", "vector")
-        members = materialize(members.join(dense, "root", "semi"))
-        queries = members.where("is_saturated")
-        query_blocks = block_counts(queries, ["root"], _TILE_SIDE)
-        member_blocks = block_counts(members, ["root"], _TILE_SIDE)
-        first_axis = {"block": "query_block"}
-        queries = in_one_block(queries, query_blocks, "node").withColumnsRenamed(first_axis)
-        members = in_every_block(members, query_blocks).withColumnsRenamed(first_axis)
-        tiles = in_every_block(queries, member_blocks).withColumn("is_query", F.lit(True)).union(
-            in_one_block(members, member_blocks, "node").withColumn("is_query", F.lit(False))
-        )
-        count = partial(count_tile_links, threshold=self._threshold)
-        return map_groups(tiles, ["root", "query_block", "block"], count, _DEGREES)
+        return count_dense_links(members.join(dense, "root", "semi"), self._threshold)
 
 
 class _Audit:

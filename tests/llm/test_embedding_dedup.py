@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from seriesprep.llm import embedding_dedup
+from seriesprep.llm import dense_groups, embedding_dedup
 from seriesprep.llm.embedding_dedup import Descent, link_embeddings
 from tests.llm.corpus import smallest_reachable, table, with_clashing_columns
 from tests.support import as_pandas
@@ -25,7 +25,7 @@ def search(spark, vectors, descent):
 
 
 def test_pairs_growing_lists_and_saturated_groups(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "_TILE_SIDE", 50)
+    monkeypatch.setattr(dense_groups, "_TILE_SIDE", 50)
     random = np.random.default_rng(10)
     centres = random.standard_normal((1200, 32))
     centres[1] = centres[0] + 0.4 * random.standard_normal(32)
