@@ -65,6 +65,25 @@ def aggregate_with_quantiles(
     return aggregate_ordinary(sizes.join_hot(df, "anti")).unionByName(hot)
 
 
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantiles]
+) -> DataFrame:
+    """Each group's ``quantiles``, from a stored table of each ``_value`` with its count ``_n``.
+
+    ``_which`` is the place in ``quantiles`` of the entry that a value belongs to.
+    """
+    counts = counts.where(F.isnotnull("_value")).select(*keys, "_which", "_value", "_n")
+    by_value = Series((*keys, "_which"), "_value").measured(counts)
+    if by_value.sizes.has_hot_group:
+        levels = F.array(*(q.level_array for q in quantiles.values()))[F.col("_which")]
+        counts = _keep_deciding_values(counts, by_value, levels)
+    exact = [
+        F.percentile(F.when(F.col("_which") == i, F.col("_value")), q.level_array, F.col("_n"))
+        for i, q in enumerate(quantiles.values())
+    ]
+    return counts.groupBy(*keys).agg(*exact).toDF(*keys, *quantiles)
+
+
 def _aggregate(df: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """One row per group, even if there is nothing to aggregate."""
     return df.groupBy(*keys).agg(F.count("*").alias("_n"), *aggregates).drop("_n")
@@ -82,18 +101,7 @@ def _aggregate_hot(
     counts = materialize(cells.groupBy(*keys, "_which", "_value").agg(*aggregates))
     totals = counts.where(~is_value).drop("_which", "_value", "_n")
     totals = totals if shares_scan else _aggregate(df, keys, others)
-
-    counts = counts.where(is_value).select(*keys, "_which", "_value", "_n")
-    by_value = Series((*keys, "_which"), "_value").measured(counts)
-    if by_value.sizes.has_hot_group:
-        levels = F.array(*(q.level_array for q in quantiles.values()))[F.col("_which")]
-        counts = _keep_deciding_values(counts, by_value, levels)
-    exact = [
-        F.percentile(F.when(F.col("_which") == i, F.col("_value")), q.level_array, F.col("_n"))
-        for i, q in enumerate(quantiles.values())
-    ]
-    found = counts.groupBy(*keys).agg(*exact).toDF(*keys, *quantiles)
-    return join_on(totals, found, keys, "left")
+    return join_on(totals, quantiles_of_counts(counts, keys, quantiles), keys, "left")
 
 
 def _keep_deciding_values(counts: DataFrame, by_value: Series, levels: Column) -> DataFrame:

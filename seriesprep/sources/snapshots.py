@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
 from pyspark.sql.types import ArrayType, StructType
 
+from seriesprep.operators.columns import aliased
 from seriesprep.operators.lookup import Lookup
 from seriesprep.session import concurrently
 from seriesprep.sources import csv_files
@@ -53,6 +54,11 @@ class Snapshot:
         """What the writer recorded with the data."""
         return self._marker()["notes"]
 
+    @property
+    def counts(self) -> dict[str, int]:
+        """The results of the ``counters`` that the snapshot was written with."""
+        return self._marker().get("counts", {})
+
     def write(
         self,
         df: DataFrame,
@@ -60,10 +66,12 @@ class Snapshot:
         partition_by: Sequence[str] = (),
         free_text: bool = False,
         notes: dict[str, Any] | None = None,
+        counters: Mapping[str, Column] | None = None,
     ) -> Snapshot:
         """Write ``df`` in place of any earlier snapshot of this name.
 
-        Set ``free_text`` for CSV whose values may hold line breaks.
+        Set ``free_text`` for CSV whose values may hold line breaks. ``counters`` are whole-number
+        aggregates that are taken during the write and kept in the marker.
         """
         if not self.is_started:
             if self.folder.parent.contains(self.folder.name) and not self.is_finished:
@@ -76,12 +84,15 @@ class Snapshot:
         if file_format == "csv":
             writing = csv_files.WRITE_OPTIONS
             reading = csv_files.READ_OPTIONS | (csv_files.FREE_TEXT_OPTIONS if free_text else {})
+        observation = Observation()
+        df = df.observe(observation, *aliased(counters)) if counters else df
         df.write.save(self.folder.path, file_format, "overwrite", list(partition_by), **writing)
         marker = {
             "format": file_format,
             "options": reading,
             "schema": df.schema.jsonValue(),
             "notes": notes or {},
+            "counts": {name: n or 0 for name, n in observation.get.items()} if counters else {},
         }
         self.folder.publish_json(MARKER, marker)
         return self
