@@ -16,7 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesprep.llm.common.rows import pack, unpack, with_fields
+from seriesprep.operators.blocks import RunningTotal, with_running_totals
 from seriesprep.operators.columns import aliased
+from seriesprep.operators.lookup import Lookup
+from seriesprep.series import Series
+from seriesprep.session import materialize
 
 PART_FIELDS = {
     "kind": "string",
@@ -29,6 +33,9 @@ PART_FIELDS = {
 }
 TRAINED_ROLE = "assistant"
 
+_SEGMENT = ("conv_id", "segment")
+_PIECE = (*_SEGMENT, "piece")
+
 # The template: how a chat begins, the marks around a turn of each role, and the placeholders.
 _BEGIN = "<s>"
 _MARKS = {
@@ -101,8 +108,10 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``; other columns are ignored.
 
-    There is one row for each ``conv_id`` and ``segment``. A segment spans ``turns_per_row`` turn
-    numbers, so an ordinary conversation is one row and an endless one is spread over many tasks.
+    There is one row for each ``conv_id``, ``segment`` and ``piece``, and none has more than
+    ``turns_per_row`` turns. A segment spans that many turn numbers, so an ordinary conversation is
+    one row and an endless one is spread over many tasks. It is all piece 0, unless repeated or null
+    numbers overfill it. It is then cut in order of turn, with ties dealt by a hash of the content.
 
     - ``text``: the formatted turns, and ``n_turns``, their number.
     - ``loss_spans``: ``start`` and ``end`` of each assistant text part, in code points from 0.
@@ -120,16 +129,17 @@ def format_chats(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.transform("parts", lambda each: visitor.visit(each)), F.array()).alias("flat"),
     )
+    rows = _in_pieces(rows, turns_per_row)
     opener, closer = _marks_of(F.col("role"))
     rendered = F.concat(opener, F.array_join(F.col("flat.text"), ""), closer)
     rows = rows.withColumns({"rendered": rendered, "flat": _located("flat", F.length(opener))})
 
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "rendered", "flat")
+    in_order = Window.partitionBy(*_PIECE).orderBy("turn", "role", "rendered", "flat")
     so_far = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("offset", len(_BEGIN) + so_far - F.length("rendered"))
     moved = F.transform("flat", lambda each: each.withField("start", each.start + F.col("offset")))
     gathered = F.sort_array(F.collect_list(F.struct("offset", "rendered", moved.alias("flat"))))
-    chats = rows.groupBy("conv_id", "segment").agg(gathered.alias("turns"))
+    chats = rows.groupBy(*_PIECE).agg(gathered.alias("turns"))
 
     parts = F.flatten(F.col("turns.flat"))
     trained = F.filter(parts, lambda each: each.is_trained)
@@ -141,7 +151,7 @@ def format_chats(
         "attachments": F.transform(attached, lambda each: each.dropFields("length", "is_trained")),
         "attachment_tokens": F.aggregate(attached, F.expr("0L"), lambda n, each: n + each.n_tokens),
     }
-    return chats.select("conv_id", "segment", *aliased(results))
+    return chats.select(*_PIECE, *aliased(results))
 
 
 def parse_chats(chats: DataFrame) -> DataFrame:
@@ -177,6 +187,36 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _in_pieces(rows: DataFrame, limit: int) -> DataFrame:
+    """Give each turn its ``piece``. A scan of the ids and numbers finds the overfull segments."""
+    sizes = rows.groupBy(*_SEGMENT).count()
+    overfull = Lookup.of(sizes.where(F.col("count") > limit).drop("count"), _SEGMENT)
+    whole = rows.withColumn("piece", F.lit(0).cast("long"))
+    if not overfull.max_bytes:
+        return whole
+    overfull = overfull.materialized()
+    return overfull.attach(whole, "anti").unionByName(_cut(overfull.attach(rows, "semi"), limit))
+
+
+def _cut(rows: DataFrame, limit: int) -> DataFrame:
+    """Number the turns of each segment, and start a new ``piece`` after every ``limit`` of them.
+
+    Equal turns travel as one row with a count, and become many again only within their pieces.
+    """
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumn("content", F.xxhash64("role", "flat")))
+    in_order = Series(_SEGMENT, "turn", ("content",))
+    numbered = with_running_totals(distinct, in_order, {"until": RunningTotal(F.col("copies"))})
+    pieces = f"explode(sequence((until - copies) div {limit}, (until - 1) div {limit})) AS piece"
+    # A stated number of tasks, or Spark would merge these few rows just before they multiply.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = numbered.selectExpr("*", pieces).repartition(n_tasks, *_PIECE)
+    first = F.greatest(F.col("until") - F.col("copies"), F.col("piece") * limit)
+    last = F.least("until", (F.col("piece") + 1) * limit) - 1
+    copies = shares.withColumn("place", F.explode(F.sequence(first, last)))
+    return copies.select(*rows.columns, "piece")
+
+
 def _flat(kind: str, text: Column, uri: Column, n_tokens: Column) -> Column:
     fields = {"kind": F.lit(kind), "text": text, "uri": uri.cast("string")}
     return F.struct(*aliased(fields), n_tokens.cast("long").alias("n_tokens"))

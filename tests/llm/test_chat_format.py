@@ -1,11 +1,14 @@
 """Chat formatting. All turns and attachment references here are made up for the tests."""
 
 import math
+from collections import Counter
 from random import Random
 
+from pyspark.sql import functions as F
+
 from seriesprep.llm.chat_format import CONTROL_STRINGS, PART_FIELDS, format_chats, parse_chats
 from tests.llm.corpus import table, with_clashing_columns
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 PART = ", ".join(f"{name}: {kind}" for name, kind in PART_FIELDS.items())
 TURNS = f"conv_id long, turn long, role string, parts array<struct<{PART}>>"
@@ -75,3 +78,28 @@ def test_an_endless_conversation_is_spread_over_rows(spark):
     rows = [(1, turn, "user", texts(str(turn))) for turn in range(25)]
     chats = format_chats(table(spark, rows, TURNS), turns_per_row=10).orderBy("segment").collect()
     assert [chat.n_turns for chat in chats] == [10, 10, 5]
+
+
+def test_no_row_outgrows_the_limit_whatever_the_turn_numbers(spark, as_if_huge):
+    without_id = [(None, number % 4, "user", texts(str(number))) for number in range(305)]
+    unnumbered = [(1, None, "user", texts(str(number % 7))) for number in range(200)]
+    stuck = [(2, 0, "user", texts("go")), *[(2, 1, "assistant", texts("again"))] * 400]
+    ordinary = [(3, 0, "user", texts("a")), (3, 0, "user", texts("b"))]
+    rows = [*without_id, *unnumbered, *stuck, *ordinary]
+    chats = parse_chats(format_chats(table(spark, rows, TURNS), turns_per_row=10))
+    assert not any(word in plan_of(chats) for word in ("Python", "Arrow", "Pandas"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chats = chats.withColumn("task", F.spark_partition_id()).collect()
+
+    said = {}
+    for given in (without_id, unnumbered, stuck, ordinary):
+        conv_id = given[0][0]
+        pieces = sorted((chat for chat in chats if chat.conv_id == conv_id), key=lambda c: c.piece)
+        sizes = [len(given[start : start + 10]) for start in range(0, len(given), 10)]
+        assert [(chat.piece, chat.n_turns) for chat in pieces] == list(enumerate(sizes))
+        said[conv_id] = [tuple(turn) for chat in pieces for turn in chat.turns]
+        assert Counter(said[conv_id]) == Counter((row[2], row[3][0]["text"]) for row in given)
+    turn_numbers = [int(text) % 4 for _, text in said[None]]
+    assert turn_numbers == sorted(turn_numbers)
+    assert said[2][0] == ("user", "go")
+    assert len({chat.task for chat in chats if chat.conv_id == 2}) > 4
