@@ -13,6 +13,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -42,6 +43,7 @@ NO_URL = "about:blank"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_SEGMENT_BYTES = 8 << 20
 _GZIP_FORMAT = 31
+_RENAMES_AT_ONCE = 32
 _RECORDS = (
     "record_id string, record_type string, page_id string, url string, refers_to_id string, "
     "http_status int, payload binary, n_segments int, problem string"
@@ -73,9 +75,9 @@ def write_warc(pages: DataFrame, path: str, layout: Layout = Layout()) -> None:
 
     The files end in ``.warc.gz`` and hold one gzip member per record. Of the pages with one large
     payload, that with the largest id is the response and all others revisit it, repeats of its row
-    included. A null id is the smallest and is left out of its record. Null html is empty, a null or
-    empty url is ``about:blank``, and what a URI may not hold is percent-encoded. Other columns are
-    ignored, and no rows give an archive without records.
+    included; between equal ids a hash of the url decides. A null id is the smallest and is left out
+    of its record. Null html is empty, a null or empty url is ``about:blank``, and what a URI may
+    not hold is percent-encoded. Other columns are ignored, and no rows give an empty archive.
     """
     stamp = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     encode = partial(_gzip_members, layout=layout, archive=uuid.uuid4(), stamp=stamp)
@@ -85,8 +87,9 @@ def write_warc(pages: DataFrame, path: str, layout: Layout = Layout()) -> None:
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", layout.records_per_file).text(path, "none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
-    for name in folder.file_names("part-*.txt"):
-        folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    names = {old: old.removesuffix(".txt") + ".warc.gz" for old in folder.file_names("part-*.txt")}
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.rename, names, names.values()))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -130,23 +133,24 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
 def _with_roles(pages: DataFrame, layout: Layout) -> DataFrame:
     """Each page with its number among repeats of its row, and whether it is a revisit.
 
-    Responses are chosen among digests alone. Payloads move once, by digest and id, so that even a
-    very common one is spread over all tasks.
+    Responses are chosen among digests alone. Payloads move once, by digest, id and url, so that a
+    very common one is spread over all tasks even if its pages have no ids.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {
             "digest": F.unhex(F.sha2("payload", 256)),
-            "id_hash": F.xxhash64("page_id"),
+            "page": F.xxhash64(F.xxhash64("page_id"), "url"),
             "is_large": F.length("payload") >= layout.revisit_from_bytes,
         }
     )
-    large = materialize(rows.where("is_large").select("digest", "id_hash", "page_id"))
-    newest = materialize(large.groupBy("digest").agg(F.max("page_id").alias("newest")))
-    older = large.join(newest, "digest").where("NOT page_id <=> newest")
-    older = older.select("digest", "id_hash", F.lit(True).alias("is_older")).distinct()
-    repeat = F.row_number().over(Window.partitionBy("digest", "id_hash").orderBy("url"))
-    rows = rows.withColumn("repeat", repeat).join(older, ["digest", "id_hash"], "left")
+    large = materialize(rows.where("is_large").select("digest", "page", "page_id"))
+    newest = F.max_by("page", F.struct("page_id", "page")).alias("newest")
+    newest = materialize(large.groupBy("digest").agg(newest))
+    older = large.join(newest, "digest").where("page != newest")
+    older = older.select("digest", "page", F.lit(True).alias("is_older")).distinct()
+    repeat = F.row_number().over(Window.partitionBy("digest", "page").orderBy("url"))
+    rows = rows.withColumn("repeat", repeat).join(older, ["digest", "page"], "left")
     is_revisit = F.expr("is_large AND (is_older IS NOT NULL OR repeat > 1)").alias("is_revisit")
     return rows.select("page_id", "url", "payload", "digest", "repeat", "is_large", is_revisit)
 
@@ -159,7 +163,7 @@ def _gzip_members(
 
     for page_id, url, payload, digest, repeat, is_large, is_revisit in pages:
         # A revisit can name its response, since that has an id made from the digest alone.
-        identity = (digest,) if is_large and not is_revisit else (digest, page_id, repeat)
+        identity = (digest,) if is_large and not is_revisit else (digest, page_id, url, repeat)
         fields = {
             "WARC-Type": "revisit" if is_revisit else "response",
             "WARC-Record-ID": record_id(*identity),

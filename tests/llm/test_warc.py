@@ -14,6 +14,7 @@ from seriesprep.llm.warc_records import decode_chunks, format_record, parse_reco
 from seriesprep.session import materialize
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import prose, table, with_clashing_columns
+from tests.support import configured
 
 PAGES = "page_id long, url string, html string"
 RESPONSE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
@@ -58,6 +59,18 @@ def test_odd_rows_come_back_from_many_files(spark, tmp_path):
     assert all(gzip.decompress(file).endswith(b"\r\n\r\n") for file in files if file)
 
 
+def test_a_common_payload_is_spread_even_without_ids(spark, tmp_path):
+    rows = [(None, f"http://a.example/{number}", "Not found. " * 100) for number in range(200)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_warc(table(spark, rows, PAGES), str(tmp_path / "a"))
+    files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "a").glob("*.warc.gz")]
+    assert max(len(list(parse_records([file]))) for file in files) < 60
+    result = read_warc(spark, str(tmp_path / "a")).collect()
+    (response,) = (row for row in result if row.record_type == "response")
+    assert Counter(row.refers_to_id for row in result) == {None: 1, response.record_id: 199}
+    assert len({row.record_id for row in result}) == len({row.url for row in result}) == 200
+
+
 def test_damage_is_reported_for_each_record(spark, tmp_path):
     records = [*segments("fine"), segments("fine")[1], *segments("gap")[::2]]
     records += [*segments("headless")[1:], *segments("open")[:2], *segments("short", total=99)]
