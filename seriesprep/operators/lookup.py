@@ -95,11 +95,11 @@ class Lookup:
             joined = join_on(keyed, F.broadcast(lookup.table), lookup.keys, how)
         else:
             groups = self.fitted_on or GroupSizes.estimate(keyed, lookup.keys)
-            joined = _salted_join(keyed, lookup.table, lookup.keys, how, groups)
+            joined = salted_join(keyed, lookup.table, lookup.keys, how, groups)
         return joined.drop(*names.values())
 
 
-def _salted_join(
+def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, groups: GroupSizes
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks and copies its lookup rows.
