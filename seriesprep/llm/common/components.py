@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesprep.llm.common.rows import join_spread
 from seriesprep.llm.common.tasks import map_groups, numpy_columns
 from seriesprep.session import materialize
 
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row. In each pass, tasks contract the edges that they hold into stars,
     and every node then jumps to its parent's parent. Edges are dealt by their larger end, so the
-    centre of a huge star draws no rows to itself; adaptive execution splits the join on it.
+    centre of a huge star draws no rows to itself, and the join on it is salted.
     """
     links = edges.select(
         F.greatest("node", "other").alias("node"),
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not forest.where("is_unsettled").count():
             return forest.select("node", F.col("parent").alias("root"))
         above = forest.where("is_home").selectExpr("node AS parent", "parent AS grandparent")
-        links = forest.join(above, "parent", "left").selectExpr(
+        links = join_spread(forest, above, ["parent"], "left").selectExpr(
             "node",
             "coalesce(grandparent, parent) AS parent",
             "grandparent IS NOT NULL OR NOT is_home AS is_unsettled",

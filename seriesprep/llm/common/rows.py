@@ -1,4 +1,4 @@
-"""Carrying a caller's rows through an operator, whatever their columns are called."""
+"""Carrying a caller's rows through an operator, whatever their columns and however skewed."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesprep.operators.columns import aliased
-from seriesprep.operators.lookup import Lookup
+from seriesprep.operators.lookup import Lookup, salted_join
+from seriesprep.operators.skew import GroupSizes
 from seriesprep.session import materialize
 
 ROW_KEY = ["id_hash", "text_hash"]
@@ -43,6 +44,27 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(struct)))
 
 
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    sizes: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` with one row per key, and salt the keys that are hot.
+
+    The table's keys must not be null. Its column ``sizes`` says how many rows have each; without
+    one, the rows are sampled. Adaptive execution goes by compressed bytes and so overlooks copies.
+    """
+    if sizes is None:
+        groups = GroupSizes.estimate(rows, keys)
+    else:
+        groups = GroupSizes.of(table.select(*keys, F.col(sizes).alias("_n")), keys)
+    if not groups.has_hot_group:
+        return rows.join(table, keys, how)
+    return salted_join(rows, table, keys, how, groups)
+
+
 def block_counts(rows: DataFrame, keys: Sequence[str], block_rows: int) -> Lookup:
     """The groups with more than ``block_rows`` rows, and the ``n_blocks`` that each one needs."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))

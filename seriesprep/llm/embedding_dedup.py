@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesprep.llm.common.components import connected_components
-from seriesprep.llm.common.rows import block_counts, in_one_block
+from seriesprep.llm.common.rows import block_counts, in_one_block, join_spread
 from seriesprep.llm.common.scratch import Scratch
 from seriesprep.llm.common.tasks import map_batches, map_groups, share
 from seriesprep.llm.cosines import UnitVectors, count_audit_links, leaf_codes, offer_neighbours
@@ -88,11 +88,15 @@ def link_embeddings(
         )
         nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
         found, recall = _Search(nodes, threshold, descent, scratch).run()
-        smallest = found.groupBy("root").agg(F.min("component_id").alias("component_id"))
-        found = found.drop("component_id").join(scratch.store(smallest), "root")
+        groups = found.groupBy("root").agg(
+            F.min("component_id").alias("component_id"), F.count("*").alias("size")
+        )
+        members = found.drop("component_id")
+        found = join_spread(members, scratch.store(groups), ["root"], sizes="size")
         n_links = (F.col("n_rows") + F.col("copies") - 1).alias("n_links")
-        found = materialize(found.select(*_DIGEST, n_links, "component_id"))
-    linked = usable.join(found, _DIGEST).select("id", "n_links", "component_id")
+        found = materialize(found.select(*_DIGEST, "copies", n_links, "component_id"))
+    linked = join_spread(usable, found, _DIGEST, sizes="copies")
+    linked = linked.select("id", "n_links", "component_id")
     alone = rows.where(~_is_usable()).selectExpr("id", "0L", "id")
     return linked.union(alone).select(
         F.col("id").alias(id_column),

@@ -29,6 +29,7 @@ from seriesprep.llm.common.rows import (
     block_counts,
     in_every_block,
     in_one_block,
+    join_spread,
     pack,
     row_key,
     unpack,
@@ -119,12 +120,15 @@ class SimHash:
         columns = {"id": F.col(id_column), "fingerprint": fingerprint} | row_key(id_column, text)
         rows = materialize(docs.select(*aliased(columns)))
         itself = F.struct(F.col("id").isNull().alias("lacks_id"), "id", *ROW_KEY)
-        distinct = materialize(rows.groupBy("fingerprint").agg(F.min(itself).alias("keeper")))
+        distinct = _keepers(rows, "fingerprint", itself)
         roots = connected_components(self.links(distinct)).withColumnRenamed("node", "fingerprint")
         rooted = distinct.join(roots, "fingerprint", "left")
         rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-        keepers = materialize(rooted.groupBy("root").agg(F.min("keeper").alias("keeper")))
-        return rows.join(rooted.drop("keeper").join(keepers, "root"), "fingerprint")
+        keepers = _keepers(rooted, "root", F.col("keeper")).withColumnRenamed("size", "n_members")
+        kept_by = join_spread(rooted.drop("keeper"), keepers, ["root"], sizes="n_members")
+        kept_by = materialize(kept_by.select("fingerprint", "size", "keeper"))
+        groups = join_spread(rows, kept_by, ["fingerprint"], sizes="size")
+        return groups.drop("size")
 
 
 @dataclass(frozen=True)
@@ -171,6 +175,12 @@ def manhattan_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(_unary_counts(left) ^ _unary_counts(right))
 
 
+def _keepers(rows: DataFrame, key: str, candidate: Column) -> DataFrame:
+    """For each ``key``, the smallest candidate as ``keeper`` and the number of rows as ``size``."""
+    groups = rows.groupBy(key)
+    return materialize(groups.agg(F.min(candidate).alias("keeper"), F.count("*").alias("size")))
+
+
 def _unary_counts(fingerprints: np.ndarray) -> np.ndarray:
     """Each segment's count as 00, 01 or 11, so that differing bits are a difference in count."""
     low, high = fingerprints & _LOW_BITS, (fingerprints >> np.uint64(1)) & _LOW_BITS

@@ -32,7 +32,7 @@ from seriesprep.llm.common.arrays import (
     runs,
     window_hashes,
 )
-from seriesprep.llm.common.rows import ROW_KEY, pack, row_key, unpack, with_fields
+from seriesprep.llm.common.rows import ROW_KEY, join_spread, pack, row_key, unpack, with_fields
 from seriesprep.llm.common.scratch import Scratch
 from seriesprep.llm.common.tasks import map_batches, map_groups, numpy_columns
 from seriesprep.llm.common.texts import Texts
@@ -99,7 +99,8 @@ def find_repeats(
             split = partial(_split_into_segments, min_bytes=min_bytes, gram_bytes=gram_bytes)
             segments = scratch.store(map_batches(pieces, split, _SEGMENTS))
             variants = scratch.store(_variants(segments))
-            copied = segments.join(variants.where("copies > 1"), ["anchor", "digest"], "semi")
+            repeated = variants.where("copies > 1")
+            copied = join_spread(segments, repeated, ["anchor", "digest"], "semi", sizes="copies")
             found.append(copied.select(*ROW_KEY, "start", "end"))
 
             anchors = materialize(_contested_anchors(variants))

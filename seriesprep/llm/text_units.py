@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesprep.llm.common.arrays import KeyTable, as_lists, eight_bytes, offsets_of, ranges
-from seriesprep.llm.common.rows import ROW_KEY, with_fields
+from seriesprep.llm.common.rows import ROW_KEY, join_spread, with_fields
 from seriesprep.llm.common.scratch import Scratch
 from seriesprep.llm.common.tasks import map_partitions, share
 from seriesprep.llm.common.texts import MAX_KEY_BYTES, SPACE, Texts, measure
@@ -95,7 +95,8 @@ def sum_values(
 
     ``texts`` has a row key and ``text``, and the result has one row per key. At most
     ``broadcast_units`` units, those with the highest ``count``, are looked up on the map side. Only
-    the occurrences of the others are shuffled, to meet their values in a join.
+    the occurrences of the others are shuffled, to meet their values in a join. That is salted,
+    since a word that is too long for the broadcast table may still be very frequent.
     """
     common = _most_common(values.where(units.fits_key), broadcast_units)
     table = KeyTable(units.keys(common["unit"].combine_chunks()))
@@ -105,7 +106,7 @@ def sum_values(
     sums = scratch.store(with_fields(texts, looked_up).drop("text"))
     shared.destroy()
 
-    others = sums.select(*ROW_KEY, F.explode("others").alias("unit")).join(values, "unit")
+    others = join_spread(sums.select(*ROW_KEY, F.explode("others").alias("unit")), values, ["unit"])
     terms = sums.selectExpr(*ROW_KEY, "1 AS copies", "n_units", "n_found", "total").union(
         others.selectExpr(*ROW_KEY, "0", "0", "1", "value")
     )

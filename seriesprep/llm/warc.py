@@ -25,6 +25,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesprep.llm.common.rows import join_spread
 from seriesprep.llm.common.tasks import map_rows
 from seriesprep.llm.warc_records import (
     MAGIC,
@@ -118,15 +119,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
     """Give revisits the ``inherited`` columns of their response, and its page as ``refers_to``.
 
-    They are null if the response is not there. ``records`` is read three times, so materialize it
-    first; adaptive execution then splits the join for a response that is revisited very often.
+    They are null if the response is not there. ``records`` is read several times, so materialize it
+    first. The revisits of a very common response are spread over many tasks.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    responses = records.where(~is_revisit).select(
+    responses = records.where(~is_revisit & F.isnotnull("record_id")).select(
         F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *inherited
     )
     responses = materialize(responses.dropDuplicates(["refers_to_id"]))
-    revisits = records.where(is_revisit).drop(*inherited).join(responses, "refers_to_id", "left")
+    revisits = records.where(is_revisit).drop(*inherited)
+    revisits = join_spread(revisits, responses, ["refers_to_id"], "left")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -146,8 +148,8 @@ def _with_roles(pages: DataFrame, layout: Layout) -> DataFrame:
     )
     large = materialize(rows.where("is_large").select("digest", "page", "page_id"))
     newest = F.max_by("page", F.struct("page_id", "page")).alias("newest")
-    newest = materialize(large.groupBy("digest").agg(newest))
-    older = large.join(newest, "digest").where("page != newest")
+    newest = materialize(large.groupBy("digest").agg(newest, F.count("*").alias("copies")))
+    older = join_spread(large, newest, ["digest"], sizes="copies").where("page != newest")
     older = older.select("digest", "page", F.lit(True).alias("is_older")).distinct()
     repeat = F.row_number().over(Window.partitionBy("digest", "page").orderBy("url"))
     rows = rows.withColumn("repeat", repeat).join(older, ["digest", "page"], "left")
