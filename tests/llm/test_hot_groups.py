@@ -45,7 +45,7 @@ def collect_spread(result, id_column):
     """The rows by id, after checking that the copies were shared among tasks."""
     rows = result.withColumn("task", F.spark_partition_id()).collect()
     tasks = Counter(row.task for row in rows if row[id_column] in COPIES)
-    assert len(rows) == N_ROWS and max(tasks.values()) < 0.95 * len(COPIES)
+    assert len(rows) == N_ROWS and max(tasks.values()) < 0.7 * len(COPIES)
     return sorted(rows, key=lambda row: row[id_column])
 
 
