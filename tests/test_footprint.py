@@ -5,9 +5,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from seriesprep.operators import sequences
 from seriesprep.plans.runner import Preparation
 from seriesprep.plans.stages import Settings
-from seriesprep.weather import KEY_FEATURES
+from seriesprep.sources.snapshots import save
+from seriesprep.weather import ARCHIVE_SERIES, KEY_FEATURES
 from tests.comparison import assert_same_rows
 
 
@@ -39,3 +41,11 @@ def test_large_csv_snapshots_are_compressed_in_bounded_files_with_headers(spark,
 
     run.run(readings(spark, 10), "few rows", ["loaded"])
     assert [file.suffix for file in data_files(output / "loaded")] == [".csv"]
+
+
+def test_saved_sequences_are_smaller_than_with_default_pages_and_just_as_exact(spark, output):
+    cut = sequences.training_sequences(readings(spark, 3000), ARCHIVE_SERIES)
+    usual = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+    cut.write.options(**usual).parquet((output / "usual").path)
+    assert save(cut, output, "saved").collect() == cut.collect()
+    assert n_bytes(output / "saved") < 0.9 * n_bytes(output / "usual")
