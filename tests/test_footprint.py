@@ -1,16 +1,20 @@
 """What the preparation stores and shuffles stays small, and no value changes for it."""
 
 import gzip
+import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from seriesprep.operators import sequences
+from seriesprep.operators.features import FeatureSettings
 from seriesprep.plans.runner import Preparation
 from seriesprep.plans.stages import Settings
-from seriesprep.sources.snapshots import save
+from seriesprep.sources.snapshots import Snapshot, save
 from seriesprep.weather import ARCHIVE_SERIES, KEY_FEATURES
 from tests.comparison import assert_same_rows
+from tests.support import AS_IF_HUGE, configured, plan_of
 
 
 def readings(spark, n_rows, station="1"):
@@ -31,6 +35,25 @@ def n_bytes(folder):
     return sum(file.stat().st_size for file in data_files(folder))
 
 
+def shuffled_columns(df):
+    """The names of the columns in each shuffle of a plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that snapshots were written from, by name."""
+    tables, write = {}, Snapshot.write
+
+    def note_and_write(snapshot, df, *args, **options):
+        tables[snapshot.folder.name] = df
+        return write(snapshot, df, *args, **options)
+
+    monkeypatch.setattr(Snapshot, "write", note_and_write)
+    return tables
+
+
 def test_large_csv_snapshots_are_compressed_in_bounded_files_with_headers(spark, output):
     rows, settings = readings(spark, 100_001), Settings(snapshot_format="csv")
     run = Preparation(output, settings).run(rows, "rows", ["loaded"])
@@ -49,3 +72,34 @@ def test_saved_sequences_are_smaller_than_with_default_pages_and_just_as_exact(s
     cut.write.options(**usual).parquet((output / "usual").path)
     assert save(cut, output, "saved").collect() == cut.collect()
     assert n_bytes(output / "saved") < 0.9 * n_bytes(output / "usual")
+
+
+def assert_sequences_are_those_of_the_features(run):
+    features = run.read("featured")
+    expected = sequences.cut_sequences(features, ARCHIVE_SERIES, sequences.step_columns(features))
+    found = sorted(run.read("sequences").collect())
+    assert found and found == sorted(expected.collect())
+
+
+def test_a_preparation_cuts_sequences_without_shuffling_their_steps(spark, output, written):
+    rows = readings(spark, 200, "int(id < 45)")
+    with configured(spark, AS_IF_HUGE):
+        run = Preparation(output, Settings(gan=None))
+        run.run(rows, "rows", ["imputed", "featured", "sequences"])
+    assert "t_trend_7" not in set.union(*shuffled_columns(written["sequences"]))
+    assert_sequences_are_those_of_the_features(run)
+
+
+def test_sequences_follow_features_that_lost_rows_inside_a_series(spark, output):
+    rows = readings(spark, 200).withColumn("note", F.expr("if(obs_id BETWEEN 60 AND 150, NULL, 'ok')"))
+    with configured(spark, AS_IF_HUGE):
+        run = Preparation(output, Settings(gan=None, features=FeatureSettings(drop_gaps=True)))
+        run.run(rows.drop("t", "u", "p", "ff10"), "rows", ["imputed", "featured", "sequences"])
+    assert_sequences_are_those_of_the_features(run)
+
+
+def test_sequences_follow_the_stored_features_when_the_fills_were_replaced(spark, output):
+    rows, run = readings(spark, 60).drop("t", "u", "p"), Preparation(output, Settings(gan=None))
+    run.run(rows, "rows", ["imputed", "featured"])
+    run.run(rows.where("obs_id > 5"), "other rows", ["imputed"]).run_stage("sequences")
+    assert_sequences_are_those_of_the_features(run)
