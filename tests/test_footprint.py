@@ -3,12 +3,14 @@
 import gzip
 import re
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from seriesprep.operators import sequences
-from seriesprep.operators.features import FeatureSettings
+from seriesprep.operators.features import FeatureSettings, build_features, fit_features
+from seriesprep.operators.skew import TASK_ROWS_SETTING
 from seriesprep.plans.runner import Preparation
 from seriesprep.plans.stages import Settings
 from seriesprep.sources.snapshots import Snapshot, save
@@ -41,6 +43,21 @@ def shuffled_columns(df):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def n_shuffled_rows(spark, action):
+    """How many rows an action writes into shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The tables that snapshots were written from, by name."""
@@ -103,3 +120,18 @@ def test_sequences_follow_the_stored_features_when_the_fills_were_replaced(spark
     run.run(rows, "rows", ["imputed", "featured"])
     run.run(rows.where("obs_id > 5"), "other rows", ["imputed"]).run_stage("sequences")
     assert_sequences_are_those_of_the_features(run)
+
+
+def test_one_long_series_does_not_make_the_others_shuffle_twice(spark, output):
+    rows = readings(spark, 12_000, "if(id % 5 = 0, NULL, id % 73)")
+    fit = fit_features(rows, ARCHIVE_SERIES, KEY_FEATURES).materialized()
+    with configured(spark, {TASK_ROWS_SETTING: "2000"}):
+        features = build_features(rows, ARCHIVE_SERIES, fit=fit)
+        assert 12_000 < n_shuffled_rows(spark, lambda: save(features, output, "saved")) < 16_000
+    assert_same_rows(Snapshot(output, "saved").read(), build_features(rows, ARCHIVE_SERIES))
+
+
+def test_saved_features_are_smaller_than_default_parquet(spark, output):
+    saved = save(build_features(readings(spark, 20_000), ARCHIVE_SERIES), output, "saved")
+    saved.write.parquet((output / "usual").path)
+    assert n_bytes(output / "saved") < 0.9 * n_bytes(output / "usual")
