@@ -57,15 +57,19 @@ class Limits:
         wanted = ["fence"] if fences_only else climate.CLIMATE_COLUMNS
 
         is_whole = F.col("_month").eqNullSafe(0)
-        halves = df.withColumn("_month", F.explode(F.array(F.lit(0), F.month(series.time))))
-        halves = halves.select(
-            *keys,
-            F.when(~is_whole, F.col(RAIN)).alias(RAIN),
-            *(F.when(is_whole, F.col(name)).alias(name) for name in columns),
-        )
+
+        def halves(rows: DataFrame) -> DataFrame:
+            months = F.explode(F.array(F.lit(0), "_own_month"))
+            return rows.withColumn("_month", months).select(
+                *keys,
+                F.when(~is_whole, F.col(RAIN)).alias(RAIN),
+                *(F.when(is_whole, F.col(name)).alias(name) for name in columns),
+            )
+
+        dated = df.withColumn("_own_month", F.month(series.time))
         quantiles, others = climate.climate_inputs(wanted)
         quantiles |= outliers.fence_quantiles(columns)
-        found = materialize(aggregate_with_quantiles(halves, keys, quantiles, others, sizes))
+        found = materialize(aggregate_with_quantiles(dated, keys, quantiles, others, sizes, halves))
         fences = outliers.as_fences(found.where(is_whole), sizes, columns)
         months = found.where(~is_whole).drop(*columns).withColumnRenamed("_month", "month")
         return cls(columns, fences, climate.as_climate(months, sizes, wanted))

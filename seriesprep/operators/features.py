@@ -21,6 +21,7 @@ from seriesprep.operators.columns import (
     present_columns,
     require_columns,
 )
+from seriesprep.operators.joins import join_on
 from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.quantiles import Quantiles, aggregate_with_quantiles
 from seriesprep.operators.scaling import scaled_in_sample, scaler_aggregates
@@ -61,7 +62,7 @@ class FeatureSettings:
 
 
 def fit_features(df: DataFrame, series: Series, columns: Sequence[str]) -> Lookup:
-    """All that features need to know about a series, from one pass over it.
+    """All that features need to know about a series. Of its rows, only the rain is shuffled.
 
     These are the scalers of ``columns``, the ``rain_threshold`` for extremes, and each predictor's
     ``<column>_weight``: its absolute correlation with rainfall, or 0 where that is undefined.
@@ -69,7 +70,9 @@ def fit_features(df: DataFrame, series: Series, columns: Sequence[str]) -> Looku
     sizes = series.measured(df).sizes
     threshold = {"rain_threshold": Quantiles(F.col(RAIN), [EXTREME_LEVEL])}
     others = [*scaler_aggregates(columns), *_weights(_predictors(columns))]
-    fit = aggregate_with_quantiles(df, series.keys, threshold, others, sizes)
+    fit = aggregate_with_quantiles(df, series.keys, threshold, sizes=sizes)
+    if others:
+        fit = join_on(df.groupBy(*series.keys).agg(*others), fit, series.keys, "left")
     fit = fit.withColumn("rain_threshold", rounded(F.col("rain_threshold")[0]))
     return Lookup.per_group(fit, sizes)
 

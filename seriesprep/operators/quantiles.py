@@ -7,7 +7,7 @@ the values are ranked in parallel and only those next to a wanted rank are kept.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,25 +43,31 @@ def aggregate_with_quantiles(
     quantiles: Mapping[str, Quantiles],
     others: Sequence[Column] = (),
     sizes: GroupSizes | None = None,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per group: an array per entry of ``quantiles``, and the aggregates in ``others``.
 
     An array is null if the group has no value. ``sizes`` may be measured by just some of the keys.
+    ``expand`` turns the rows into the more numerous ones that are aggregated, and may add the keys
+    that ``sizes`` lack. It is applied behind the shuffle.
     """
+    expanded = expand or (lambda rows: rows)
     if not quantiles:
-        return _aggregate(df, keys, others)
+        return _aggregate(expanded(df), keys, others)
     sizes = sizes or GroupSizes.measure(df, keys)
     exact = [F.percentile(q.value, q.level_array).alias(name) for name, q in quantiles.items()]
 
     def aggregate_ordinary(rows: DataFrame) -> DataFrame:
         # Shuffling narrow rows is cheaper than shuffling a value map per group and input partition.
-        return (sizes.distribute(rows, keys) if keys else rows).groupBy(*keys).agg(*others, *exact)
+        shuffle_keys = sizes.keys if expand else keys
+        together = sizes.distribute(rows, shuffle_keys) if shuffle_keys else rows
+        return expanded(together).groupBy(*keys).agg(*others, *exact)
 
     if not sizes.has_hot_group:
         return aggregate_ordinary(df)
     if not sizes.keys:
-        return _aggregate_hot(df, keys, quantiles, others)
-    hot = _aggregate_hot(sizes.join_hot(df, "semi"), keys, quantiles, others)
+        return _aggregate_hot(expanded(df), keys, quantiles, others)
+    hot = _aggregate_hot(expanded(sizes.join_hot(df, "semi")), keys, quantiles, others)
     return aggregate_ordinary(sizes.join_hot(df, "anti")).unionByName(hot)
 
 

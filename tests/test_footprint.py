@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesprep.operators import sequences
+from seriesprep.operators.cleaning import Limits
 from seriesprep.operators.features import FeatureSettings, build_features, fit_features
 from seriesprep.operators.skew import TASK_ROWS_SETTING
 from seriesprep.plans.runner import Preparation
@@ -135,3 +136,13 @@ def test_saved_features_are_smaller_than_default_parquet(spark, output):
     saved = save(build_features(readings(spark, 20_000), ARCHIVE_SERIES), output, "saved")
     saved.write.parquet((output / "usual").path)
     assert n_bytes(output / "saved") < 0.9 * n_bytes(output / "usual")
+
+
+def test_fitting_limits_shuffles_each_row_once(spark):
+    rows = readings(spark, 1000, "id % 4")
+    assert 1000 <= n_shuffled_rows(spark, lambda: Limits.fit(rows, ARCHIVE_SERIES)) < 1100
+
+
+def test_fitting_features_shuffles_no_reading_but_the_rain(spark):
+    fit = fit_features(readings(spark, 100, "id % 4"), ARCHIVE_SERIES, KEY_FEATURES)
+    assert set.union(*shuffled_columns(fit.table)) & set(KEY_FEATURES) == {"prcp"}
