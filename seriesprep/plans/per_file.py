@@ -7,8 +7,6 @@ column of a file is a series. Only then are the key features put side by side ag
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +19,10 @@ from seriesprep.operators.lookup import Lookup
 from seriesprep.operators.report import rain_summary, sequence_count
 from seriesprep.operators.skew import top_rows
 from seriesprep.series import Series
-from seriesprep.session import materialize
+from seriesprep.session import materialize, shared_dir
 from seriesprep.sources import uploads
-from seriesprep.sources.folders import Folder
-from seriesprep.sources.snapshots import save_all
+from seriesprep.sources.folders import Folder, OwnFolders
+from seriesprep.sources.snapshots import save, save_all
 from seriesprep.sources.tables import read_table
 from seriesprep.weather import KEY_FEATURES, LOAD_SPARSE_PERCENT, PREDICTORS, RAIN, SEQUENCE_LENGTH
 
@@ -47,14 +45,21 @@ class _Allowance:
             others = [name for name in KEY_FEATURES if name != absent]
             self._needing[absent] = possible - {*others, *derived_names(rows.drop(absent), others)}
 
+    @staticmethod
+    def mark(rows: DataFrame) -> DataFrame:
+        """Add ``_lacking``, which has a bit set for each predictor that the row's file lacks."""
+        lacks = (~F.map_contains_key("numbers", name) for name in PREDICTORS)
+        bits = (flag.cast("int") * 2**bit for bit, flag in enumerate(lacks))
+        return rows.withColumn("_lacking", sum(bits))
+
     def keep(self, names: Sequence[str], features: Column) -> Column:
-        """Those elements of an array, one for each of ``names``, that the row's file allows."""
-        flags = F.array(*map(self._allows, names))
-        return F.array_compact(F.zip_with(flags, features, lambda flag, each: F.when(flag, each)))
+        """Those elements of an array, one for each of ``names``, that a marked row may have."""
+        needs, lacking = F.lit(list(map(self._needs, names))), F.col("_lacking")
+        allowed = F.filter(features, lambda _, place: needs[place].bitwiseAND(lacking) == 0)
+        return F.when(lacking == 0, features).otherwise(allowed)
 
-    def _allows(self, name: str) -> Column:
-        inputs = [predictor for predictor, needing in self._needing.items() if name in needing]
-        return reduce(and_, (F.map_contains_key("numbers", each) for each in inputs), F.lit(True))
+    def _needs(self, name: str) -> int:
+        return sum(2**bit for bit, each in enumerate(PREDICTORS) if name in self._needing[each])
 
 
 def prepare_delivered_files(
@@ -88,36 +93,57 @@ def prepare_files(files: DataFrame, output: Folder) -> DataFrame:
     ``numbers`` and ``texts``. ``sequences`` come with their ``feature_names``. ``reports`` has the
     rejected files, and per file its dropped columns, loaded values, wettest extremes and a summary.
     """
-    cells = materialize(uploads.split_cells(files).replace(list(GAP_MARKS), None, "cell"))
+    own = OwnFolders()
+    scratch = own.new(Folder(output.spark, shared_dir(output.spark)), "cells")
+    try:
+        return save_all(output, _prepared_tables(files, scratch))[0]
+    finally:
+        own.discard(scratch)
+
+
+def _prepared_tables(files: DataFrame, scratch: Folder) -> dict[str, DataFrame]:
+    """The outputs by name, sequences first.
+
+    Cells are many, narrow and read several times, so they are kept by column, in ``scratch``.
+    """
+    cells = uploads.split_cells(files).replace(list(GAP_MARKS), None, "cell")
+    cells = save(cells, scratch, "delivered")
     columns = materialize(_describe_columns(cells))
     verdicts = materialize(files.select(_FILE).join(_judge_files(columns), _FILE, "left"))
     accepted = verdicts.where("is_accepted").select(_FILE, "n_rows", "numeric_columns", "n_columns")
     columns = columns.join(accepted, _FILE, "semi")
     kept = Lookup.of(columns.where("NOT dropped").select(*_FILE_COLUMN, "is_numeric"), _FILE_COLUMN)
     value = F.when(F.col("is_numeric"), F.col("cell").try_cast("double"))
-    cells = kept.attach(cells, "inner").withColumn("value", value)
-
-    rows = materialize(_side_by_side(_repaired_and_filled(cells.dropna(subset=_DATE))))
+    typed = {"value": value, "text": F.when(~F.col("is_numeric"), F.col("cell"))}
+    cells = kept.attach(cells, "inner").withColumns(typed)
+    cells = save(cells.select(*_COLUMN_SERIES.identity, "is_numeric", *typed), scratch, "kept")
+
+    dated = cells.dropna(subset=_DATE)
+    by_column = _COLUMN_SERIES.measured(dated)
+    filled = _repaired_and_filled(dated, by_column, scratch)
+    # The cells of a line lie in different tasks, so grouping them before the shuffle gains nothing.
+    lines = _side_by_side(by_column.sizes.distribute(filled, [_FILE, "row_no"]))
+    rows = materialize(_Allowance.mark(lines))
     series = _FILE_SERIES.measured(rows)
     flagged = materialize(climate.flag_extremes(rows, series).drop("fence"))
     features = materialize(build_features(flagged, series).where("is_complete"))
     added, allowance = features.drop(*flagged.columns).columns, _Allowance(rows)
-    by_name = _by_name(features, [*KEY_FEATURES, *added], allowance)
+    entries = _entries(features, [*KEY_FEATURES, *added], allowance)
+    maps = [F.map_from_arrays(*arrays).alias(name) for name, arrays in entries.items()]
 
     extremes = flagged.where("is_extreme_rainfall").select(*series.identity, RAIN)
     wettest_first = [F.desc(RAIN), *series.order]
     loaded = cells.where("is_numeric").select(_FILE, F.col("column_name").alias("name"), "value")
     loaded = profile.describe(loaded, ["value"], [_FILE, "name"]).drop("column_name")
-    tables = {
+    return {
         "sequences": _sequences(features, series, allowance),
-        "features": by_name,
+        "features": features.select(_FILE, "row_no", _DATE, "is_extreme_rainfall", *maps),
         "reports/rejected_files": _rejections(verdicts),
         "reports/dropped_columns": columns.where("dropped").select(*_FILE_COLUMN, "n_missing"),
         "reports/loaded_values": loaded.withColumnRenamed("name", "column_name"),
         "reports/wettest_extremes": top_rows(extremes, [_FILE], wettest_first, _N_WETTEST, "rank"),
-        "reports/summary": _summary(accepted, features, by_name),
+        "reports/summary": _summary(accepted, features, entries),
     }
-    return save_all(output, tables)[0]
 
 
 def _describe_columns(cells: DataFrame) -> DataFrame:
@@ -156,15 +182,22 @@ def _rejections(verdicts: DataFrame) -> DataFrame:
     return rejected.select(_FILE, F.coalesce("reason", F.lit("no_rows")).alias("reason"))
 
 
-def _repaired_and_filled(cells: DataFrame) -> DataFrame:
-    """Cells whose ``value`` has no outlier, unless it is rain, and no gap that a mean can fill."""
-    text = F.when(~F.col("is_numeric"), F.col("cell")).alias("text")
-    cells = cells.select(*_COLUMN_SERIES.identity, "value", text)
-    series, is_rain = _COLUMN_SERIES.measured(cells), F.col("column_name") == RAIN
-    cells = cells.withColumn("repaired", F.when(~is_rain, F.col("value")))
-    cells = outliers.repair_outliers(cells, series, ["repaired"])
-    cells = materialize(cells.withColumn("value", F.coalesce("repaired", "value")))
-    return scaling.fill_with_means(cells, scaling.fit_scalers(cells, series, ["value"]), ["value"])
+def _repaired_and_filled(cells: DataFrame, series: Series, scratch: Folder) -> DataFrame:
+    """Cells whose ``value`` has no outlier, unless it is rain, and no gap that a mean can fill.
+
+    Text skips the repair, and only gaps are joined to a mean. Rain passes through the repair
+    unchanged, so that its mean too is summed in the order of the dates.
+    """
+    numbers = cells.where("is_numeric").select(*series.identity, "value")
+    texts = cells.where("NOT is_numeric").select(*series.identity, "text")
+    is_rain, is_gap = F.col("column_name") == RAIN, F.isnull("value")
+    numbers = numbers.withColumn("repaired", F.when(~is_rain, F.col("value")))
+    numbers = outliers.repair_outliers(numbers, series, ["repaired"])
+    value = F.coalesce("repaired", "value").alias("value")
+    numbers = save(numbers.select(*series.identity, value), scratch, "repaired")
+    means = scaling.fit_scalers(numbers, series, ["value"])
+    filled = scaling.fill_with_means(numbers.where(is_gap), means, ["value"]).drop("n_filled")
+    return numbers.where(~is_gap).unionByName(filled).unionByName(texts, allowMissingColumns=True)
 
 
 def _side_by_side(cells: DataFrame) -> DataFrame:
@@ -182,40 +215,47 @@ def _side_by_side(cells: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.zeroifnull(F.col("numbers")[name]) for name in KEY_FEATURES})
 
 
-def _by_name(features: DataFrame, names: Sequence[str], allowance: _Allowance) -> DataFrame:
-    """The feature rows as maps, in which scaled key features replace the unscaled ones."""
+def _entries(
+    features: DataFrame, names: Sequence[str], allowance: _Allowance
+) -> dict[str, tuple[Column, Column]]:
+    """Keys and values of the two maps of a feature row; scaled key features replace raw ones."""
 
-    def extended(own: str, chosen: list[str]) -> Column:
+    def extended(own: str, chosen: list[str]) -> tuple[Column, Column]:
         others = F.map_filter(own, lambda name, _: ~name.isin(chosen))
-        entries = allowance.keep(chosen, F.arrays_zip(F.lit(chosen), F.array(*chosen)))
-        return F.map_concat(others, F.map_from_entries(entries)).alias(own)
+        return (
+            F.concat(F.map_keys(others), allowance.keep(chosen, F.lit(chosen))),
+            F.concat(F.map_values(others), allowance.keep(chosen, F.array(*chosen))),
+        )
 
     types = dict(features.dtypes)
-    numbers = extended("numbers", [name for name in names if types[name] != "string"])
-    texts = extended("texts", [name for name in names if types[name] == "string"])
-    return features.select(_FILE, "row_no", _DATE, "is_extreme_rainfall", numbers, texts)
+    return {
+        "numbers": extended("numbers", [name for name in names if types[name] != "string"]),
+        "texts": extended("texts", [name for name in names if types[name] == "string"]),
+    }
 
 
 def _sequences(features: DataFrame, series: Series, allowance: _Allowance) -> DataFrame:
     names = sequences.step_columns(features)
-    steps = features.select(
-        *series.identity,
-        RAIN,
-        allowance.keep(names, F.array(*names)).alias("step"),
-        allowance.keep(names, F.lit(names)).alias("feature_names"),
-    )
-    cut = sequences.cut_sequences(steps, series, "step", extra=["feature_names"])
-    return cut.withColumnRenamed("label_row_no", "row_no").withMetadata("sequence", {})
+    step = allowance.keep(names, F.array(*names)).alias("step")
+    steps = features.select(*series.identity, RAIN, step, "_lacking")
+    cut = sequences.cut_sequences(steps, series, "step", extra=["_lacking"])
+    named = cut.withColumn("feature_names", allowance.keep(names, F.lit(names))).drop("_lacking")
+    return named.withColumnRenamed("label_row_no", "row_no").withMetadata("sequence", {})
 
 
-def _summary(accepted: DataFrame, features: DataFrame, by_name: DataFrame) -> DataFrame:
+def _summary(
+    accepted: DataFrame, features: DataFrame, entries: dict[str, tuple[Column, Column]]
+) -> DataFrame:
     """Per file: the shapes as loaded and as prepared, its numeric columns and its scaled rain."""
-    names = F.first(F.map_keys("numbers"))
+    names, text_names = entries["numbers"][0], entries["texts"][0]
     in_step = F.array_intersect(names, F.lit(sequences.step_columns(features)))
-    shapes = by_name.groupBy(_FILE).agg(
-        F.count("*").alias("n_feature_rows"),
-        F.first(F.size("numbers") + F.size("texts")).alias("n_features"),
-        sequence_count(F.count("*"), SEQUENCE_LENGTH).alias("n_sequences"),
+    one_row = (F.first(name).alias(name) for name in (*entries, "_lacking"))
+    per_file = features.groupBy(_FILE).agg(F.count("*").alias("n_feature_rows"), *one_row)
+    shapes = per_file.select(
+        _FILE,
+        "n_feature_rows",
+        (F.size(names) + F.size(text_names)).alias("n_features"),
+        sequence_count(F.col("n_feature_rows"), SEQUENCE_LENGTH).alias("n_sequences"),
         F.size(in_step).alias("step_width"),
         names.alias("numeric_features"),
     )

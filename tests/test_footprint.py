@@ -12,12 +12,15 @@ from seriesprep.operators import sequences
 from seriesprep.operators.cleaning import Limits
 from seriesprep.operators.features import FeatureSettings, build_features, fit_features
 from seriesprep.operators.skew import TASK_ROWS_SETTING
+from seriesprep.plans.per_file import prepare_files
 from seriesprep.plans.runner import Preparation
 from seriesprep.plans.stages import Settings
+from seriesprep.session import shared_dir
+from seriesprep.sources.folders import Folder
 from seriesprep.sources.snapshots import Snapshot, save
 from seriesprep.weather import ARCHIVE_SERIES, KEY_FEATURES
 from tests.comparison import assert_same_rows
-from tests.support import AS_IF_HUGE, configured, plan_of
+from tests.support import AS_IF_HUGE, NO_BROADCASTS, configured, plan_of
 
 
 def readings(spark, n_rows, station="1"):
@@ -146,3 +149,15 @@ def test_fitting_limits_shuffles_each_row_once(spark):
 def test_fitting_features_shuffles_no_reading_but_the_rain(spark):
     fit = fit_features(readings(spark, 100, "id % 4"), ARCHIVE_SERIES, KEY_FEATURES)
     assert set.union(*shuffled_columns(fit.table)) & set(KEY_FEATURES) == {"prcp"}
+
+
+def test_files_are_prepared_without_joining_cells_again_or_shuffling_names(spark, output, written):
+    # A delivery made up for this test.
+    text = "date,t,prcp\n" + "".join(f"{1950 + n}-01-01,{n % 9 or ''},{n}\n" for n in range(45))
+    files = spark.createDataFrame([(1, text)], "file_id long, csv_text string")
+    with configured(spark, NO_BROADCASTS):
+        found = prepare_files(files, output).collect()
+    assert [(len(row.sequence[0]), len(row.feature_names)) for row in found] == [(20, 20)] * 4
+    assert "feature_names" not in set.union(*shuffled_columns(written["sequences"]))
+    assert "Join" not in plan_of(written["loaded_values"])
+    assert not Folder(spark, shared_dir(spark)).contains("cells-*")
