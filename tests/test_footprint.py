@@ -112,7 +112,8 @@ def test_a_preparation_cuts_sequences_without_shuffling_their_steps(spark, outpu
 
 
 def test_sequences_follow_features_that_lost_rows_inside_a_series(spark, output):
-    rows = readings(spark, 200).withColumn("note", F.expr("if(obs_id BETWEEN 60 AND 150, NULL, 'ok')"))
+    note = F.expr("if(obs_id BETWEEN 60 AND 150, NULL, 'ok')")
+    rows = readings(spark, 200).withColumn("note", note)
     with configured(spark, AS_IF_HUGE):
         run = Preparation(output, Settings(gan=None, features=FeatureSettings(drop_gaps=True)))
         run.run(rows.drop("t", "u", "p", "ff10"), "rows", ["imputed", "featured", "sequences"])
