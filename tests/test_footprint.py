@@ -8,6 +8,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from seriesprep.models.generative import GanSettings, GenerativeImputer
 from seriesprep.operators import sequences
 from seriesprep.operators.cleaning import Limits
 from seriesprep.operators.features import FeatureSettings, build_features, fit_features
@@ -162,3 +163,12 @@ def test_files_are_prepared_without_joining_cells_again_or_shuffling_names(spark
     assert "feature_names" not in set.union(*shuffled_columns(written["sequences"]))
     assert "Join" not in plan_of(written["loaded_values"])
     assert not Folder(spark, shared_dir(spark)).contains("cells-*")
+
+
+def test_a_row_is_not_shuffled_again_for_each_time_that_training_draws_it(spark, output):
+    rows, settings = readings(spark, 100, "id % 2"), GanSettings(steps=100)
+
+    def train():
+        GenerativeImputer.train(rows, ARCHIVE_SERIES, KEY_FEATURES, output, settings)
+
+    assert n_shuffled_rows(spark, train) < 500
